@@ -1,0 +1,335 @@
+"""DuckDB SQL that states what the analysis queries return, as an independent check.
+
+Each constant is a complete query over the input tables registered as views
+under their own names (order_items, products, category_translation, pos_lines,
+sku_catalog). The SQL is written from the definitions of the results, with
+plain self-joins for item sets, so it shares no code path with the Spark
+implementation. Queries whose output includes free-form sentences have no SQL.
+"""
+
+from __future__ import annotations
+
+from cartlens.functions.text import UNICODE_WHITESPACE
+from cartlens.params import DEFAULT_PARAMS
+
+_P = DEFAULT_PARAMS
+
+# The white-space characters stripped from keys, as a DuckDB string expression.
+_WS = "(" + " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE) + ")"
+
+
+def _clean(expr: str) -> str:
+    stripped = f"trim({expr}, {_WS})"
+    return f"(CASE WHEN {stripped} IN ('', 'nan', 'None') THEN NULL ELSE {stripped} END)"
+
+
+def _num(expr: str) -> str:
+    """A plain decimal numeral after stripping, else NULL."""
+    s = f"trim({expr}, {_WS})"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS DOUBLE) END)"
+    )
+
+
+def _r(expr: str, places: int) -> str:
+    scale = 10**places
+    return f"(round_even(({expr}) * {scale}.0, 0) / {scale}.0)"
+
+
+STAR_LINES = f"""
+star_products AS (
+    SELECT p.product_id,
+           coalesce(t.product_category_name_english, p.product_category_name) AS item_raw
+    FROM products p
+    LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+),
+lines AS (
+    SELECT * FROM (
+        SELECT {_clean('o.order_id')} AS order_id,
+               {_clean('sp.item_raw')} AS item_name,
+               CAST(CASE WHEN o.price IS NULL OR isnan(o.price) THEN 1.0 ELSE o.price END AS DOUBLE) AS price,
+               CAST(1.0 AS DOUBLE) AS quantity,
+               CAST(o.order_item_id AS VARCHAR) AS order_item_id
+        FROM order_items o
+        LEFT JOIN star_products sp ON o.product_id = sp.product_id
+    ) WHERE order_id IS NOT NULL AND item_name IS NOT NULL
+)"""
+
+CATALOG_LINES = f"""
+first_sku AS (
+    SELECT row_no, sku, category, pack_size FROM (
+        SELECT *, row_number() OVER (PARTITION BY sku ORDER BY row_no) AS rn FROM sku_catalog
+    ) WHERE rn = 1
+),
+lines AS (
+    SELECT * FROM (
+        SELECT {_clean('p.invoice_no')} AS order_id,
+               {_clean('c.category')} AS item_name,
+               coalesce({_num('p.unit_price')}, 1.0) AS price,
+               coalesce({_num('p.quantity')}, 1.0) AS quantity,
+               p.source_file || ':' || CAST(p.line_no AS VARCHAR) AS order_item_id
+        FROM pos_lines p
+        LEFT JOIN first_sku c ON p.stock_code = c.sku
+    ) WHERE order_id IS NOT NULL AND item_name IS NOT NULL
+)"""
+
+PRODUCT_LINES = f"""
+lines AS (
+    SELECT * FROM (
+        SELECT {_clean('order_id')} AS order_id,
+               {_clean('product_id')} AS item_name,
+               CAST(CASE WHEN price IS NULL OR isnan(price) THEN 1.0 ELSE price END AS DOUBLE) AS price,
+               CAST(1.0 AS DOUBLE) AS quantity,
+               CAST(order_item_id AS VARCHAR) AS order_item_id
+        FROM order_items
+    ) WHERE order_id IS NOT NULL AND item_name IS NOT NULL
+)"""
+
+
+def _mining(min_support: float = _P.min_support, min_confidence: float = _P.min_confidence, min_lift: float = _P.min_lift, percentile: float = _P.low_price_percentile) -> str:
+    return f""",
+pairs AS (SELECT DISTINCT order_id, item_name FROM lines),
+basket_pairs AS (
+    SELECT * FROM pairs
+    WHERE order_id IN (SELECT order_id FROM pairs GROUP BY order_id HAVING count(*) >= 2)
+),
+nb AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS n FROM basket_pairs),
+counted AS (
+    SELECT [a.item_name] AS items, count(*) AS freq FROM basket_pairs a GROUP BY a.item_name
+    UNION ALL
+    SELECT [a.item_name, b.item_name], count(*)
+    FROM basket_pairs a JOIN basket_pairs b ON a.order_id = b.order_id AND a.item_name < b.item_name
+    GROUP BY a.item_name, b.item_name
+    UNION ALL
+    SELECT [a.item_name, b.item_name, c.item_name], count(*)
+    FROM basket_pairs a
+    JOIN basket_pairs b ON a.order_id = b.order_id AND a.item_name < b.item_name
+    JOIN basket_pairs c ON a.order_id = c.order_id AND b.item_name < c.item_name
+    GROUP BY a.item_name, b.item_name, c.item_name
+),
+itemsets AS (
+    SELECT items, CAST(freq AS BIGINT) AS freq, freq / n AS support FROM counted, nb
+    WHERE freq / n >= {min_support}
+),
+splits AS (
+    SELECT items, support, unnest(range(1, (1 << len(items)) - 1)) AS mask
+    FROM itemsets WHERE len(items) >= 2
+),
+sides AS (
+    SELECT list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
+           list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequent,
+           support
+    FROM splits
+),
+confident_rules AS (
+    SELECT s.antecedent, s.consequent, s.support,
+           s.support / a.support AS confidence,
+           (s.support / a.support) / b.support AS lift
+    FROM sides s
+    JOIN itemsets a ON a.items = s.antecedent
+    JOIN itemsets b ON b.items = s.consequent
+    WHERE s.support / a.support >= {min_confidence}
+),
+kept_rules AS (SELECT * FROM confident_rules WHERE lift >= {min_lift}),
+rule_rows AS (
+    SELECT array_to_string(antecedent, ', ') AS item_a,
+           array_to_string(consequent, ', ') AS item_b,
+           {_r('support', 4)} AS support,
+           {_r('confidence', 4)} AS confidence,
+           {_r('lift', 4)} AS lift,
+           len(antecedent) AS n_a, len(consequent) AS n_c, antecedent[1] AS first_a
+    FROM kept_rules
+),
+rule_table AS (
+    SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, support DESC, item_a, item_b) AS INTEGER)
+               AS position, *
+    FROM rule_rows
+),
+itemset_rows AS (
+    SELECT array_to_string(items, ', ') AS itemset_label,
+           CAST(len(items) AS INTEGER) AS item_count,
+           {_r('support', 4)} AS support
+    FROM itemsets
+),
+itemset_table AS (
+    SELECT CAST(row_number() OVER (ORDER BY support DESC, item_count DESC, itemset_label) AS INTEGER) AS position, *
+    FROM itemset_rows
+),
+prices AS (
+    SELECT item_name, avg(price) AS average_price, sum(quantity) AS total_units_sold, sum(price) AS total_revenue
+    FROM lines GROUP BY item_name
+),
+cutoff AS (SELECT quantile_cont(average_price, {percentile / 100.0}) AS low_price_cutoff FROM prices),
+priced AS (
+    SELECT r.item_a, r.item_b, r.support, r.confidence, r.lift, p.average_price, p.total_units_sold
+    FROM rule_table r JOIN prices p ON p.item_name = r.first_a
+    WHERE r.n_a = 1
+),
+scored AS (
+    SELECT *, CASE WHEN average_price = -1 THEN NULL
+                   ELSE {_r('confidence * lift * total_units_sold / (average_price + 1)', 2)} END AS score
+    FROM priced, cutoff WHERE average_price <= low_price_cutoff
+),
+loss_leaders AS (
+    SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, lift DESC, confidence DESC, support DESC,
+                                            item_a, item_b) AS INTEGER) AS position,
+           item_a, item_b, {_r('average_price', 2)} AS average_price, total_units_sold,
+           support, confidence, lift, score AS loss_leader_score
+    FROM scored
+),
+pair_rules AS (
+    SELECT position, item_a, item_b, support, confidence, lift FROM rule_table WHERE n_a = 1 AND n_c = 1
+)"""
+
+
+STAR = "WITH " + STAR_LINES + _mining()
+TILL = "WITH " + CATALOG_LINES + _mining()
+PRODUCTS = "WITH " + PRODUCT_LINES + _mining()
+
+RULE_COLS = "position, item_a, item_b, support, confidence, lift"
+
+SAMPLING = f""",
+n_rules AS (SELECT count(*) AS n, least(12, greatest(2, count(*))) AS b FROM rule_table),
+ranked AS (
+    SELECT r.*,
+           row_number() OVER (ORDER BY support, position) AS s_rank,
+           row_number() OVER (ORDER BY confidence, position) AS c_rank
+    FROM rule_table r
+),
+rule_bins AS (
+    SELECT position, item_a, item_b,
+           CAST(CASE WHEN n <= 1 THEN 0 ELSE greatest(0, ((s_rank - 1) * b + n - 2) // (n - 1) - 1) END AS INTEGER)
+               AS support_bin,
+           CAST(CASE WHEN n <= 1 THEN 0 ELSE greatest(0, ((c_rank - 1) * b + n - 2) // (n - 1) - 1) END AS INTEGER)
+               AS confidence_bin,
+           support, confidence, lift
+    FROM ranked, n_rules
+),
+top_rules_per_bin AS (
+    SELECT {RULE_COLS}, support_bin, confidence_bin FROM (
+        SELECT *, row_number() OVER (PARTITION BY support_bin, confidence_bin ORDER BY lift DESC, position) AS rn
+        FROM rule_bins
+    ) WHERE rn <= 2
+),
+unsampled_rules AS (
+    SELECT {RULE_COLS} FROM rule_table r
+    WHERE NOT EXISTS (SELECT 1 FROM top_rules_per_bin t WHERE t.item_a = r.item_a AND t.item_b = r.item_b)
+)"""
+
+STAR_SAMPLING = STAR + SAMPLING
+
+
+def _select(body: str, query: str) -> str:
+    return body + "\n" + query
+
+
+ORACLE_SQL: dict[str, str] = {
+    "load_star": _select("WITH " + STAR_LINES, "SELECT * FROM lines"),
+    "join_products": """
+SELECT o.order_id, o.order_item_id, o.product_id, o.price, o.ingested_at, p.product_category_name
+FROM order_items o LEFT JOIN products p ON o.product_id = p.product_id""",
+    "translate_categories": """
+SELECT p.product_id, p.product_category_name, t.product_category_name_english AS category_english,
+       coalesce(t.product_category_name_english, p.product_category_name) AS item_name
+FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name""",
+    "item_prices": _select(STAR, "SELECT * FROM prices"),
+    "low_price_cutoff": _select(STAR, "SELECT * FROM cutoff"),
+    "distinct_order_items": _select(STAR, "SELECT * FROM pairs"),
+    "basket_sizes": _select(
+        "WITH " + STAR_LINES, "SELECT order_id, count(DISTINCT item_name) AS distinct_items FROM lines GROUP BY order_id"
+    ),
+    "multi_item_lines": _select(STAR, "SELECT * FROM basket_pairs"),
+    "baskets": _select(
+        STAR, "SELECT order_id, list_sort(list(item_name)) AS items FROM basket_pairs GROUP BY order_id"
+    ),
+    "frequent_itemsets": _select(STAR, "SELECT * FROM itemsets"),
+    "association_rules": _select(STAR, "SELECT * FROM confident_rules"),
+    "filter_lift": _select(STAR, "SELECT * FROM kept_rules"),
+    "single_antecedent_rules": _select(STAR, "SELECT * FROM kept_rules WHERE len(antecedent) = 1"),
+    "itemset_table": _select(STAR, "SELECT * FROM itemset_table"),
+    "rule_table": _select(STAR, f"SELECT {RULE_COLS} FROM rule_table"),
+    "pair_rules": _select(STAR, "SELECT * FROM pair_rules"),
+    "priced_rules": _select(STAR, "SELECT * FROM priced"),
+    "loss_leaders": _select(STAR, "SELECT * FROM loss_leaders"),
+    "analyze_star": _select(STAR, "SELECT * FROM loss_leaders"),
+    "itemset_sizes": _select(
+        STAR, "SELECT item_count, count(*) AS itemsets FROM itemset_table GROUP BY item_count"
+    ),
+    "top_itemsets": _select(
+        STAR, "SELECT *, item_count = 1 AS is_single FROM itemset_table WHERE position <= 12"
+    ),
+    "rule_endpoints": _select(
+        STAR,
+        "SELECT item_a, item_b, 'a' AS side, item_a AS item FROM pair_rules "
+        "UNION ALL SELECT item_a, item_b, 'b', item_b FROM pair_rules",
+    ),
+    "hub_items": _select(
+        STAR,
+        """, ends AS (SELECT item_a AS item FROM pair_rules UNION ALL SELECT item_b FROM pair_rules)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, item) AS INTEGER) AS rank, item, count(*) AS occurrences
+FROM ends GROUP BY item ORDER BY occurrences DESC, item LIMIT 10""",
+    ),
+    "rule_graph_edges": _select(
+        STAR,
+        """SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, support DESC, item_a, item_b) AS INTEGER)
+       AS rank, item_a AS src, item_b AS dst, lift, confidence, support
+FROM pair_rules ORDER BY rank LIMIT """ + str(_P.graph_limit),
+    ),
+    "metric_ranges": _select(
+        STAR,
+        """SELECT scope, metric, min(v) AS min_value, max(v) AS max_value FROM (
+    SELECT s.scope, m.metric, CASE m.metric WHEN 'support' THEN support WHEN 'confidence' THEN confidence
+                                            ELSE lift END AS v
+    FROM rule_table,
+         (VALUES ('first_50', 50), ('first_80', 80)) s(scope, n),
+         (VALUES ('support'), ('confidence'), ('lift')) m(metric)
+    WHERE position <= s.n
+) GROUP BY scope, metric""",
+    ),
+    "normalized_metrics": _select(
+        STAR,
+        """SELECT position, item_a, item_b,
+       CASE WHEN max(support) OVER () = min(support) OVER () THEN 0.5
+            ELSE (support - min(support) OVER ()) / (max(support) OVER () - min(support) OVER ()) END
+           AS support_scaled,
+       CASE WHEN max(confidence) OVER () = min(confidence) OVER () THEN 0.5
+            ELSE (confidence - min(confidence) OVER ()) / (max(confidence) OVER () - min(confidence) OVER ()) END
+           AS confidence_scaled,
+       CASE WHEN max(lift) OVER () = min(lift) OVER () THEN 0.5
+            ELSE (lift - min(lift) OVER ()) / (max(lift) OVER () - min(lift) OVER ()) END AS lift_scaled
+FROM rule_table WHERE position <= 50""",
+    ),
+    "lift_weighted_rules": _select(
+        STAR,
+        f"""SELECT {RULE_COLS}, 48.0 * lift * lift AS weight,
+       row_number() OVER (ORDER BY lift DESC, position) <= 7 AS labelled
+FROM rule_table WHERE position <= 80""",
+    ),
+    "rule_bins": _select(
+        STAR_SAMPLING, "SELECT position, item_a, item_b, support_bin, confidence_bin FROM rule_bins"
+    ),
+    "top_rules_per_bin": _select(STAR_SAMPLING, "SELECT * FROM top_rules_per_bin"),
+    "unsampled_rules": _select(STAR_SAMPLING, "SELECT * FROM unsampled_rules"),
+    "clean_lines": f"""
+SELECT * FROM (
+    SELECT source_file, line_no, {_clean('invoice_no')} AS order_id, {_clean('description')} AS item_name
+    FROM pos_lines
+) WHERE order_id IS NOT NULL AND item_name IS NOT NULL""",
+    "coerce_measures": f"""
+SELECT source_file, line_no, coalesce({_num('unit_price')}, 1.0) AS price,
+       coalesce({_num('quantity')}, 1.0) AS quantity
+FROM pos_lines""",
+    "load_line_files": f"""
+SELECT * FROM (
+    SELECT {_clean('invoice_no')} AS order_id, {_clean('description')} AS item_name,
+           coalesce({_num('unit_price')}, 1.0) AS price, coalesce({_num('quantity')}, 1.0) AS quantity,
+           source_file || ':' || CAST(line_no AS VARCHAR) AS order_item_id
+    FROM pos_lines
+) WHERE order_id IS NOT NULL AND item_name IS NOT NULL""",
+    "dedupe_catalog": _select("WITH " + CATALOG_LINES, "SELECT * FROM first_sku"),
+    "load_with_catalog": _select("WITH " + CATALOG_LINES, "SELECT * FROM lines"),
+    "analyze_till_exports": _select(TILL, f"SELECT {RULE_COLS} FROM rule_table"),
+    "till_loss_leaders": _select(TILL, "SELECT * FROM loss_leaders"),
+    "product_level_rules": _select(PRODUCTS, f"SELECT {RULE_COLS} FROM rule_table"),
+}
