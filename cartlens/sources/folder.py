@@ -38,25 +38,19 @@ class UnknownLayoutError(FolderError):
 def list_tables(spark: SparkSession, data_dir: str) -> set[str]:
     """Names of the `<name>.parquet` tables directly inside `data_dir`.
 
-    The listing reads file metadata only (the content column is never selected).
+    Only the folder's own entries are listed (one non-recursive listing through
+    the Hadoop FileSystem of the path, which works for local, HDFS and object
+    store paths alike); a table may be a single file or a folder of part files.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .option("recursiveFileLookup", "false")
-            .load(data_dir)
-            .select("path")
-            .collect()
-        )
-    except AnalysisException as exc:
-        raise NoFolderError(f"data folder does not exist: {data_dir}") from exc
+    hadoop_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop_fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
+        raise NoFolderError(f"data folder does not exist: {data_dir}")
     names = set()
-    for row in listing:
-        parent, name = row.path.rstrip("/").rsplit("/", 1)
-        if os.path.normpath(parent.replace("file:", "", 1)) == os.path.normpath(data_dir.replace("file:", "", 1)):
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.endswith(".parquet") and not name.startswith((".", "_")):
             names.add(name[: -len(".parquet")])
     return names
 

@@ -38,6 +38,7 @@ def subsets_upto(df: DataFrame, max_len: int) -> DataFrame:
             "order_id",
             "sign",
             "items",
+            "last",
             "subset",
             F.posexplode(F.slice("items", F.col("last") + 2, F.size("items") - F.col("last") - 1)).alias(
                 "step", "item"

@@ -1,0 +1,72 @@
+"""Every query with reference SQL matches DuckDB on the same tables, and is not empty."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from cartlens.plans import jobs
+from cartlens.plans.reference_sql import ORACLE_SQL
+from tests.conftest import norm, rows_of
+
+TABLES = ("order_items", "products", "category_translation", "pos_lines", "sku_catalog")
+# Queries that may legitimately be empty on a given folder.
+MAY_BE_EMPTY: set[str] = set()
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
+    return con
+
+
+@pytest.fixture(scope="module")
+def duck_small(sf001):
+    return duck(sf001)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd):
+    return duck(odd)
+
+
+def _compare(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
+    got = rows_of(df)
+    rel = con.execute(ORACLE_SQL[name])
+    cols = [c[0] for c in rel.description]
+    want = sorted((norm(tuple(r)) for r in rel.fetchall()), key=repr)
+    assert df.columns == cols
+    assert got == want
+    if name not in MAY_BE_EMPTY:
+        assert got, f"{name} returned no rows"
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference_sql(spark, sf001, duck_small, name):
+    _compare(spark, sf001, duck_small, name)
+
+
+ODD_QUERIES = [
+    "load_star",
+    "join_products",
+    "item_prices",
+    "baskets",
+    "frequent_itemsets",
+    "rule_table",
+    "loss_leaders",
+    "clean_lines",
+    "coerce_measures",
+    "load_with_catalog",
+    "analyze_till_exports",
+    "product_level_rules",
+]
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
+    _compare(spark, odd, duck_odd, name)
