@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 from cartlens.operators.ordering import with_position
 
 
-def item_prices(lines: DataFrame) -> DataFrame:
-    """Per item: unweighted mean line price, summed quantity and summed line price.
+PRICE_COLUMNS = ["item_name", "average_price", "total_units_sold", "total_revenue"]
 
-    All lines count, including single-item orders and repeated lines; revenue is
-    not multiplied by quantity.
-    """
+
+def item_facts(lines: DataFrame) -> DataFrame:
+    """Per item: the price facts of item_prices plus the number of lines."""
     return lines.groupBy("item_name").agg(
         F.avg("price").alias("average_price"),
         F.sum("quantity").alias("total_units_sold"),
         F.sum("price").alias("total_revenue"),
+        F.count(F.lit(1)).alias("lines"),
     )
 
 
+def item_prices(lines: DataFrame) -> DataFrame:
+    """Per item: unweighted mean line price, summed quantity and summed line price.
+
+    All lines count, including single-item orders and repeated lines; revenue is
+    not multiplied by quantity.
+    """
+    return item_facts(lines).select(*PRICE_COLUMNS)
+
+
 def low_price_cutoff(prices: DataFrame, percentile: float) -> DataFrame:
     """One row: the linearly interpolated percentile of the item average prices.
 

@@ -45,7 +45,8 @@ class Analysis:
     # -- prices ---------------------------------------------------------------
     @cached_property
     def prices(self) -> DataFrame:
-        return materialize(pricing.item_prices(self.lines))
+        """Per-item price facts, with the item's line count kept for the run summary."""
+        return materialize(pricing.item_facts(self.lines))
 
     @cached_property
     def cutoff(self) -> DataFrame:
@@ -54,8 +55,13 @@ class Analysis:
 
     # -- baskets --------------------------------------------------------------
     @cached_property
+    def order_sets(self) -> DataFrame:
+        """Every order with its sorted distinct items; the one shuffle of lines by order."""
+        return materialize(basket_ops.order_item_sets(self.lines))
+
+    @property
     def baskets(self) -> DataFrame:
-        return materialize(basket_ops.baskets(self.lines))
+        return self.order_sets.where(F.size("items") >= 2)
 
     @cached_property
     def basket_count(self) -> int:
@@ -126,12 +132,17 @@ class Analysis:
 
     # -- counts ---------------------------------------------------------------
     def line_counts(self) -> DataFrame:
-        """One row: total_records, unique_orders, unique_categories of the lines."""
-        return self.lines.agg(
-            F.count(F.lit(1)).alias("total_records"),
-            F.count_distinct("order_id").alias("unique_orders"),
-            F.count_distinct("item_name").alias("unique_categories"),
+        """One row: total_records, unique_orders, unique_categories of the lines.
+
+        Derived from the per-item and per-order tables the run already holds, so
+        the lines are not scanned again.
+        """
+        per_item = self.prices.agg(
+            F.coalesce(F.sum("lines"), F.lit(0)).alias("total_records"),
+            F.count(F.lit(1)).alias("unique_categories"),
         )
+        per_order = self.order_sets.agg(F.count(F.lit(1)).alias("unique_orders"))
+        return per_item.crossJoin(per_order).select("total_records", "unique_orders", "unique_categories")
 
     # -- recommendations ------------------------------------------------------
     @property

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import ustrip
+from cartlens.operators.joins import join_dimension
 from cartlens.sources.tables import read_table
 
 
 def decode_text_files(basket_text: DataFrame) -> DataFrame:
     """(source_file, line_no, encoding, text): each line decoded with its file's encoding."""
     verdict = basket_text.groupBy("source_file").agg(F.bool_and(F.is_valid_utf8("raw")).alias("_utf8"))
-    joined = basket_text.select("source_file", "line_no", "raw").join(verdict, "source_file")
+    joined = join_dimension(basket_text.select("source_file", "line_no", "raw"), verdict, "source_file")
     return joined.select(
         "source_file",
         "line_no",

@@ -1,9 +1,9 @@
 """The star layout: order lines, a product catalog and category translations.
 
-Order lines are the large, growing table. Products and translations are joined
-by key; Catalyst broadcasts a side only when its size statistics are under the
-broadcast threshold, and adaptive execution splits the partition of the one
-product that sits on about a tenth of all lines.
+Order lines are the large, growing table; products and translations are
+dimensions joined by key. A dimension is broadcast only after its row count is
+checked, otherwise both sides shuffle and adaptive execution splits the
+partition of the one product that sits on about a tenth of all lines.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import clean_key, measure_or_one
+from cartlens.operators.joins import join_dimension
 from cartlens.sources.tables import read_table
 
 
@@ -44,7 +45,7 @@ def join_products(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """
     lines = order_items.select("order_id", "order_item_id", "product_id", "price", "ingested_at")
     cats = products.select(F.col("product_id").alias("_pid"), "product_category_name")
-    joined = lines.join(cats, F.col("product_id") == F.col("_pid"), "left")
+    joined = join_dimension(lines, cats, F.col("product_id") == F.col("_pid"), "left")
     return joined.select(
         "order_id", "order_item_id", "product_id", "price", "ingested_at", "product_category_name"
     )
@@ -77,7 +78,7 @@ def star_lines(order_items: DataFrame, products: DataFrame, translation: DataFra
         F.col("order_item_id").cast("string").alias("order_item_id"),
     ).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     items = product_items(products, translation)
-    joined = lines.join(items, "product_id", "inner")
+    joined = join_dimension(lines, items, "product_id", "inner")
     return joined.select(
         "order_id",
         "item_name",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import clean_key, text_measure_or_one
+from cartlens.operators.joins import join_dimension
 from cartlens.sources.headers import standardize_lines
 from cartlens.sources.tables import read_table
 
@@ -76,7 +77,7 @@ def catalog_lines(pos_lines: DataFrame, sku_catalog: DataFrame) -> DataFrame:
         text_measure_or_one("quantity").alias("quantity"),
         till_line_id().alias("order_item_id"),
     ).where(F.col("order_id").isNotNull() & F.col("stock_code").isNotNull())
-    return lines.join(catalog, "stock_code", "inner").select(
+    return join_dimension(lines, catalog, "stock_code", "inner").select(
         "order_id", "item_name", "price", "quantity", "order_item_id"
     )
 
