@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what the analysis queries return, as an independent check.
+"""DuckDB SQL stating what each analysis query returns, used as an independent check.
 
 Each constant is a complete query over the input tables registered as views
 under their own names (order_items, products, category_translation, pos_lines,
@@ -224,112 +224,188 @@ def _select(body: str, query: str) -> str:
     return body + "\n" + query
 
 
-ORACLE_SQL: dict[str, str] = {
-    "load_star": _select("WITH " + STAR_LINES, "SELECT * FROM lines"),
-    "join_products": """
+LOAD_STAR_SQL = _select("WITH " + STAR_LINES, "SELECT * FROM lines")
+
+JOIN_PRODUCTS_SQL = """
 SELECT o.order_id, o.order_item_id, o.product_id, o.price, o.ingested_at, p.product_category_name
-FROM order_items o LEFT JOIN products p ON o.product_id = p.product_id""",
-    "translate_categories": """
+FROM order_items o LEFT JOIN products p ON o.product_id = p.product_id"""
+
+TRANSLATE_CATEGORIES_SQL = """
 SELECT p.product_id, p.product_category_name, t.product_category_name_english AS category_english,
-       coalesce(t.product_category_name_english, p.product_category_name) AS item_name
-FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name""",
-    "item_prices": _select(STAR, "SELECT * FROM prices"),
-    "low_price_cutoff": _select(STAR, "SELECT * FROM cutoff"),
-    "distinct_order_items": _select(STAR, "SELECT * FROM pairs"),
-    "basket_sizes": _select(
-        "WITH " + STAR_LINES, "SELECT order_id, count(DISTINCT item_name) AS distinct_items FROM lines GROUP BY order_id"
-    ),
-    "multi_item_lines": _select(STAR, "SELECT * FROM basket_pairs"),
-    "baskets": _select(
-        STAR, "SELECT order_id, list_sort(list(item_name)) AS items FROM basket_pairs GROUP BY order_id"
-    ),
-    "frequent_itemsets": _select(STAR, "SELECT * FROM itemsets"),
-    "association_rules": _select(STAR, "SELECT * FROM confident_rules"),
-    "filter_lift": _select(STAR, "SELECT * FROM kept_rules"),
-    "single_antecedent_rules": _select(STAR, "SELECT * FROM kept_rules WHERE len(antecedent) = 1"),
-    "itemset_table": _select(STAR, "SELECT * FROM itemset_table"),
-    "rule_table": _select(STAR, f"SELECT {RULE_COLS} FROM rule_table"),
-    "pair_rules": _select(STAR, "SELECT * FROM pair_rules"),
-    "priced_rules": _select(STAR, "SELECT * FROM priced"),
-    "loss_leaders": _select(STAR, "SELECT * FROM loss_leaders"),
-    "analyze_star": _select(STAR, "SELECT * FROM loss_leaders"),
-    "itemset_sizes": _select(
-        STAR, "SELECT item_count, count(*) AS itemsets FROM itemset_table GROUP BY item_count"
-    ),
-    "top_itemsets": _select(
-        STAR, "SELECT *, item_count = 1 AS is_single FROM itemset_table WHERE position <= 12"
-    ),
-    "rule_endpoints": _select(
-        STAR,
-        "SELECT item_a, item_b, 'a' AS side, item_a AS item FROM pair_rules "
-        "UNION ALL SELECT item_a, item_b, 'b', item_b FROM pair_rules",
-    ),
-    "hub_items": _select(
-        STAR,
-        """, ends AS (SELECT item_a AS item FROM pair_rules UNION ALL SELECT item_b FROM pair_rules)
+   coalesce(t.product_category_name_english, p.product_category_name) AS item_name
+FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name"""
+
+ITEM_PRICES_SQL = _select(STAR, "SELECT * FROM prices")
+
+LOW_PRICE_CUTOFF_SQL = _select(STAR, "SELECT * FROM cutoff")
+
+DISTINCT_ORDER_ITEMS_SQL = _select(STAR, "SELECT * FROM pairs")
+
+BASKET_SIZES_SQL = _select(
+    "WITH " + STAR_LINES, "SELECT order_id, count(DISTINCT item_name) AS distinct_items FROM lines GROUP BY order_id"
+)
+
+MULTI_ITEM_LINES_SQL = _select(STAR, "SELECT * FROM basket_pairs")
+
+BASKETS_SQL = _select(
+    STAR, "SELECT order_id, list_sort(list(item_name)) AS items FROM basket_pairs GROUP BY order_id"
+)
+
+FREQUENT_ITEMSETS_SQL = _select(STAR, "SELECT * FROM itemsets")
+
+ASSOCIATION_RULES_SQL = _select(STAR, "SELECT * FROM confident_rules")
+
+FILTER_LIFT_SQL = _select(STAR, "SELECT * FROM kept_rules")
+
+SINGLE_ANTECEDENT_RULES_SQL = _select(STAR, "SELECT * FROM kept_rules WHERE len(antecedent) = 1")
+
+ITEMSET_TABLE_SQL = _select(STAR, "SELECT * FROM itemset_table")
+
+RULE_TABLE_SQL = _select(STAR, f"SELECT {RULE_COLS} FROM rule_table")
+
+PAIR_RULES_SQL = _select(STAR, "SELECT * FROM pair_rules")
+
+PRICED_RULES_SQL = _select(STAR, "SELECT * FROM priced")
+
+LOSS_LEADERS_SQL = _select(STAR, "SELECT * FROM loss_leaders")
+
+ANALYZE_STAR_SQL = _select(STAR, "SELECT * FROM loss_leaders")
+
+ITEMSET_SIZES_SQL = _select(
+    STAR, "SELECT item_count, count(*) AS itemsets FROM itemset_table GROUP BY item_count"
+)
+
+TOP_ITEMSETS_SQL = _select(
+    STAR, "SELECT *, item_count = 1 AS is_single FROM itemset_table WHERE position <= 12"
+)
+
+RULE_ENDPOINTS_SQL = _select(
+    STAR,
+    "SELECT item_a, item_b, 'a' AS side, item_a AS item FROM pair_rules "
+    "UNION ALL SELECT item_a, item_b, 'b', item_b FROM pair_rules",
+)
+
+HUB_ITEMS_SQL = _select(
+    STAR,
+    """, ends AS (SELECT item_a AS item FROM pair_rules UNION ALL SELECT item_b FROM pair_rules)
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, item) AS INTEGER) AS rank, item, count(*) AS occurrences
 FROM ends GROUP BY item ORDER BY occurrences DESC, item LIMIT 10""",
-    ),
-    "rule_graph_edges": _select(
-        STAR,
-        """SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, support DESC, item_a, item_b) AS INTEGER)
-       AS rank, item_a AS src, item_b AS dst, lift, confidence, support
+)
+
+RULE_GRAPH_EDGES_SQL = _select(
+    STAR,
+    """SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, support DESC, item_a, item_b) AS INTEGER)
+   AS rank, item_a AS src, item_b AS dst, lift, confidence, support
 FROM pair_rules ORDER BY rank LIMIT """ + str(_P.graph_limit),
-    ),
-    "metric_ranges": _select(
-        STAR,
-        """SELECT scope, metric, min(v) AS min_value, max(v) AS max_value FROM (
-    SELECT s.scope, m.metric, CASE m.metric WHEN 'support' THEN support WHEN 'confidence' THEN confidence
-                                            ELSE lift END AS v
-    FROM rule_table,
-         (VALUES ('first_50', 50), ('first_80', 80)) s(scope, n),
-         (VALUES ('support'), ('confidence'), ('lift')) m(metric)
-    WHERE position <= s.n
+)
+
+METRIC_RANGES_SQL = _select(
+    STAR,
+    """SELECT scope, metric, min(v) AS min_value, max(v) AS max_value FROM (
+SELECT s.scope, m.metric, CASE m.metric WHEN 'support' THEN support WHEN 'confidence' THEN confidence
+                                        ELSE lift END AS v
+FROM rule_table,
+     (VALUES ('first_50', 50), ('first_80', 80)) s(scope, n),
+     (VALUES ('support'), ('confidence'), ('lift')) m(metric)
+WHERE position <= s.n
 ) GROUP BY scope, metric""",
-    ),
-    "normalized_metrics": _select(
-        STAR,
-        """SELECT position, item_a, item_b,
-       CASE WHEN max(support) OVER () = min(support) OVER () THEN 0.5
-            ELSE (support - min(support) OVER ()) / (max(support) OVER () - min(support) OVER ()) END
-           AS support_scaled,
-       CASE WHEN max(confidence) OVER () = min(confidence) OVER () THEN 0.5
-            ELSE (confidence - min(confidence) OVER ()) / (max(confidence) OVER () - min(confidence) OVER ()) END
-           AS confidence_scaled,
-       CASE WHEN max(lift) OVER () = min(lift) OVER () THEN 0.5
-            ELSE (lift - min(lift) OVER ()) / (max(lift) OVER () - min(lift) OVER ()) END AS lift_scaled
+)
+
+NORMALIZED_METRICS_SQL = _select(
+    STAR,
+    """SELECT position, item_a, item_b,
+   CASE WHEN max(support) OVER () = min(support) OVER () THEN 0.5
+        ELSE (support - min(support) OVER ()) / (max(support) OVER () - min(support) OVER ()) END
+       AS support_scaled,
+   CASE WHEN max(confidence) OVER () = min(confidence) OVER () THEN 0.5
+        ELSE (confidence - min(confidence) OVER ()) / (max(confidence) OVER () - min(confidence) OVER ()) END
+       AS confidence_scaled,
+   CASE WHEN max(lift) OVER () = min(lift) OVER () THEN 0.5
+        ELSE (lift - min(lift) OVER ()) / (max(lift) OVER () - min(lift) OVER ()) END AS lift_scaled
 FROM rule_table WHERE position <= 50""",
-    ),
-    "lift_weighted_rules": _select(
-        STAR,
-        f"""SELECT {RULE_COLS}, 48.0 * lift * lift AS weight,
-       row_number() OVER (ORDER BY lift DESC, position) <= 7 AS labelled
+)
+
+LIFT_WEIGHTED_RULES_SQL = _select(
+    STAR,
+    f"""SELECT {RULE_COLS}, 48.0 * lift * lift AS weight,
+   row_number() OVER (ORDER BY lift DESC, position) <= 7 AS labelled
 FROM rule_table WHERE position <= 80""",
-    ),
-    "rule_bins": _select(
-        STAR_SAMPLING, "SELECT position, item_a, item_b, support_bin, confidence_bin FROM rule_bins"
-    ),
-    "top_rules_per_bin": _select(STAR_SAMPLING, "SELECT * FROM top_rules_per_bin"),
-    "unsampled_rules": _select(STAR_SAMPLING, "SELECT * FROM unsampled_rules"),
-    "clean_lines": f"""
+)
+
+RULE_BINS_SQL = _select(
+    STAR_SAMPLING, "SELECT position, item_a, item_b, support_bin, confidence_bin FROM rule_bins"
+)
+
+TOP_RULES_PER_BIN_SQL = _select(STAR_SAMPLING, "SELECT * FROM top_rules_per_bin")
+
+UNSAMPLED_RULES_SQL = _select(STAR_SAMPLING, "SELECT * FROM unsampled_rules")
+
+CLEAN_LINES_SQL = f"""
 SELECT * FROM (
-    SELECT source_file, line_no, {_clean('invoice_no')} AS order_id, {_clean('description')} AS item_name
-    FROM pos_lines
-) WHERE order_id IS NOT NULL AND item_name IS NOT NULL""",
-    "coerce_measures": f"""
+SELECT source_file, line_no, {_clean('invoice_no')} AS order_id, {_clean('description')} AS item_name
+FROM pos_lines
+) WHERE order_id IS NOT NULL AND item_name IS NOT NULL"""
+
+COERCE_MEASURES_SQL = f"""
 SELECT source_file, line_no, coalesce({_num('unit_price')}, 1.0) AS price,
-       coalesce({_num('quantity')}, 1.0) AS quantity
-FROM pos_lines""",
-    "load_line_files": f"""
+   coalesce({_num('quantity')}, 1.0) AS quantity
+FROM pos_lines"""
+
+LOAD_LINE_FILES_SQL = f"""
 SELECT * FROM (
-    SELECT {_clean('invoice_no')} AS order_id, {_clean('description')} AS item_name,
-           coalesce({_num('unit_price')}, 1.0) AS price, coalesce({_num('quantity')}, 1.0) AS quantity,
-           source_file || ':' || CAST(line_no AS VARCHAR) AS order_item_id
-    FROM pos_lines
-) WHERE order_id IS NOT NULL AND item_name IS NOT NULL""",
-    "dedupe_catalog": _select("WITH " + CATALOG_LINES, "SELECT * FROM first_sku"),
-    "load_with_catalog": _select("WITH " + CATALOG_LINES, "SELECT * FROM lines"),
-    "analyze_till_exports": _select(TILL, f"SELECT {RULE_COLS} FROM rule_table"),
-    "till_loss_leaders": _select(TILL, "SELECT * FROM loss_leaders"),
-    "product_level_rules": _select(PRODUCTS, f"SELECT {RULE_COLS} FROM rule_table"),
+SELECT {_clean('invoice_no')} AS order_id, {_clean('description')} AS item_name,
+       coalesce({_num('unit_price')}, 1.0) AS price, coalesce({_num('quantity')}, 1.0) AS quantity,
+       source_file || ':' || CAST(line_no AS VARCHAR) AS order_item_id
+FROM pos_lines
+) WHERE order_id IS NOT NULL AND item_name IS NOT NULL"""
+
+DEDUPE_CATALOG_SQL = _select("WITH " + CATALOG_LINES, "SELECT * FROM first_sku")
+
+LOAD_WITH_CATALOG_SQL = _select("WITH " + CATALOG_LINES, "SELECT * FROM lines")
+
+ANALYZE_TILL_EXPORTS_SQL = _select(TILL, f"SELECT {RULE_COLS} FROM rule_table")
+
+TILL_LOSS_LEADERS_SQL = _select(TILL, "SELECT * FROM loss_leaders")
+
+PRODUCT_LEVEL_RULES_SQL = _select(PRODUCTS, f"SELECT {RULE_COLS} FROM rule_table")
+
+SQL_BY_QUERY: dict[str, str] = {
+    "load_star": LOAD_STAR_SQL,
+    "join_products": JOIN_PRODUCTS_SQL,
+    "translate_categories": TRANSLATE_CATEGORIES_SQL,
+    "item_prices": ITEM_PRICES_SQL,
+    "low_price_cutoff": LOW_PRICE_CUTOFF_SQL,
+    "distinct_order_items": DISTINCT_ORDER_ITEMS_SQL,
+    "basket_sizes": BASKET_SIZES_SQL,
+    "multi_item_lines": MULTI_ITEM_LINES_SQL,
+    "baskets": BASKETS_SQL,
+    "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
+    "association_rules": ASSOCIATION_RULES_SQL,
+    "filter_lift": FILTER_LIFT_SQL,
+    "single_antecedent_rules": SINGLE_ANTECEDENT_RULES_SQL,
+    "itemset_table": ITEMSET_TABLE_SQL,
+    "rule_table": RULE_TABLE_SQL,
+    "pair_rules": PAIR_RULES_SQL,
+    "priced_rules": PRICED_RULES_SQL,
+    "loss_leaders": LOSS_LEADERS_SQL,
+    "analyze_star": ANALYZE_STAR_SQL,
+    "itemset_sizes": ITEMSET_SIZES_SQL,
+    "top_itemsets": TOP_ITEMSETS_SQL,
+    "rule_endpoints": RULE_ENDPOINTS_SQL,
+    "hub_items": HUB_ITEMS_SQL,
+    "rule_graph_edges": RULE_GRAPH_EDGES_SQL,
+    "metric_ranges": METRIC_RANGES_SQL,
+    "normalized_metrics": NORMALIZED_METRICS_SQL,
+    "lift_weighted_rules": LIFT_WEIGHTED_RULES_SQL,
+    "rule_bins": RULE_BINS_SQL,
+    "top_rules_per_bin": TOP_RULES_PER_BIN_SQL,
+    "unsampled_rules": UNSAMPLED_RULES_SQL,
+    "clean_lines": CLEAN_LINES_SQL,
+    "coerce_measures": COERCE_MEASURES_SQL,
+    "load_line_files": LOAD_LINE_FILES_SQL,
+    "dedupe_catalog": DEDUPE_CATALOG_SQL,
+    "load_with_catalog": LOAD_WITH_CATALOG_SQL,
+    "analyze_till_exports": ANALYZE_TILL_EXPORTS_SQL,
+    "till_loss_leaders": TILL_LOSS_LEADERS_SQL,
+    "product_level_rules": PRODUCT_LEVEL_RULES_SQL,
 }

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions of their definitions."""
+"""Queries without DuckDB SQL, checked against plain-Python versions of their definitions."""
 
 from __future__ import annotations
 

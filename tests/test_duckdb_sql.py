@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB on the same tables, and is not empty."""
+"""Every query with DuckDB SQL matches DuckDB on the same tables, and is not empty."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from cartlens.plans import jobs
-from cartlens.plans.reference_sql import ORACLE_SQL
+from cartlens.plans.duckdb_sql import SQL_BY_QUERY
 from tests.conftest import norm, rows_of
 
 TABLES = ("order_items", "products", "category_translation", "pos_lines", "sku_catalog")
@@ -37,7 +37,7 @@ def duck_odd(odd):
 def _compare(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
     got = rows_of(df)
-    rel = con.execute(ORACLE_SQL[name])
+    rel = con.execute(SQL_BY_QUERY[name])
     cols = [c[0] for c in rel.description]
     want = sorted((norm(tuple(r)) for r in rel.fetchall()), key=repr)
     assert df.columns == cols
@@ -46,8 +46,8 @@ def _compare(spark, folder, con, name):
         assert got, f"{name} returned no rows"
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, sf001, duck_small, name):
+@pytest.mark.parametrize("name", sorted(SQL_BY_QUERY))
+def test_matches_duckdb_sql(spark, sf001, duck_small, name):
     _compare(spark, sf001, duck_small, name)
 
 
@@ -68,5 +68,5 @@ ODD_QUERIES = [
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, duck_odd, name):
     _compare(spark, odd, duck_odd, name)
