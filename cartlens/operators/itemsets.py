@@ -5,9 +5,9 @@ freq / N >= min_support, exactly: the least qualifying count is computed once
 with decimal arithmetic, then every comparison is on integers.
 
 Level k works on "occurrence rows": one row per basket and frequent (k-1)-set
-it contains, carrying the basket's frequent items and the position of the set's
-last item. Extending a row by every later item of its basket enumerates each
-candidate k-set of the basket exactly once. Candidates are pruned by the
+it contains, carrying the basket's items and the position of the set's last
+item. Extending a row by every later frequent item of its basket enumerates
+each candidate k-set of the basket exactly once. Candidates are pruned by the
 downward-closure rule (every (k-1)-subset frequent) before they are counted,
 and counting is a grouped count that combines map-side, so the shuffle per level
 is bounded by the number of distinct candidates per partition, not by rows.
@@ -121,19 +121,16 @@ def frequent_itemsets(
     if n_frequent == 0 or cap == 1:
         return _with_support(levels, n)
 
-    # Keep only frequent items in each basket; one row per basket that still holds two.
+    # Occurrence rows of level 1: every frequent item of every basket with its
+    # position. Baskets keep their full item arrays, so no step regroups items by
+    # order; infrequent items are skipped when a row is extended instead.
     item_keys = level1.select(F.col("item"))
-    kept = _semi(basket_df.select("order_id", F.explode("items").alias("item")), item_keys, "item", n_frequent)
-    reduced = (
-        kept.groupBy("order_id")
-        .agg(F.array_sort(F.collect_list("item")).alias("basket"))
-        .where(F.size("basket") >= 2)
-        .select("basket")
-    )
-    # Occurrence rows of level 1: every frequent item with its position.
-    occurrences = reduced.select("basket", F.posexplode("basket").alias("last", "item")).select(
-        "basket", "last", F.array("item").alias("items")
-    )
+    occurrences = _semi(
+        basket_df.select(F.col("items").alias("basket"), F.posexplode("items").alias("last", "item")),
+        item_keys,
+        "item",
+        n_frequent,
+    ).select("basket", "last", F.array("item").alias("items"))
     frequent = levels[0]
     k = 2
     while cap is None or k <= cap:
@@ -156,7 +153,10 @@ def frequent_itemsets(
             F.posexplode(F.slice("basket", F.col("last") + 2, F.size("basket") - F.col("last") - 1)).alias(
                 "step", "item"
             ),
-        ).select(
+        )
+        # A set with an infrequent item cannot be frequent: drop such extensions
+        # before they are counted (a broadcast probe, no shuffle).
+        extended = _semi(extended, item_keys, "item", n_frequent).select(
             "basket",
             (F.col("last") + 1 + F.col("step")).alias("last"),
             F.concat("items", F.array("item")).alias("items"),

@@ -2,10 +2,11 @@
 
 A rule applies to a basket when its whole antecedent is in the basket. The
 distinct antecedents are few (bounded by the rule count), so each basket lists
-only its sub-sets that are antecedents: the basket is cut down to items that
-occur in some antecedent, and its subsets are grown one item at a time and kept
-only while they prefix a known antecedent, as in item set mining. The matches
-join the rules, spread over consequent items, and keep items the basket lacks.
+only its subsets that are antecedents: subsets start at items that occur in
+some antecedent and grow one such item at a time, kept only while they prefix
+a known antecedent, as in item set mining. No step regroups a basket's items.
+The matches join the rules, spread over consequent items, and keep items the
+basket lacks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.operators.joins import join_dimension
 from cartlens.plans.jobs import star_analysis
 from cartlens.session import materialize
 
@@ -32,39 +34,33 @@ def basket_recommendations(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
             )
         ).distinct()
     )
-    words = antecedents.select(F.explode("antecedent").alias("item")).distinct()
-    kept = basket_df.select("order_id", "items", F.explode("items").alias("item")).join(
-        F.broadcast(words), "item", "left_semi"
-    )
-    reduced = kept.groupBy("order_id").agg(
-        F.first("items").alias("items"), F.array_sort(F.collect_list("item")).alias("cand")
-    )
-    level = reduced.select(
-        "order_id", "items", "cand", F.posexplode("cand").alias("last", "item")
-    ).select("order_id", "items", "cand", "last", F.array("item").alias("subset"))
-    level = level.join(prefixes, "subset", "left_semi")
+    words = materialize(antecedents.select(F.explode("antecedent").alias("item")).distinct())
+    level = join_dimension(
+        basket_df.select("order_id", "items", F.posexplode("items").alias("last", "item")), words, "item", "left_semi"
+    ).select("order_id", "items", "last", F.array("item").alias("subset"))
+    level = join_dimension(level, prefixes, "subset", "left_semi")
     found = [level.select("order_id", "items", "subset")]
     for _ in range(1, max_len):
-        level = level.select(
+        grown = level.select(
             "order_id",
             "items",
-            "cand",
             "last",
             "subset",
-            F.posexplode(F.slice("cand", F.col("last") + 2, F.size("cand") - F.col("last") - 1)).alias("step", "item"),
-        ).select(
+            F.posexplode(F.slice("items", F.col("last") + 2, F.size("items") - F.col("last") - 1)).alias("step", "item"),
+        )
+        grown = join_dimension(grown, words, "item", "left_semi").select(
             "order_id",
             "items",
-            "cand",
             (F.col("last") + 1 + F.col("step")).alias("last"),
             F.concat("subset", F.array("item")).alias("subset"),
-        ).join(prefixes, "subset", "left_semi")
+        )
+        level = join_dimension(grown, prefixes, "subset", "left_semi")
         found.append(level.select("order_id", "items", "subset"))
     matches = found[0]
     for f in found[1:]:
         matches = matches.unionByName(f)
-    applied = matches.join(
-        rules.select(F.col("antecedent").alias("subset"), "consequent", "confidence"), "subset"
+    applied = join_dimension(
+        matches, rules.select(F.col("antecedent").alias("subset"), "consequent", "confidence"), "subset"
     )
     suggested = applied.select(
         "order_id", "items", "confidence", F.explode("consequent").alias("item")
