@@ -16,6 +16,8 @@ the partial aggregation collapses before the shuffle.
 
 Each level's occurrence rows are checkpointed, which cuts the lineage of the
 loop and lets a lost executor recompute one level rather than the whole run.
+Checkpointed frames also keep later query plans small, where in-memory caching
+would carry every earlier plan along.
 """
 
 from __future__ import annotations

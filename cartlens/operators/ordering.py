@@ -3,8 +3,8 @@
 A position is a 1-based row number in a total order. A window with no partition
 would pull every row into one task, so `with_position` numbers rows the way a
 distributed sort does: range-partition and sort, count each partition, and add
-the counts of the partitions before it. Only one count per partition travels to
-the other side of a (broadcast) join.
+the counts of the partitions before it. Only one count per partition reaches
+the Spark driver, as in RDD.zipWithIndex.
 """
 
 from __future__ import annotations
@@ -48,24 +48,18 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
-    # Both branches below must see the same partitions, so fix them on disk.
+    # Counts and numbering must see the same partitions, so fix them on disk.
     tagged = materialize(tagged)
-    offsets = (
-        tagged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_part", "_offset")
-    )
+    # One count per partition (bounded by the partition count, not the data).
+    sizes = dict(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect())
+    offsets, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1) if offsets else F.lit(0)
     local_index = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
-    position = (F.col("_offset") + local_index + 1).cast("int")
-    out = tagged.join(F.broadcast(offsets), "_part").withColumn(name, position)
-    return out.select(name, *[c for c in df.columns if c != name])
+    position = (offset + local_index + 1).cast("int")
+    return tagged.select(position.alias(name), *[c for c in df.columns if c != name])
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

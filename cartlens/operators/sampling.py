@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.ordering import with_position
-from cartlens.session import materialize
 
 SAMPLE_SIZE = 260
 BINS = 12
@@ -77,7 +76,7 @@ def stride_sample(unsampled: DataFrame, n_picked: int, sample_size: int = SAMPLE
     if needed <= 0:
         return empty
     order = [F.col("support").asc(), F.col("confidence").asc(), F.col("lift").asc(), F.col("position").asc()]
-    numbered = materialize(with_position(unsampled, order, name="_idx"))
+    numbered = with_position(unsampled, order, name="_idx")
     m = numbered.count()
     if m == 0:
         return empty

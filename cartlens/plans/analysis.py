@@ -51,7 +51,7 @@ class Analysis:
     @cached_property
     def cutoff(self) -> DataFrame:
         """One row, column low_price_cutoff (null with no lines)."""
-        return materialize(pricing.low_price_cutoff(self.prices, self.params.low_price_percentile))
+        return pricing.low_price_cutoff(self.prices, self.params.low_price_percentile)
 
     # -- baskets --------------------------------------------------------------
     @cached_property
@@ -73,7 +73,8 @@ class Analysis:
     # -- mining ---------------------------------------------------------------
     @cached_property
     def itemsets(self) -> DataFrame:
-        found = materialize(
+        # Each mining level is checkpointed inside; their union needs no copy.
+        found = (
             itemsets.frequent_itemsets(
                 self.baskets,
                 self.params.min_support,
@@ -178,7 +179,7 @@ class Analysis:
 
     @cached_property
     def hub_items(self) -> DataFrame:
-        return materialize(graph.hub_items(self.rule_endpoints))
+        return graph.hub_items(self.rule_endpoints)
 
     @property
     def hub_rules(self) -> DataFrame:
@@ -190,7 +191,7 @@ class Analysis:
 
     @cached_property
     def rule_graph_edges(self) -> DataFrame:
-        return materialize(graph.rule_graph_edges(self.pair_rules, self.params.graph_limit))
+        return graph.rule_graph_edges(self.pair_rules, self.params.graph_limit)
 
     @property
     def item_degrees(self) -> DataFrame:
@@ -224,7 +225,7 @@ class Analysis:
 
     @cached_property
     def rule_bins(self) -> DataFrame:
-        return materialize(sampling.rule_bins(self.rule_table))
+        return sampling.rule_bins(self.rule_table)
 
     @cached_property
     def top_rules_per_bin(self) -> DataFrame:

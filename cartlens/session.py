@@ -66,3 +66,4 @@ def run_output_dir(spark: SparkSession, name: str) -> str:
 
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/cartlens-output/{name}-{uuid.uuid4().hex}"
+
