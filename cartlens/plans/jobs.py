@@ -15,6 +15,7 @@ from cartlens.operators import baskets as basket_ops
 from cartlens.operators import pricing
 from cartlens.operators import rules as rule_ops
 from cartlens.operators.loss_leaders import PRICED_RULE_COLUMNS
+from cartlens.operators.segments import order_quarter, segmented_pair_rules
 from cartlens.params import DEFAULT_PARAMS, AnalysisParams
 from cartlens.plans.analysis import Analysis
 from cartlens.plans.export import export_csv, export_json
@@ -359,6 +360,29 @@ def product_level_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return Analysis(lines).rule_table
 
 
+def pair_rules_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-to-one rules of the star layout mined separately for each quarter in which orders started.
+
+    Shows how category affinities move over time; each quarter has its own
+    basket count N and support threshold, with the default parameters.
+    """
+    lines = star_src.star_lines(
+        read_table(spark, data_dir, "order_items"),
+        read_table(spark, data_dir, "products"),
+        read_table(spark, data_dir, "category_translation"),
+        keep=("ingested_at",),
+    )
+    quarter = order_quarter(spark.conf.get("spark.sql.session.timeZone"))
+    rules = segmented_pair_rules(
+        lines.withColumn("quarter", quarter),
+        "quarter",
+        DEFAULT_PARAMS.min_support,
+        DEFAULT_PARAMS.min_confidence,
+        DEFAULT_PARAMS.min_lift,
+    )
+    return rules.withColumnRenamed("segment", "quarter")
+
+
 def desktop_rule_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncapped mining of star lines; the rule table written as a CSV folder and read back."""
     analysis = star_analysis(spark, data_dir, AnalysisParams(max_len=0))

@@ -64,18 +64,22 @@ def product_items(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
-def star_lines(order_items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+def star_lines(
+    order_items: DataFrame, products: DataFrame, translation: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The standard order-lines table from star-layout inputs.
 
     Lines whose product yields no item (unknown id, null id, null category) are
     dropped, so the left join of the layout reduces to an inner join here, which
-    lets the key filters reach the scans.
+    lets the key filters reach the scans. `keep` names extra order_items columns
+    to carry along after the standard ones.
     """
     lines = order_items.select(
         clean_key("order_id").alias("order_id"),
         F.col("product_id"),
         measure_or_one("price").alias("price"),
         F.col("order_item_id").cast("string").alias("order_item_id"),
+        *keep,
     ).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     items = product_items(products, translation)
     joined = join_dimension(lines, items, "product_id", "inner")
@@ -85,6 +89,7 @@ def star_lines(order_items: DataFrame, products: DataFrame, translation: DataFra
         "price",
         F.lit(1.0).alias("quantity"),
         "order_item_id",
+        *keep,
     )
 
 
