@@ -16,6 +16,12 @@ A batch reads only the folders of earlier batches and overwrites its own, so
 a batch replayed after a restart (Structured Streaming replays the last batch
 whose commit was not logged, with the same input) writes the same result
 again: no line is counted twice or lost. Current totals are sums over batches.
+
+Every `compact_every` batches the state so far is rewritten as one snapshot
+(distinct order items, summed deltas), so a batch reads the latest snapshot
+and fewer than `compact_every` batch folders, not the whole history. A
+snapshot covers exactly the batches before its number and is rewritten
+identically if its batch is replayed.
 """
 
 from __future__ import annotations
@@ -57,12 +63,21 @@ def subsets_upto(df: DataFrame, max_len: int) -> DataFrame:
 class BasketDeltaSink:
     """foreachBatch function maintaining per-batch order-item and item set count deltas."""
 
-    def __init__(self, state_dir: str, products: DataFrame, translation: DataFrame, max_len: int, on_batch=None):
+    def __init__(
+        self,
+        state_dir: str,
+        products: DataFrame,
+        translation: DataFrame,
+        max_len: int,
+        on_batch=None,
+        compact_every: int = 16,
+    ):
         self.state_dir = state_dir.rstrip("/")
         self.products = products
         self.translation = translation
         self.max_len = max_len
         self.on_batch = on_batch
+        self.compact_every = compact_every
 
     @property
     def pairs_dir(self) -> str:
@@ -73,12 +88,47 @@ class BasketDeltaSink:
         return f"{self.state_dir}/deltas"
 
     def earlier(self, spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-        """Rows written by batches before `batch_id` (none before the first batch)."""
+        """Rows written by batches before `batch_id`: the latest snapshot plus later batch folders."""
+        upto = (batch_id // self.compact_every) * self.compact_every
+        parts = []
+        if upto > 0:
+            parts.append(spark.read.parquet(self._snapshot(root, upto)))
         try:
             written = spark.read.parquet(root)
+            parts.append(
+                written.where((F.col("batch_id") >= upto) & (F.col("batch_id") < batch_id)).drop("batch_id")
+            )
         except AnalysisException:
+            pass
+        if not parts:
             return spark.createDataFrame([], schema)
-        return written.where(F.col("batch_id") < batch_id).drop("batch_id")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _snapshot(self, root: str, upto: int) -> str:
+        return f"{self.state_dir}/snapshots/{root.rsplit('/', 1)[-1]}/upto={upto}"
+
+    def _through(self, spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+        """Rows of every batch up to and including `batch_id`."""
+        own = spark.read.parquet(f"{root}/batch_id={batch_id}")
+        return self.earlier(spark, root, batch_id, schema).unionByName(own)
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """After batch `batch_id`, snapshot the state of batches up to it when a period ends."""
+        upto = batch_id + 1
+        if upto % self.compact_every:
+            return
+        pairs = self._through(spark, self.pairs_dir, batch_id, "order_id string, item_name string").distinct()
+        pairs.write.mode("overwrite").parquet(self._snapshot(self.pairs_dir, upto))
+        deltas = (
+            self._through(spark, self.deltas_dir, batch_id, "items array<string>, delta bigint")
+            .groupBy("items")
+            .agg(F.sum("delta").cast("long").alias("delta"))
+            .where(F.col("delta") != 0)
+        )
+        deltas.write.mode("overwrite").parquet(self._snapshot(self.deltas_dir, upto))
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -110,6 +160,7 @@ class BasketDeltaSink:
             F.array().cast("array<string>").alias("items"), "delta"
         )
         itemset_delta.unionByName(n_delta).write.mode("overwrite").parquet(f"{self.deltas_dir}/batch_id={batch_id}")
+        self._compact(spark, batch_id)
         if self.on_batch is not None:
             self.on_batch(spark, batch_id, self.totals(spark, batch_id + 1))
 

@@ -24,19 +24,29 @@ def pair_table(counts: DataFrame) -> DataFrame:
     )
 
 
-def pair_count_sink(state_dir: str, products: DataFrame, translation: DataFrame) -> BasketDeltaSink:
+def pair_count_sink(
+    state_dir: str, products: DataFrame, translation: DataFrame, compact_every: int = 16
+) -> BasketDeltaSink:
     def rewrite(spark: SparkSession, batch_id: int, totals) -> None:
         _, counts = totals
         pair_table(counts).write.mode("overwrite").parquet(f"{state_dir}/pair_counts/batch_id={batch_id}")
 
-    return BasketDeltaSink(state_dir, products, translation, max_len=2, on_batch=rewrite)
+    return BasketDeltaSink(
+        state_dir, products, translation, max_len=2, on_batch=rewrite, compact_every=compact_every
+    )
 
 
 def stream_pair_counts(
-    spark: SparkSession, source_dir: str, schema, products: DataFrame, translation: DataFrame, state_dir: str
+    spark: SparkSession,
+    source_dir: str,
+    schema,
+    products: DataFrame,
+    translation: DataFrame,
+    state_dir: str,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Process the order-line files now in `source_dir` and return the current pair counts."""
-    sink = pair_count_sink(state_dir, products, translation)
+    sink = pair_count_sink(state_dir, products, translation, compact_every)
     run_to_end(spark, source_dir, schema, sink, f"{state_dir}/checkpoint")
     return current_pair_counts(spark, state_dir)
 

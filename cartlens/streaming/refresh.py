@@ -32,7 +32,11 @@ def rules_from_counts(counts: DataFrame, n: int, params: AnalysisParams) -> Data
 
 
 def refresh_sink(
-    state_dir: str, products: DataFrame, translation: DataFrame, params: AnalysisParams = DEFAULT_PARAMS
+    state_dir: str,
+    products: DataFrame,
+    translation: DataFrame,
+    params: AnalysisParams = DEFAULT_PARAMS,
+    compact_every: int = 16,
 ) -> BasketDeltaSink:
     if not params.max_len:
         raise ValueError("incremental refresh needs a cap on item set size (max_len > 0)")
@@ -42,7 +46,9 @@ def refresh_sink(
         table = rules_from_counts(counts, n, params)
         table.write.mode("overwrite").parquet(f"{state_dir}/rule_table/batch_id={batch_id}")
 
-    return BasketDeltaSink(state_dir, products, translation, max_len=params.max_len, on_batch=rewrite)
+    return BasketDeltaSink(
+        state_dir, products, translation, max_len=params.max_len, on_batch=rewrite, compact_every=compact_every
+    )
 
 
 def incremental_star_refresh(
@@ -53,10 +59,11 @@ def incremental_star_refresh(
     translation: DataFrame,
     state_dir: str,
     params: AnalysisParams = DEFAULT_PARAMS,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Process the order-line files now in `source_dir`; return the current rule table."""
     params.validate()
-    sink = refresh_sink(state_dir, products, translation, params)
+    sink = refresh_sink(state_dir, products, translation, params, compact_every)
     run_to_end(spark, source_dir, schema, sink, f"{state_dir}/checkpoint")
     return current_rule_table(spark, state_dir)
 
