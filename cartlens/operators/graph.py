@@ -86,3 +86,9 @@ def item_degrees(edges: DataFrame) -> DataFrame:
         (F.col("in_degree") + F.col("out_degree")).alias("degree"),
         (F.col("out_degree") > 0).alias("is_source"),
     )
+
+
+def lift_matrix_wide(matrix: DataFrame) -> DataFrame:
+    """The lift matrix with one row per item_a and one column per item_b (at most ten each)."""
+    columns = sorted(r["item_b"] for r in matrix.select("item_b").distinct().collect())
+    return matrix.groupBy("item_a").pivot("item_b", columns).agg(F.first("lift")).orderBy("item_a")

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.operators.ordering import with_position
 from cartlens.session import materialize
 from cartlens.sources.tables import read_table
 
@@ -47,9 +48,6 @@ def generate_catalog(categories: DataFrame, seed: int = 42) -> DataFrame:
         "product_category_name_english",
         F.xxhash64(F.lit(seed), F.col("product_category_name"), F.lit("rank")).alias("_h"),
     )
-    # The category list is small and fixed per folder; rank it with a sort, not a window of all rows.
-    from cartlens.operators.ordering import with_position
-
     ranked = with_position(ranked, [F.col("_h").asc(), F.col("product_category_name").asc()], name="category_rank")
     weight = F.when(F.col("category_rank") <= POPULAR, 1.7).when(F.col("category_rank") <= POPULAR + RARE, 0.5).otherwise(1.0)
     low = F.lit(5.0) + F.floor(_unit(seed, F.col("product_category_name"), F.lit("low")) * 86)
@@ -188,6 +186,17 @@ def generate_orders(catalog: DataFrame, order_count: int, seed: int = 42) -> Dat
     )
 
 
+def write_star_tables(catalog: DataFrame, orders: DataFrame, out_dir: str) -> None:
+    """Write generated data as a star-layout folder that the folder loader reads back."""
+    catalog.select("product_id", "product_category_name", "base_price").write.mode("error").parquet(
+        f"{out_dir}/products.parquet"
+    )
+    catalog.select("product_category_name", "product_category_name_english").distinct().write.mode("error").parquet(
+        f"{out_dir}/category_translation.parquet"
+    )
+    orders.write.mode("error").parquet(f"{out_dir}/order_items.parquet")
+
+
 def order_count_of(spark: SparkSession, data_dir: str) -> int:
     """The number of distinct orders in the folder's order lines, to size generated data alike."""
     return read_table(spark, data_dir, "order_items").select("order_id").distinct().count()

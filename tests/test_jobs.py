@@ -84,3 +84,25 @@ def test_uncapped_mining_is_a_superset_closed_under_subsets(spark, sf001):
         for i in range(len(s)):
             if len(s) > 1:
                 assert s[:i] + s[i + 1 :] in uncapped
+
+
+def test_generated_star_folder_loads_back(spark, sf001, tmp_path):
+    from cartlens.sources.folder import load_folder
+
+    catalog = generate.generate_catalog(read_table(spark, sf001, "category_translation"))
+    orders = generate.generate_orders(catalog, 300)
+    generate.write_star_tables(catalog, orders, str(tmp_path / "gen"))
+    lines = load_folder(spark, str(tmp_path / "gen"))
+    assert lines.count() == orders.count()
+
+
+def test_wide_lift_matrix_matches_long_form(spark, sf001):
+    from cartlens.operators.graph import lift_matrix_wide
+
+    long = jobs.lift_matrix(spark, sf001)
+    wide = lift_matrix_wide(long).collect()
+    cells = {(r["item_a"], r["item_b"]): r["lift"] for r in long.collect()}
+    for row in wide:
+        for col, value in row.asDict().items():
+            if col != "item_a":
+                assert cells[(row["item_a"], col)] == value
