@@ -26,11 +26,14 @@ def segmented_pair_rules(
     min_support: float,
     min_confidence: float,
     min_lift: float,
+    min_segment_baskets: int = 1,
 ) -> DataFrame:
     """Rules x -> y between single items, per segment, with rounded metrics and a per-segment position.
 
-    `lines` holds order_id, item_name and the segment column; an order's lines
-    are expected to share one segment value.
+    `lines` holds order_id, item_name and the segment column. A basket is the
+    items of one order within one segment. Segments with fewer than
+    `min_segment_baskets` baskets are left out: their support threshold would
+    fall to a single basket.
     """
     baskets = materialize(
         lines.groupBy(segment, "order_id")
@@ -38,9 +41,15 @@ def segmented_pair_rules(
         .where(F.size("items") >= 2)
     )
     threshold = F.ceil(F.lit(Decimal(repr(float(min_support)))) * F.col("n"))
-    sizes = baskets.groupBy(segment).agg(F.count(F.lit(1)).alias("n")).withColumn("c_min", threshold)
+    sizes = (
+        baskets.groupBy(segment)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= min_segment_baskets)
+        .withColumn("c_min", threshold)
+    )
     singles = (
-        baskets.select(segment, F.explode("items").alias("item"))
+        baskets.join(sizes.select(segment), segment, "left_semi")
+        .select(segment, F.explode("items").alias("item"))
         .groupBy(segment, "item")
         .agg(F.count(F.lit(1)).alias("freq"))
     )

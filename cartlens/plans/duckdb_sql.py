@@ -369,49 +369,73 @@ TILL_LOSS_LEADERS_SQL = _select(TILL, "SELECT * FROM loss_leaders")
 
 PRODUCT_LEVEL_RULES_SQL = _select(PRODUCTS, f"SELECT {RULE_COLS} FROM rule_table")
 
-PAIR_RULES_BY_QUARTER_SQL = f"""
-WITH {STAR_LINES.replace("CAST(o.order_item_id AS VARCHAR) AS order_item_id", "CAST(o.order_item_id AS VARCHAR) AS order_item_id, o.ingested_at")},
-order_start AS (SELECT order_id, min(ingested_at) AS first FROM lines GROUP BY order_id),
-seg AS (
-    SELECT DISTINCT CAST(year(s.first) AS VARCHAR) || '-Q' || CAST(quarter(s.first) AS VARCHAR) AS quarter,
-           l.order_id, l.item_name
-    FROM lines l JOIN order_start s USING (order_id)
-),
+def _segment_rules(segment_lines: str, segment: str, min_baskets: int = 1) -> str:
+    """Per-segment pair rules, given CTEs that end in seg(segment, order_id, item_name)."""
+    return f"""
+WITH {segment_lines},
 bp AS (
-    SELECT * FROM seg WHERE (quarter, order_id) IN (
-        SELECT (quarter, order_id) FROM seg GROUP BY quarter, order_id HAVING count(*) >= 2)
+    SELECT * FROM seg WHERE ({segment}, order_id) IN (
+        SELECT ({segment}, order_id) FROM seg GROUP BY {segment}, order_id HAVING count(*) >= 2)
+),
+nq AS (
+    SELECT {segment}, CAST(count(DISTINCT order_id) AS BIGINT) AS n FROM bp GROUP BY {segment}
+    HAVING count(DISTINCT order_id) >= {min_baskets}
 ),
-nq AS (SELECT quarter, CAST(count(DISTINCT order_id) AS BIGINT) AS n FROM bp GROUP BY quarter),
-f1 AS (SELECT quarter, item_name AS item, count(*) AS freq FROM bp GROUP BY quarter, item_name),
+f1 AS (SELECT {segment}, item_name AS item, count(*) AS freq FROM bp GROUP BY {segment}, item_name),
 f2 AS (
-    SELECT a.quarter, a.item_name AS x, b.item_name AS y, count(*) AS freq
-    FROM bp a JOIN bp b ON a.quarter = b.quarter AND a.order_id = b.order_id AND a.item_name < b.item_name
-    GROUP BY a.quarter, a.item_name, b.item_name
+    SELECT a.{segment}, a.item_name AS x, b.item_name AS y, count(*) AS freq
+    FROM bp a JOIN bp b ON a.{segment} = b.{segment} AND a.order_id = b.order_id AND a.item_name < b.item_name
+    GROUP BY a.{segment}, a.item_name, b.item_name
 ),
-fp AS (SELECT f2.*, nq.n FROM f2 JOIN nq USING (quarter) WHERE f2.freq >= ceil({_P.min_support} * nq.n)),
+fp AS (SELECT f2.*, nq.n FROM f2 JOIN nq USING ({segment}) WHERE f2.freq >= ceil({_P.min_support} * nq.n)),
 both_ways AS (
-    SELECT quarter, x AS a, y AS b, freq, n FROM fp UNION ALL SELECT quarter, y, x, freq, n FROM fp
+    SELECT {segment}, x AS a, y AS b, freq, n FROM fp UNION ALL SELECT {segment}, y, x, freq, n FROM fp
 ),
 r AS (
-    SELECT w.quarter, w.a AS item_a, w.b AS item_b,
+    SELECT w.{segment}, w.a AS item_a, w.b AS item_b,
            CAST(w.freq AS DOUBLE) / w.n AS support,
            (CAST(w.freq AS DOUBLE) / w.n) / (CAST(fa.freq AS DOUBLE) / w.n) AS confidence,
            ((CAST(w.freq AS DOUBLE) / w.n) / (CAST(fa.freq AS DOUBLE) / w.n)) / (CAST(fb.freq AS DOUBLE) / w.n) AS lift
     FROM both_ways w
-    JOIN f1 fa ON fa.quarter = w.quarter AND fa.item = w.a
-    JOIN f1 fb ON fb.quarter = w.quarter AND fb.item = w.b
+    JOIN f1 fa ON fa.{segment} = w.{segment} AND fa.item = w.a
+    JOIN f1 fb ON fb.{segment} = w.{segment} AND fb.item = w.b
 ),
 kept AS (
-    SELECT quarter, item_a, item_b, {_r('support', 4)} AS support, {_r('confidence', 4)} AS confidence,
+    SELECT {segment}, item_a, item_b, {_r('support', 4)} AS support, {_r('confidence', 4)} AS confidence,
            {_r('lift', 4)} AS lift
     FROM r WHERE confidence >= {_P.min_confidence} AND lift >= {_P.min_lift}
 )
-SELECT quarter,
-       CAST(row_number() OVER (PARTITION BY quarter ORDER BY lift DESC, confidence DESC, support DESC, item_a, item_b)
+SELECT {segment},
+       CAST(row_number() OVER (PARTITION BY {segment} ORDER BY lift DESC, confidence DESC, support DESC, item_a, item_b)
             AS INTEGER) AS position,
        item_a, item_b, support, confidence, lift
 FROM kept"""
 
+
+_LINES_WITH = STAR_LINES.replace(
+    "CAST(o.order_item_id AS VARCHAR) AS order_item_id",
+    "CAST(o.order_item_id AS VARCHAR) AS order_item_id, o.ingested_at, o.seller_id",
+)
+
+PAIR_RULES_BY_QUARTER_SQL = _segment_rules(
+    _LINES_WITH
+    + """,
+order_start AS (SELECT order_id, min(ingested_at) AS first FROM lines GROUP BY order_id),
+seg AS (
+    SELECT DISTINCT CAST(year(s.first) AS VARCHAR) || '-Q' || CAST(quarter(s.first) AS VARCHAR) AS quarter,
+           l.order_id, l.item_name
+    FROM lines l JOIN order_start s USING (order_id)
+)""",
+    "quarter",
+)
+
+SELLER_PAIR_RULES_SQL = _segment_rules(
+    _LINES_WITH + """,
+seg AS (SELECT DISTINCT seller_id, order_id, item_name FROM lines)""",
+    "seller_id",
+    500,
+)
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -452,4 +476,5 @@ SQL_BY_QUERY: dict[str, str] = {
     "till_loss_leaders": TILL_LOSS_LEADERS_SQL,
     "product_level_rules": PRODUCT_LEVEL_RULES_SQL,
     "pair_rules_by_quarter": PAIR_RULES_BY_QUARTER_SQL,
+    "seller_pair_rules": SELLER_PAIR_RULES_SQL,
 }

@@ -383,6 +383,34 @@ def pair_rules_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.withColumnRenamed("segment", "quarter")
 
 
+SELLER_MIN_BASKETS = 500
+
+
+def seller_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-to-one category rules within each seller's own orders, for sellers with 500+ baskets.
+
+    A basket is what one order bought from one seller; each seller has its own
+    N and support threshold, with the default parameters. A few sellers carry
+    most lines, so their segments are hot keys; every step is a grouped count
+    that combines map-side.
+    """
+    lines = star_src.star_lines(
+        read_table(spark, data_dir, "order_items"),
+        read_table(spark, data_dir, "products"),
+        read_table(spark, data_dir, "category_translation"),
+        keep=("seller_id",),
+    )
+    rules = segmented_pair_rules(
+        lines,
+        "seller_id",
+        DEFAULT_PARAMS.min_support,
+        DEFAULT_PARAMS.min_confidence,
+        DEFAULT_PARAMS.min_lift,
+        min_segment_baskets=SELLER_MIN_BASKETS,
+    )
+    return rules.withColumnRenamed("segment", "seller_id")
+
+
 def desktop_rule_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncapped mining of star lines; the rule table written as a CSV folder and read back."""
     analysis = star_analysis(spark, data_dir, AnalysisParams(max_len=0))

@@ -12,8 +12,9 @@ from cartlens.plans.duckdb_sql import SQL_BY_QUERY
 from tests.conftest import norm, rows_of
 
 TABLES = ("order_items", "products", "category_translation", "pos_lines", "sku_catalog")
-# Queries that may legitimately be empty on a given folder.
-MAY_BE_EMPTY: set[str] = set()
+# Queries that may legitimately be empty on the smallest folder (no seller there
+# has the 500 baskets that per-seller rules require).
+MAY_BE_EMPTY = {"seller_pair_rules"}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -34,7 +35,7 @@ def duck_odd(odd):
     return duck(odd)
 
 
-def _compare(spark, folder, con, name):
+def _compare(spark, folder, con, name, may_be_empty=MAY_BE_EMPTY):
     df = getattr(jobs, name)(spark, folder)
     got = rows_of(df)
     rel = con.execute(SQL_BY_QUERY[name])
@@ -42,7 +43,7 @@ def _compare(spark, folder, con, name):
     want = sorted((norm(tuple(r)) for r in rel.fetchall()), key=repr)
     assert df.columns == cols
     assert got == want
-    if name not in MAY_BE_EMPTY:
+    if name not in may_be_empty:
         assert got, f"{name} returned no rows"
 
 
@@ -70,3 +71,13 @@ ODD_QUERIES = [
 @pytest.mark.parametrize("name", ODD_QUERIES)
 def test_matches_duckdb_sql_on_odd_rows(spark, odd, duck_odd, name):
     _compare(spark, odd, duck_odd, name)
+
+
+@pytest.fixture(scope="module")
+def duck_medium(sf01):
+    return duck(sf01)
+
+
+@pytest.mark.parametrize("name", ["seller_pair_rules", "loss_leaders", "rule_bins"])
+def test_matches_duckdb_sql_on_a_larger_folder(spark, sf01, duck_medium, name):
+    _compare(spark, sf01, duck_medium, name, may_be_empty=set())
