@@ -1,27 +1,24 @@
 """Incremental basket statistics over a stream of order lines.
 
 Order lines arrive in micro-batches, possibly long after their order started
-(late lines join the order's basket whenever they arrive). For every batch the
-sink writes two tables, each into a folder named after the batch id:
-
-* order_items: the (order_id, item_name) pairs first seen in this batch;
-* deltas: signed changes to the number of baskets holding each item set of up
-  to `max_len` items, plus the change in the basket count N.
+(late lines join the order's basket whenever they arrive). Each order's
+distinct items are kept in Structured Streaming's keyed state
+(applyInPandasWithState, grouped by order id), so a batch touches only the
+state of the orders it carries, and the state store's checkpoint restores it
+after a restart.
 
 A basket is an order with at least two distinct items. When an order's item
-set grows from OLD to NEW, every set X gains S(NEW) - S(OLD), where S(Y) is all
-subsets of Y of up to `max_len` items if |Y| >= 2, and nothing otherwise.
-
-A batch reads only the folders of earlier batches and overwrites its own, so
-a batch replayed after a restart (Structured Streaming replays the last batch
-whose commit was not logged, with the same input) writes the same result
-again: no line is counted twice or lost. Current totals are sums over batches.
-
-Every `compact_every` batches the state so far is rewritten as one snapshot
-(distinct order items, summed deltas), so a batch reads the latest snapshot
-and fewer than `compact_every` batch folders, not the whole history. A
-snapshot covers exactly the batches before its number and is rewritten
-identically if its batch is replayed.
+set grows from OLD to NEW, every item set X gains S(NEW) - S(OLD), where S(Y)
+is all subsets of Y of up to `max_len` items if |Y| >= 2, and nothing
+otherwise; the basket count N gains 1 when the order first reaches two items.
+The per-order helper emits these signed changes; the sink writes each batch's
+changes, summed per item set, into a folder named after the batch id and
+overwrites it if the batch is replayed, so no line is counted twice or lost.
+Current totals are sums over batches.
+
+Every `compact_every` batches the changes so far are rewritten as one
+snapshot, so totals read the latest snapshot and fewer than `compact_every`
+batch folders, not the whole history.
 """
 
 from __future__ import annotations
@@ -29,39 +26,56 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartlens.sources.star import star_lines
 
+DELTA_SCHEMA = "items array<string>, delta bigint"
+STATE_SCHEMA = "items array<string>"
 
-def subsets_upto(df: DataFrame, max_len: int) -> DataFrame:
-    """Rows (order_id, sign, items): every non-empty subset of up to max_len items of each `items` array."""
-    level = df.select("order_id", "sign", "items", F.posexplode("items").alias("last", "item")).select(
-        "order_id", "sign", "items", "last", F.array("item").alias("subset")
-    )
-    out = level.select("order_id", "sign", "subset")
-    for _ in range(1, max_len):
-        level = level.select(
-            "order_id",
-            "sign",
-            "items",
-            "last",
-            "subset",
-            F.posexplode(F.slice("items", F.col("last") + 2, F.size("items") - F.col("last") - 1)).alias(
-                "step", "item"
-            ),
-        ).select(
-            "order_id",
-            "sign",
-            "items",
-            (F.col("last") + 1 + F.col("step")).alias("last"),
-            F.concat("subset", F.array("item")).alias("subset"),
-        )
-        out = out.unionByName(level.select("order_id", "sign", "subset"))
-    return out.withColumnRenamed("subset", "items")
+
+def order_item_changes(max_len: int):
+    """The per-order state function: keep the order's items, emit signed item set changes.
+
+    The function is self-contained (its imports and helpers live inside it), so
+    it is shipped to the Python workers by value and needs no installed package.
+    """
+
+    def update(key, batches, state):
+        from itertools import combinations
+
+        import pandas as pd
+
+        def subsets(items):
+            if len(items) < 2:
+                return
+            for k in range(1, min(max_len, len(items)) + 1):
+                yield from combinations(items, k)
+
+        old = sorted(state.get[0]) if state.exists else []
+        seen = set(old)
+        for pdf in batches:
+            seen.update(pdf["item_name"].tolist())
+        new = sorted(seen)
+        if new == old:
+            return
+        state.update((new,))
+        change = {}
+        for s in subsets(new):
+            change[s] = change.get(s, 0) + 1
+        for s in subsets(old):
+            change[s] = change.get(s, 0) - 1
+        if len(new) >= 2 and len(old) < 2:
+            change[()] = 1
+        rows = [(list(s), d) for s, d in change.items() if d != 0]
+        if rows:
+            yield pd.DataFrame({"items": [r[0] for r in rows], "delta": [r[1] for r in rows]})
+
+    return update
 
 
 class BasketDeltaSink:
-    """foreachBatch function maintaining per-batch order-item and item set count deltas."""
+    """foreachBatch function writing per-batch item set count changes, with periodic snapshots."""
 
     def __init__(
         self,
@@ -79,95 +93,70 @@ class BasketDeltaSink:
         self.on_batch = on_batch
         self.compact_every = compact_every
 
-    @property
-    def pairs_dir(self) -> str:
-        return f"{self.state_dir}/order_items"
-
     @property
     def deltas_dir(self) -> str:
         return f"{self.state_dir}/deltas"
 
-    def earlier(self, spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-        """Rows written by batches before `batch_id`: the latest snapshot plus later batch folders."""
+    def changes(self, order_lines: DataFrame) -> DataFrame:
+        """The streaming item set changes of order lines (a stream of order_items rows)."""
+        lines = star_lines(order_lines, self.products, self.translation).select("order_id", "item_name")
+        return lines.groupBy("order_id").applyInPandasWithState(
+            order_item_changes(self.max_len),
+            outputStructType=DELTA_SCHEMA,
+            stateStructType=STATE_SCHEMA,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+
+    def earlier(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Changes written by batches before `batch_id`: the latest snapshot plus later batch folders."""
         upto = (batch_id // self.compact_every) * self.compact_every
         parts = []
         if upto > 0:
-            parts.append(spark.read.parquet(self._snapshot(root, upto)))
+            parts.append(spark.read.parquet(self._snapshot(upto)))
         try:
-            written = spark.read.parquet(root)
+            written = spark.read.parquet(self.deltas_dir)
             parts.append(
                 written.where((F.col("batch_id") >= upto) & (F.col("batch_id") < batch_id)).drop("batch_id")
             )
         except AnalysisException:
             pass
         if not parts:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], DELTA_SCHEMA)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
-    def _snapshot(self, root: str, upto: int) -> str:
-        return f"{self.state_dir}/snapshots/{root.rsplit('/', 1)[-1]}/upto={upto}"
-
-    def _through(self, spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-        """Rows of every batch up to and including `batch_id`."""
-        own = spark.read.parquet(f"{root}/batch_id={batch_id}")
-        return self.earlier(spark, root, batch_id, schema).unionByName(own)
+    def _snapshot(self, upto: int) -> str:
+        return f"{self.state_dir}/snapshots/upto={upto}"
 
     def _compact(self, spark: SparkSession, batch_id: int) -> None:
-        """After batch `batch_id`, snapshot the state of batches up to it when a period ends."""
+        """After batch `batch_id`, snapshot the changes up to it when a period ends."""
         upto = batch_id + 1
         if upto % self.compact_every:
             return
-        pairs = self._through(spark, self.pairs_dir, batch_id, "order_id string, item_name string").distinct()
-        pairs.write.mode("overwrite").parquet(self._snapshot(self.pairs_dir, upto))
-        deltas = (
-            self._through(spark, self.deltas_dir, batch_id, "items array<string>, delta bigint")
+        own = spark.read.parquet(f"{self.deltas_dir}/batch_id={batch_id}")
+        summed = (
+            self.earlier(spark, batch_id)
+            .unionByName(own)
             .groupBy("items")
             .agg(F.sum("delta").cast("long").alias("delta"))
             .where(F.col("delta") != 0)
         )
-        deltas.write.mode("overwrite").parquet(self._snapshot(self.deltas_dir, upto))
+        summed.write.mode("overwrite").parquet(self._snapshot(upto))
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        lines = star_lines(batch_df, self.products, self.translation)
-        arrived = lines.select("order_id", "item_name").distinct()
-        known = self.earlier(spark, self.pairs_dir, batch_id, "order_id string, item_name string")
-        touched = arrived.select("order_id").distinct()
-        old_pairs = known.join(touched, "order_id", "left_semi")
-        fresh = arrived.join(old_pairs, ["order_id", "item_name"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.pairs_dir}/batch_id={batch_id}")
-
-        fresh = spark.read.parquet(f"{self.pairs_dir}/batch_id={batch_id}")
-        changed = fresh.select("order_id").distinct()
-        old = old_pairs.join(changed, "order_id", "left_semi")
-        old_sets = old.groupBy("order_id").agg(F.array_sort(F.collect_list("item_name")).alias("items"))
-        new_sets = old.unionByName(fresh).groupBy("order_id").agg(
-            F.array_sort(F.collect_list("item_name")).alias("items")
-        )
-        signed = new_sets.select("order_id", F.lit(1).alias("sign"), "items").unionByName(
-            old_sets.select("order_id", F.lit(-1).alias("sign"), "items")
-        ).where(F.size("items") >= 2)
-        itemset_delta = (
-            subsets_upto(signed, self.max_len)
-            .groupBy("items")
-            .agg(F.sum("sign").cast("long").alias("delta"))
-            .where(F.col("delta") != 0)
-        )
-        n_delta = signed.agg(F.coalesce(F.sum("sign"), F.lit(0)).cast("long").alias("delta")).select(
-            F.array().cast("array<string>").alias("items"), "delta"
-        )
-        itemset_delta.unionByName(n_delta).write.mode("overwrite").parquet(f"{self.deltas_dir}/batch_id={batch_id}")
+        summed = batch_df.groupBy("items").agg(F.sum("delta").cast("long").alias("delta")).where(F.col("delta") != 0)
+        summed.write.mode("overwrite").parquet(f"{self.deltas_dir}/batch_id={batch_id}")
         self._compact(spark, batch_id)
         if self.on_batch is not None:
             self.on_batch(spark, batch_id, self.totals(spark, batch_id + 1))
 
     def totals(self, spark: SparkSession, upto_batch: int) -> tuple[int, DataFrame]:
         """(N, counts) after the batches before `upto_batch`: counts holds (items, freq) with freq > 0."""
-        deltas = self.earlier(spark, self.deltas_dir, upto_batch, "items array<string>, delta bigint")
-        summed = deltas.groupBy("items").agg(F.sum("delta").alias("freq"))
+        summed = self.earlier(spark, upto_batch).groupBy("items").agg(F.sum("delta").alias("freq"))
         n_row = summed.where(F.size("items") == 0).select("freq").first()
         n = int(n_row[0]) if n_row and n_row[0] is not None else 0
         return n, summed.where((F.size("items") > 0) & (F.col("freq") > 0))
@@ -183,15 +172,16 @@ def run_to_end(
 ) -> int:
     """Process every file now in `source_dir` in arrival order, then stop; returns the batches run.
 
-    A later call with the same checkpoint resumes after the last committed batch.
+    A later call with the same checkpoint resumes after the last committed batch,
+    with the per-order state restored from the checkpoint.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(sink)
+        sink.changes(stream)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    progress = query.recentProgress
-    return len(progress)
+    return len(query.recentProgress)
