@@ -16,6 +16,10 @@ changes, summed per item set, into a folder named after the batch id and
 overwrites it if the batch is replayed, so no line is counted twice or lost.
 Current totals are sums over batches.
 
+An order's state expires `retention_days` (default 100) after its latest
+line, by an event-time timeout on ingested_at, which bounds the state to the
+orders that can still receive a late line.
+
 Every `compact_every` batches the changes so far are rewritten as one
 snapshot, so totals read the latest snapshot and fewer than `compact_every`
 batch folders, not the whole history.
@@ -34,14 +38,19 @@ DELTA_SCHEMA = "items array<string>, delta bigint"
 STATE_SCHEMA = "items array<string>"
 
 
-def order_item_changes(max_len: int):
+def order_item_changes(max_len: int, retention_ms: int | None = None):
     """The per-order state function: keep the order's items, emit signed item set changes.
 
-    The function is self-contained (its imports and helpers live inside it), so
-    it is shipped to the Python workers by value and needs no installed package.
+    With `retention_ms`, an order's state is dropped once the event-time
+    watermark passes its latest line by that much. The function is
+    self-contained (its imports and helpers live inside it), so it is shipped
+    to the Python workers by value and needs no installed package.
     """
 
     def update(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
         from itertools import combinations
 
         import pandas as pd
@@ -54,12 +63,18 @@ def order_item_changes(max_len: int):
 
         old = sorted(state.get[0]) if state.exists else []
         seen = set(old)
+        latest = None
         for pdf in batches:
             seen.update(pdf["item_name"].tolist())
+            if retention_ms is not None and len(pdf):
+                ts = pd.Timestamp(pdf["ingested_at"].max())
+                latest = ts if latest is None or ts > latest else latest
         new = sorted(seen)
+        state.update((new,))
+        if retention_ms is not None and latest is not None:
+            state.setTimeoutTimestamp(int(latest.value // 1_000_000) + retention_ms)
         if new == old:
             return
-        state.update((new,))
         change = {}
         for s in subsets(new):
             change[s] = change.get(s, 0) + 1
@@ -85,7 +100,9 @@ class BasketDeltaSink:
         max_len: int,
         on_batch=None,
         compact_every: int = 16,
+        retention_days: float | None = 100,
     ):
+        self.retention_days = retention_days
         self.state_dir = state_dir.rstrip("/")
         self.products = products
         self.translation = translation
@@ -98,14 +115,27 @@ class BasketDeltaSink:
         return f"{self.state_dir}/deltas"
 
     def changes(self, order_lines: DataFrame) -> DataFrame:
-        """The streaming item set changes of order lines (a stream of order_items rows)."""
-        lines = star_lines(order_lines, self.products, self.translation).select("order_id", "item_name")
+        """The streaming item set changes of order lines (a stream of order_items rows).
+
+        Lines arrive in ingested_at order, so a watermark on ingested_at (one day
+        behind the latest line) lets an order's state expire `retention_days`
+        after its latest line; a line may then arrive at most that late.
+        """
+        lines = star_lines(order_lines, self.products, self.translation, keep=("ingested_at",)).select(
+            "order_id", "item_name", "ingested_at"
+        )
+        retention_ms = None
+        timeout = GroupStateTimeout.NoTimeout
+        if self.retention_days is not None:
+            lines = lines.withWatermark("ingested_at", "1 day")
+            retention_ms = int(self.retention_days * 86_400_000)
+            timeout = GroupStateTimeout.EventTimeTimeout
         return lines.groupBy("order_id").applyInPandasWithState(
-            order_item_changes(self.max_len),
+            order_item_changes(self.max_len, retention_ms),
             outputStructType=DELTA_SCHEMA,
             stateStructType=STATE_SCHEMA,
             outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+            timeoutConf=timeout,
         )
 
     def earlier(self, spark: SparkSession, batch_id: int) -> DataFrame:
