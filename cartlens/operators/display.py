@@ -54,6 +54,3 @@ def pair_rules(ruled: DataFrame) -> DataFrame:
     """Rule table rows with exactly one item on each side."""
     return ruled.where((F.size("antecedent") == 1) & (F.size("consequent") == 1))
 
-
-def display(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)

@@ -7,8 +7,6 @@ line wins: star, till lines with catalog, till lines alone, basket text.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +99,3 @@ def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.extend((name, role, roles[role]) for role in ROLES)
     return spark.createDataFrame(rows, "table_name string, role string, column string")
 
-
-def folder_name(data_dir: str) -> str:
-    return os.path.basename(os.path.normpath(data_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartlens.operators import profiles, sampling
 from cartlens.params import AnalysisParams
