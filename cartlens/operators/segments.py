@@ -105,3 +105,22 @@ def order_quarter(session_time_zone: str, ingested_at: str = "ingested_at", orde
     """
     first = F.to_utc_timestamp(F.min(ingested_at).over(Window.partitionBy(order_id)), session_time_zone)
     return F.concat(F.year(first).cast("string"), F.lit("-Q"), F.quarter(first).cast("string"))
+
+
+def segment_pair_counts(lines: DataFrame, segment: str) -> DataFrame:
+    """(segment, item_x, item_y, freq, n): baskets of each segment holding both items, and its basket count."""
+    baskets = materialize(
+        lines.groupBy(segment, "order_id")
+        .agg(F.array_sort(F.collect_set("item_name")).alias("items"))
+        .where(F.size("items") >= 2)
+    )
+    sizes = baskets.groupBy(segment).agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.select(segment, "items", F.posexplode("items").alias("i", "x"))
+        .select(segment, "x", F.explode(F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)).alias("y"))
+        .groupBy(segment, "x", "y")
+        .agg(F.count(F.lit(1)).alias("freq"))
+    )
+    return pairs.join(sizes, segment).select(
+        segment, F.col("x").alias("item_x"), F.col("y").alias("item_y"), "freq", "n"
+    )

@@ -436,6 +436,37 @@ seg AS (SELECT DISTINCT seller_id, order_id, item_name FROM lines)""",
     500,
 )
 
+TILL_CANCELLATION_PAIRS_SQL = f"""
+WITH {CATALOG_LINES},
+seg AS (
+    SELECT DISTINCT CASE WHEN starts_with(order_id, 'C') THEN 'cancel' ELSE 'sale' END AS kind, order_id, item_name
+    FROM lines
+),
+bp AS (
+    SELECT * FROM seg WHERE (kind, order_id) IN (
+        SELECT (kind, order_id) FROM seg GROUP BY kind, order_id HAVING count(*) >= 2)
+),
+nk AS (SELECT kind, count(DISTINCT order_id) AS n FROM bp GROUP BY kind),
+f2 AS (
+    SELECT a.kind, a.item_name AS item_x, b.item_name AS item_y, count(*) AS freq
+    FROM bp a JOIN bp b ON a.kind = b.kind AND a.order_id = b.order_id AND a.item_name < b.item_name
+    GROUP BY a.kind, a.item_name, b.item_name
+),
+shares AS (SELECT f2.*, nk.n, CAST(f2.freq AS DOUBLE) / nk.n AS share FROM f2 JOIN nk USING (kind)),
+c AS (
+    SELECT * FROM shares WHERE kind = 'cancel' AND freq >= greatest(2, ceil({_P.min_support} * n))
+),
+s AS (SELECT item_x, item_y, share FROM shares WHERE kind = 'sale'),
+j AS (
+    SELECT c.item_x, c.item_y, c.freq AS cancel_baskets, c.share AS cancel_support,
+           coalesce(s.share, 0.0) AS sale_support
+    FROM c LEFT JOIN s USING (item_x, item_y)
+)
+SELECT item_x, item_y, CAST(cancel_baskets AS BIGINT) AS cancel_baskets,
+       {_r('cancel_support', 4)} AS cancel_support, {_r('sale_support', 4)} AS sale_support,
+       CASE WHEN sale_support > 0 THEN {_r('cancel_support / sale_support', 4)} END AS ratio
+FROM j WHERE cancel_support > sale_support"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -477,4 +508,5 @@ SQL_BY_QUERY: dict[str, str] = {
     "product_level_rules": PRODUCT_LEVEL_RULES_SQL,
     "pair_rules_by_quarter": PAIR_RULES_BY_QUARTER_SQL,
     "seller_pair_rules": SELLER_PAIR_RULES_SQL,
+    "till_cancellation_pairs": TILL_CANCELLATION_PAIRS_SQL,
 }

@@ -8,6 +8,8 @@ folder and return what was written.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from cartlens.operators import baskets as basket_ops
 from cartlens.operators import pricing
 from cartlens.operators import rules as rule_ops
 from cartlens.operators.loss_leaders import PRICED_RULE_COLUMNS
-from cartlens.operators.segments import order_quarter, segmented_pair_rules
+from cartlens.functions import round_half_even
+from cartlens.operators.segments import order_quarter, segment_pair_counts, segmented_pair_rules
 from cartlens.params import DEFAULT_PARAMS, AnalysisParams
 from cartlens.plans.analysis import Analysis
 from cartlens.plans.export import export_csv, export_json
@@ -411,6 +414,52 @@ def seller_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.withColumnRenamed("segment", "seller_id")
 
 
+CANCELLATION_MIN_BASKETS = 2
+
+
+def till_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pairs that cancelled invoices hold together more often than sales do.
+
+    Till lines are joined to the catalog; invoices starting with 'C' are
+    cancellations, the rest sales, and each kind has its own basket count.
+    A pair is kept when at least two cancellation baskets and at least the
+    default minimum share (0.003) of them hold it, and its share among
+    cancellations exceeds its share among sales. `ratio` is the cancellation
+    share over the sales share (null when no sale holds the pair).
+    """
+    lines = till_src.load_with_catalog(spark, data_dir)
+    kind = F.when(F.col("order_id").startswith("C"), F.lit("cancel")).otherwise(F.lit("sale"))
+    counts = segment_pair_counts(lines.withColumn("kind", kind), "kind")
+    cancel = counts.where(F.col("kind") == "cancel")
+    sale = counts.where(F.col("kind") == "sale").select(
+        "item_x", "item_y", (F.col("freq") / F.col("n").cast("double")).alias("sale_support")
+    )
+    threshold = F.greatest(
+        F.lit(CANCELLATION_MIN_BASKETS).cast("long"),
+        F.ceil(F.lit(Decimal(repr(DEFAULT_PARAMS.min_support))) * F.col("n")).cast("long"),
+    )
+    kept = cancel.where(F.col("freq") >= threshold).select(
+        "item_x", "item_y", F.col("freq").alias("cancel_baskets"), (F.col("freq") / F.col("n").cast("double")).alias("cancel_support")
+    )
+    joined = kept.join(sale, ["item_x", "item_y"], "left").select(
+        "item_x",
+        "item_y",
+        "cancel_baskets",
+        "cancel_support",
+        F.coalesce("sale_support", F.lit(0.0)).alias("sale_support"),
+    ).where(F.col("cancel_support") > F.col("sale_support"))
+    return joined.select(
+        "item_x",
+        "item_y",
+        F.col("cancel_baskets").cast("long").alias("cancel_baskets"),
+        round_half_even("cancel_support", 4).alias("cancel_support"),
+        round_half_even("sale_support", 4).alias("sale_support"),
+        F.when(F.col("sale_support") > 0, round_half_even(F.col("cancel_support") / F.col("sale_support"), 4)).alias(
+            "ratio"
+        ),
+    )
+
+
 def desktop_rule_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncapped mining of star lines; the rule table written as a CSV folder and read back."""
     analysis = star_analysis(spark, data_dir, AnalysisParams(max_len=0))

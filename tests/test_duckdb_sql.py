@@ -12,9 +12,10 @@ from cartlens.plans.duckdb_sql import SQL_BY_QUERY
 from tests.conftest import norm, rows_of
 
 TABLES = ("order_items", "products", "category_translation", "pos_lines", "sku_catalog")
-# Queries that may legitimately be empty on the smallest folder (no seller there
-# has the 500 baskets that per-seller rules require).
-MAY_BE_EMPTY = {"seller_pair_rules"}
+# Queries that may legitimately be empty on the smallest folder: no seller there
+# has the 500 baskets that per-seller rules require, and cancelled invoices are
+# too few to hold a pair twice.
+MAY_BE_EMPTY = {"seller_pair_rules", "till_cancellation_pairs"}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -78,6 +79,6 @@ def duck_medium(sf01):
     return duck(sf01)
 
 
-@pytest.mark.parametrize("name", ["seller_pair_rules", "loss_leaders", "rule_bins"])
+@pytest.mark.parametrize("name", ["seller_pair_rules", "till_cancellation_pairs", "loss_leaders", "rule_bins"])
 def test_matches_duckdb_sql_on_a_larger_folder(spark, sf01, duck_medium, name):
     _compare(spark, sf01, duck_medium, name, may_be_empty=set())
