@@ -52,10 +52,14 @@ def approx_pair_support(
     # Union bound over at most all pairs of items that can reach the threshold in a sample.
     max_items = max(2, int(basket_df.select(F.explode("items")).distinct().count()))
     needed = hoeffding_sample_size(epsilon, failure_probability, max_items * (max_items - 1) // 2)
-    sample = basket_df
+    sample, size = basket_df, n
     if n > needed:
-        sample = materialize(basket_df.sample(withReplacement=False, fraction=min(1.0, 1.2 * needed / n), seed=seed))
-    sets = frequent_itemsets(sample, threshold, max_len=2)
+        drawn = materialize(basket_df.sample(withReplacement=False, fraction=min(1.0, 1.2 * needed / n), seed=seed))
+        drawn_size = drawn.count()
+        # The bound holds for the sample actually drawn only if it is large enough.
+        if drawn_size >= needed:
+            sample, size = drawn, drawn_size
+    sets = frequent_itemsets(sample, threshold, max_len=2, n_baskets=size)
     return sets.where(F.size("items") == 2).select(
         F.element_at("items", 1).alias("item_x"),
         F.element_at("items", 2).alias("item_y"),

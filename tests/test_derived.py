@@ -165,3 +165,52 @@ def test_merge_keeps_latest_delivery_and_is_idempotent(spark, odd, tmp_path):
     assert len(got) == len(latest)
     for oid, line, ts in latest.itertuples(index=False):
         assert got[(oid, line)] == ts.to_pydatetime().replace(tzinfo=None) or got[(oid, line)].replace(tzinfo=None) == ts.to_pydatetime().replace(tzinfo=None)
+
+
+def test_merge_breaks_ties_by_the_stated_columns(spark):
+    from datetime import datetime
+
+    t = datetime(2025, 3, 1, 12, 0, 0)
+    rows = [
+        # Made-up deliveries of one order line: same ingested_at, different prices.
+        (" A1\t", 1, "p1", "s1", 5.0, 1.0, t, t),
+        ("A1", 1, "p1", "s1", float("nan"), 1.0, t, t),
+        ("A1", 1, "p1", "s1", None, 1.0, t, t),
+        ("A1", 2, None, "s1", 1.0, 1.0, t, t),
+        ("A1", 2, "p0", "s1", 1.0, 1.0, t, t),
+        ("   ", 1, "p1", "s1", 1.0, 1.0, t, t),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "order_id string, order_item_id int, product_id string, seller_id string, price double, "
+        "freight_value double, shipping_limit_date timestamp, ingested_at timestamp",
+    )
+    got = {(r["order_id"], r["order_item_id"]): r for r in quality.upsert(None, df).collect()}
+    assert set(got) == {("A1", 1), ("A1", 2)}
+    assert math.isnan(got[("A1", 1)]["price"])
+    assert got[("A1", 2)]["product_id"] == "p0"
+
+
+def test_sampled_pair_support_keeps_its_bounds(spark, sf01):
+    # Loose bounds make the required sample smaller than the data, so baskets are sampled.
+    run = jobs.star_analysis(spark, sf01)
+    n = run.basket_count
+    assert approx.hoeffding_sample_size(0.05, 1e-4, 50 * 49 // 2) < n
+    est = {
+        (r["item_x"], r["item_y"]): r["support_estimate"]
+        for r in approx.approx_pair_support(run.baskets, must_include=0.2, must_exclude=0.1, max_error=0.1).collect()
+    }
+    counts = {}
+    for r in run.baskets.collect():
+        items = r["items"]
+        for i in range(len(items)):
+            for j in range(i + 1, len(items)):
+                counts[(items[i], items[j])] = counts.get((items[i], items[j]), 0) + 1
+    for pair, c in counts.items():
+        s = c / n
+        if s >= 0.2:
+            assert pair in est
+        if s < 0.1:
+            assert pair not in est
+    for pair, e in est.items():
+        assert abs(e - counts[pair] / n) <= 0.1
