@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators import baskets as basket_ops
@@ -460,6 +460,26 @@ def till_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by number of distinct items, per input layout, with their share of the layout's orders.
+
+    Orders of one distinct item (size 1) are the share that every support
+    leaves out; the rest are the baskets. One grouped count per (layout,
+    order), then per (layout, size); the share divides by the layout's total.
+    """
+    lines = folder_src.union_sources(spark, data_dir)
+    per_order = lines.groupBy("layout", "order_id").agg(F.count_distinct("item_name").alias("distinct_items"))
+    sizes = per_order.groupBy("layout", "distinct_items").agg(F.count(F.lit(1)).alias("orders"))
+    # A layout has as many size rows as its largest basket, so this window is small.
+    total = F.sum("orders").over(Window.partitionBy("layout"))
+    return sizes.select(
+        "layout",
+        F.col("distinct_items").cast("long").alias("distinct_items"),
+        F.col("orders").cast("long").alias("orders"),
+        round_half_even(F.col("orders") / total, 4).alias("share"),
+    )
+
+
 def desktop_rule_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncapped mining of star lines; the rule table written as a CSV folder and read back."""
     analysis = star_analysis(spark, data_dir, AnalysisParams(max_len=0))

@@ -106,3 +106,15 @@ def test_wide_lift_matrix_matches_long_form(spark, sf001):
         for col, value in row.asDict().items():
             if col != "item_a":
                 assert cells[(row["item_a"], col)] == value
+
+
+def test_basket_size_profile_counts_every_order_once(spark, sf001):
+    lines = jobs.union_sources(spark, sf001).toPandas()
+    sizes = lines.groupby(["layout", "order_id"])["item_name"].nunique().reset_index(name="k")
+    want = sizes.groupby(["layout", "k"]).size().to_dict()
+    got = {(r["layout"], r["distinct_items"]): r["orders"] for r in jobs.basket_size_profile(spark, sf001).collect()}
+    assert got == want
+    shares = {}
+    for r in jobs.basket_size_profile(spark, sf001).collect():
+        shares[r["layout"]] = shares.get(r["layout"], 0) + r["share"]
+    assert all(abs(v - 1.0) < 0.01 for v in shares.values())
