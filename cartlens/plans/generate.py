@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.operators.joins import join_dimension
 from cartlens.operators.ordering import with_position
 from cartlens.session import materialize
 from cartlens.sources.tables import read_table
@@ -165,8 +166,8 @@ def generate_orders(catalog: DataFrame, order_count: int, seed: int = 42) -> Dat
     cheap = cats.where(F.col("category_rank") > 0).select("product_category_name", "price_low").orderBy("price_low", "product_category_name").limit(3).select(
         "product_category_name", F.lit(True).alias("_cheap")
     )
-    cat_facts = F.broadcast(cats.join(cheap, "product_category_name", "left"))
-    priced = lines.join(cat_facts, "product_category_name")
+    cat_facts = cats.join(cheap, "product_category_name", "left")
+    priced = join_dimension(lines, cat_facts, "product_category_name")
     product_no = (F.pmod(F.xxhash64(F.lit(seed), F.col("_oid"), F.col("_pos"), F.lit("product")), F.col("products_in_category")) + 1).cast("int")
     base = F.col("price_low") + (F.col("price_high") - F.col("price_low")) * _unit(seed, F.col("_oid"), F.col("_pos"), F.lit("price"))
     discount = F.when(
@@ -180,8 +181,8 @@ def generate_orders(catalog: DataFrame, order_count: int, seed: int = 42) -> Dat
         product_no.alias("product_no"),
         F.round(base * discount, 2).alias("price"),
     )
-    ids = F.broadcast(catalog.select("product_category_name", "product_no", "product_id"))
-    return out.join(ids, ["product_category_name", "product_no"]).select(
+    ids = catalog.select("product_category_name", "product_no", "product_id")
+    return join_dimension(out, ids, ["product_category_name", "product_no"]).select(
         "order_id", "order_item_id", "product_id", "price"
     )
 
