@@ -327,9 +327,32 @@ def analyze(
     return analysis
 
 
+def analyze_star_tables(
+    order_items: DataFrame,
+    products: DataFrame,
+    translation: DataFrame,
+    params: AnalysisParams = DEFAULT_PARAMS,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> Analysis:
+    """The star-layout analysis from its three input tables and the six parameters.
+
+    The parameters are checked before any work; the item sets are mined once and
+    every displayed table is built from them.
+    """
+    params.validate()
+    return analyze(star_src.star_lines(order_items, products, translation), params, output_dir, strict)
+
+
 def analyze_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole star-layout analysis; returns the written loss-leader table."""
-    run = analyze(star_src.load_star(spark, data_dir), DEFAULT_PARAMS, run_output_dir(spark, "analyze_star"))
+    run = analyze_star_tables(
+        read_table(spark, data_dir, "order_items"),
+        read_table(spark, data_dir, "products"),
+        read_table(spark, data_dir, "category_translation"),
+        DEFAULT_PARAMS,
+        run_output_dir(spark, "analyze_star"),
+    )
     return run.written["loss_leaders"].orderBy("position")
 
 
