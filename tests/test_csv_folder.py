@@ -65,3 +65,25 @@ def test_folder_errors(spark, tmp_path):
         load_csv_folder(spark, str(tmp_path / "missing"))
     with pytest.raises(NoCsvFilesError):
         load_csv_folder(spark, str(tmp_path))
+
+
+def test_line_numbers_hold_across_file_splits(spark, tmp_path):
+    from cartlens.sources.csv_folder import decoded_lines, numbered_lines
+
+    # Made-up export large enough to be read as many splits once splits are small.
+    path = tmp_path / "big.csv"
+    with open(path, "w") as f:
+        f.write("order_id,item\n")
+        for i in range(60_000):
+            f.write(f"o{i // 3},item{i % 7}{'x' * (i % 13)}\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(64 * 1024))
+    try:
+        lines = decoded_lines(numbered_lines(spark, [str(path)]))
+        assert lines.rdd.getNumPartitions() > 1 or spark.read.text(str(path)).rdd.getNumPartitions() > 1
+        got = {r["line_no"]: r["text"] for r in lines.collect()}
+    finally:
+        spark.conf.set(key, before)
+    want = dict(enumerate(path.read_text().splitlines()))
+    assert got == want
