@@ -118,3 +118,14 @@ def test_basket_size_profile_counts_every_order_once(spark, sf001):
     for r in jobs.basket_size_profile(spark, sf001).collect():
         shares[r["layout"]] = shares.get(r["layout"], 0) + r["share"]
     assert all(abs(v - 1.0) < 0.01 for v in shares.values())
+
+
+def test_command_line_writes_the_five_tables(spark, sf001, tmp_path):
+    from cartlens.__main__ import main
+
+    out = tmp_path / "analysis"
+    main([sf001, str(out), "--format", "json", "--min-support", "0.01"])
+    written = sorted(p.name for p in out.iterdir())
+    assert written == ["itemsets", "loss_leaders", "recommendations", "rules", "summary"]
+    summary = spark.read.json(str(out / "summary")).first()
+    assert summary["total_records"] == jobs.load_star(spark, sf001).count()
