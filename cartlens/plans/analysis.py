@@ -2,10 +2,11 @@
 
 `Analysis` composes the operators over one order-lines table and one set of
 parameters. Each stage is built once, on first use, and reused by every later
-stage, so a run mines once however many tables are read from it. Small results
-(prices, the cutoff, item sets, rules) and the basket table, which mining scans
-several times, are checkpointed; the order lines are not, because re-reading
-their pruned columns is cheaper than writing them all out.
+stage, so a run mines once however many tables are read from it. The per-item
+prices, the per-order item sets (which mining scans several times), each
+mining level, the confident rules and every numbered table are checkpointed;
+later stages are cheap projections of those. The order lines are not, because
+re-reading their pruned columns is cheaper than writing them all out.
 """
 
 from __future__ import annotations
