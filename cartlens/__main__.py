@@ -1,6 +1,6 @@
 """Command line: run an analysis on a data folder and write its tables.
 
-    python -m cartlens INPUT OUTPUT [--csv] [--format parquet|csv|json]
+    python -m cartlens INPUT OUTPUT [--csv [--multiline]] [--format parquet|csv|json]
         [--min-support 0.003] [--min-confidence 0.30] [--min-lift 1.20]
         [--low-price-percentile 25] [--graph-limit 20] [--max-len 3] [--strict]
 
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--csv", action="store_true", help="read a folder of CSV exports")
+    parser.add_argument("--multiline", action="store_true", help="CSV fields may contain quoted line breaks")
     parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     parser.add_argument("--min-support", type=float, default=0.003)
     parser.add_argument("--min-confidence", type=float, default=0.30)
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         max_len=args.max_len,
     ).validate()
     spark = SparkSession.builder.appName("cartlens").getOrCreate()
-    lines = load_csv_folder(spark, args.input) if args.csv else load_folder(spark, args.input)
+    lines = load_csv_folder(spark, args.input, args.multiline) if args.csv else load_folder(spark, args.input)
     run = analyze(lines, params, strict=args.strict)
     tables = {
         "itemsets": run.itemset_table,

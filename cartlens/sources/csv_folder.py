@@ -7,8 +7,9 @@ earlier splits of the same file place every line) — no file is ever read by a
 single task. A file is decoded as UTF-8 when all its lines are valid UTF-8,
 else as Latin-1. The first line is the header; the other non-blank lines are
 parsed with Spark's CSV parser (double quotes, "" inside quotes) against the
-file's own header. Quoted fields spanning several lines are not supported: such
-a field splits into two lines.
+file's own header. Quoted fields spanning several lines need `multiline=True`,
+which parses each file whole (one task per file) and numbers records instead
+of lines.
 
 Layouts are tried in order and the first that yields any line wins:
 1. star: the three files olist_order_items_dataset.csv, olist_products_dataset.csv
@@ -122,14 +123,16 @@ def csv_key(c: Column | str) -> Column:
 class CsvFolder:
     """The CSV files of one folder, read once and split into per-file tables on demand."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool = False):
         self.spark = spark
+        self.multiline = multiline
         self.paths = list_csv_files(spark, folder)
         if not self.paths:
             raise NoCsvFilesError(f"no CSV files in {folder}")
         self.lines = materialize(decoded_lines(numbered_lines(spark, self.paths)))
         # One header line per file: as many rows as files, which the listing already holds.
-        heads = self.lines.where(F.col("line_no") == 0).select("path", "file_name", "text").collect()
+        heads = self.lines.where(F.col("line_no") == 0).select("path", "file_name", "text", "encoding").collect()
+        self.encodings = {r["path"]: r["encoding"] for r in heads}
         self.names = {r["path"]: r["file_name"] for r in heads}
         self.headers = {r["path"]: _parse_header(r["text"]) for r in heads}
         for p in self.paths:
@@ -141,6 +144,8 @@ class CsvFolder:
 
     def table(self, path: str) -> DataFrame:
         """The data rows of one file: its header columns as strings, plus file_name and row_index."""
+        if self.multiline:
+            return self._multiline_table(path)
         header = self.headers[path]
         names = _unique_names(header)
         schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
@@ -156,6 +161,27 @@ class CsvFolder:
             *[F.col(f"_r.c{i}").alias(n) for i, n in enumerate(names)], "file_name", "row_index"
         )
 
+    def _multiline_table(self, path: str) -> DataFrame:
+        """A file whose quoted fields may span lines: parsed whole by Spark's CSV reader.
+
+        Such a file cannot be split, so it is read by one task; row_index numbers
+        its records from 0 in file order.
+        """
+        names = _unique_names(self.headers[path])
+        raw = (
+            self.spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("encoding", self.encodings.get(path, "UTF-8"))
+            .schema(", ".join(f"`c{i}` string" for i in range(len(names))))
+            .csv(path)
+        )
+        return raw.select(
+            *[F.col(f"c{i}").alias(n) for i, n in enumerate(names)],
+            F.lit(self.names[path]).alias("file_name"),
+            F.monotonically_increasing_id().alias("row_index"),
+        )
+
     def basket_text(self, path: str) -> DataFrame:
         """The file as (source_file, line_no 1-based, text) for the basket-per-line layout."""
         return self.lines.where(F.col("path") == path).select(
@@ -270,9 +296,13 @@ def _union(parts: list[DataFrame]) -> DataFrame | None:
     return out
 
 
-def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines of the first CSV layout in `folder` that yields any line."""
-    files = CsvFolder(spark, folder)
+def load_csv_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """Order lines of the first CSV layout in `folder` that yields any line.
+
+    multiline: parse files whose quoted fields contain line breaks; each such
+    file is then read by a single task.
+    """
+    files = CsvFolder(spark, folder, multiline)
     for attempt in (_star, _with_catalog, _line_files, _basket_files):
         lines = attempt(files)
         if lines is not None and not lines.isEmpty():

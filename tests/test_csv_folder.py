@@ -87,3 +87,22 @@ def test_line_numbers_hold_across_file_splits(spark, tmp_path):
         spark.conf.set(key, before)
     want = dict(enumerate(path.read_text().splitlines()))
     assert got == want
+
+
+def test_quoted_line_breaks_with_multiline(spark, tmp_path):
+    # Made-up till export whose descriptions contain quoted line breaks and commas.
+    (tmp_path / "sales.csv").write_text(
+        'invoice,description,price\n'
+        '1,"MUG, RED",2.5\n'
+        '1,"TEA\nTOWEL",3\n'
+        '2,"MUG, RED",2.5\n'
+        '2,JAM,1\n'
+    )
+    lines = load_csv_folder(spark, str(tmp_path), multiline=True)
+    got = sorted((r["order_id"], r["item_name"], r["price"], r["order_item_id"]) for r in lines.collect())
+    assert got == [
+        ("1", "MUG, RED", 2.5, "sales.csv:0"),
+        ("1", "TEA\nTOWEL", 3.0, "sales.csv:1"),
+        ("2", "JAM", 1.0, "sales.csv:3"),
+        ("2", "MUG, RED", 2.5, "sales.csv:2"),
+    ]
