@@ -219,6 +219,48 @@ unsampled_rules AS (
 
 STAR_SAMPLING = STAR + SAMPLING
 
+GRAPH = f""",
+ends AS (SELECT item_a AS item FROM pair_rules UNION ALL SELECT item_b FROM pair_rules),
+hubs AS (SELECT item FROM ends GROUP BY item ORDER BY count(*) DESC, item LIMIT 10),
+hub_rules AS (
+    SELECT * FROM pair_rules WHERE item_a IN (SELECT item FROM hubs) AND item_b IN (SELECT item FROM hubs)
+),
+edges AS (
+    SELECT item_a AS src, item_b AS dst FROM pair_rules
+    ORDER BY lift DESC, confidence DESC, support DESC, item_a, item_b LIMIT {_P.graph_limit}
+)"""
+
+SAMPLE = """,
+needed AS (SELECT 260 - (SELECT count(*) FROM top_rules_per_bin) AS needed, (SELECT count(*) FROM unsampled_rules) AS m),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY support, confidence, lift, position) - 1 AS idx FROM unsampled_rules
+),
+picks AS (
+    SELECT DISTINCT least(CAST(floor(i * greatest(CAST(m AS DOUBLE) / needed, 1.0)) AS BIGINT), m - 1) AS idx
+    FROM (SELECT unnest(range(0, least(needed, m))) AS i, needed, m FROM needed WHERE needed > 0 AND m > 0)
+),
+stride_sample AS (
+    SELECT position, item_a, item_b, support, confidence, lift FROM numbered WHERE idx IN (SELECT idx FROM picks)
+),
+union_samples AS (
+    SELECT position, item_a, item_b, support, confidence, lift FROM top_rules_per_bin
+    UNION
+    SELECT * FROM stride_sample
+),
+representative AS (
+    SELECT CAST(position AS INTEGER) AS sample_no, position, item_a, item_b, support, confidence, lift
+    FROM rule_table WHERE (SELECT count(*) FROM rule_table) <= 260
+    UNION ALL
+    SELECT * FROM (
+        SELECT CAST(row_number() OVER (ORDER BY support, confidence, lift DESC, position) AS INTEGER) AS sample_no,
+               position, item_a, item_b, support, confidence, lift
+        FROM union_samples
+    ) WHERE sample_no <= 260 AND (SELECT count(*) FROM rule_table) > 260
+)"""
+
+STAR_GRAPH = STAR + GRAPH
+STAR_SAMPLE = STAR_SAMPLING + SAMPLE
+
 
 def _select(body: str, query: str) -> str:
     return body + "\n" + query
@@ -467,6 +509,48 @@ SELECT item_x, item_y, CAST(cancel_baskets AS BIGINT) AS cancel_baskets,
        CASE WHEN sale_support > 0 THEN {_r('cancel_support / sale_support', 4)} END AS ratio
 FROM j WHERE cancel_support > sale_support"""
 
+HUB_RULES_SQL = _select(STAR_GRAPH, "SELECT * FROM hub_rules")
+
+LIFT_MATRIX_SQL = _select(
+    STAR_GRAPH,
+    """SELECT r.item_a, c.item_b, coalesce(max(h.lift), 0.0) AS lift
+FROM (SELECT DISTINCT item_a FROM hub_rules) r
+CROSS JOIN (SELECT DISTINCT item_b FROM hub_rules) c
+LEFT JOIN hub_rules h ON h.item_a = r.item_a AND h.item_b = c.item_b
+GROUP BY r.item_a, c.item_b""",
+)
+
+ITEM_DEGREES_SQL = _select(
+    STAR_GRAPH,
+    """SELECT item, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree,
+       CAST(sum(i) + sum(o) AS BIGINT) AS degree, sum(o) > 0 AS is_source
+FROM (SELECT src AS item, 0 AS i, 1 AS o FROM edges UNION ALL SELECT dst, 1, 0 FROM edges)
+GROUP BY item""",
+)
+
+STRIDE_SAMPLE_SQL = _select(STAR_SAMPLE, "SELECT * FROM stride_sample")
+
+UNION_SAMPLES_SQL = _select(STAR_SAMPLE, "SELECT * FROM union_samples")
+
+REPRESENTATIVE_RULES_SQL = _select(STAR_SAMPLE, "SELECT * FROM representative")
+
+HIGHLIGHTED_RULES_SQL = _select(
+    STAR_SAMPLE,
+    """SELECT sample_no, item_a, item_b,
+       count(*) OVER () <= 35
+       OR row_number() OVER (ORDER BY 2.0 * lift + confidence + support DESC, sample_no) <= 24 AS highlighted
+FROM representative""",
+)
+
+METRIC_CORRELATION_SQL = _select(
+    STAR_SAMPLE,
+    """SELECT count(*) AS rules,
+       CASE WHEN count(*) >= 2 AND stddev_samp(support) > 0 AND stddev_samp(confidence) > 0
+            THEN covar_samp(support, confidence) / (stddev_samp(support) * stddev_samp(confidence)) END
+           AS pearson_r
+FROM representative""",
+)
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -509,4 +593,12 @@ SQL_BY_QUERY: dict[str, str] = {
     "pair_rules_by_quarter": PAIR_RULES_BY_QUARTER_SQL,
     "seller_pair_rules": SELLER_PAIR_RULES_SQL,
     "till_cancellation_pairs": TILL_CANCELLATION_PAIRS_SQL,
+    "hub_rules": HUB_RULES_SQL,
+    "lift_matrix": LIFT_MATRIX_SQL,
+    "item_degrees": ITEM_DEGREES_SQL,
+    "stride_sample": STRIDE_SAMPLE_SQL,
+    "union_samples": UNION_SAMPLES_SQL,
+    "representative_rules": REPRESENTATIVE_RULES_SQL,
+    "highlighted_rules": HIGHLIGHTED_RULES_SQL,
+    "metric_correlation": METRIC_CORRELATION_SQL,
 }
