@@ -551,6 +551,55 @@ METRIC_CORRELATION_SQL = _select(
 FROM representative""",
 )
 
+STREAM_PAIR_COUNTS_SQL = _select(
+    STAR,
+    """SELECT a.item_name AS item_x, b.item_name AS item_y, count(*) AS baskets
+FROM basket_pairs a JOIN basket_pairs b ON a.order_id = b.order_id AND a.item_name < b.item_name
+GROUP BY a.item_name, b.item_name""",
+)
+
+BASKET_RECOMMENDATIONS_SQL = _select(
+    STAR,
+    """, bk AS (SELECT order_id, list(item_name) AS items FROM basket_pairs GROUP BY order_id),
+applied AS (
+    SELECT b.order_id, b.items, r.consequent, r.confidence
+    FROM bk b JOIN kept_rules r ON list_has_all(b.items, r.antecedent)
+)
+SELECT order_id, item, max(confidence) AS confidence, count(*) AS rules
+FROM (SELECT order_id, items, confidence, unnest(consequent) AS item FROM applied)
+WHERE NOT list_contains(items, item)
+GROUP BY order_id, item""",
+)
+
+VALIDATE_STAR_LINES_SQL = f"""
+WITH usable AS (
+    SELECT p.product_id,
+           bool_or({_clean('coalesce(t.product_category_name_english, p.product_category_name)')} IS NOT NULL)
+               AS has_item
+    FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+    GROUP BY p.product_id
+),
+labelled AS (
+    SELECT CASE WHEN trim(o.order_id, {_WS}) = '' THEN 'blank_order_id'
+                WHEN o.product_id IS NULL THEN 'null_product_id'
+                WHEN u.has_item IS NULL THEN 'unknown_product'
+                WHEN NOT u.has_item THEN 'no_category'
+                ELSE 'clean' END AS reason
+    FROM order_items o LEFT JOIN usable u ON o.product_id = u.product_id
+),
+reasons AS (
+    SELECT * FROM (VALUES ('blank_order_id'), ('null_product_id'), ('unknown_product'), ('no_category'),
+                          ('clean'), ('price_defaulted'), ('repeated_row')) r(reason)
+),
+counts AS (
+    SELECT reason, count(*) AS n FROM labelled GROUP BY reason
+    UNION ALL
+    SELECT 'price_defaulted', count(*) FILTER (WHERE price IS NULL OR isnan(price)) FROM order_items
+    UNION ALL
+    SELECT 'repeated_row', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items)) FROM order_items
+)
+SELECT r.reason, CAST(coalesce(c.n, 0) AS BIGINT) AS rows FROM reasons r LEFT JOIN counts c USING (reason)"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -601,4 +650,13 @@ SQL_BY_QUERY: dict[str, str] = {
     "representative_rules": REPRESENTATIVE_RULES_SQL,
     "highlighted_rules": HIGHLIGHTED_RULES_SQL,
     "metric_correlation": METRIC_CORRELATION_SQL,
+    "stream_pair_counts": STREAM_PAIR_COUNTS_SQL,
+    "basket_recommendations": BASKET_RECOMMENDATIONS_SQL,
+    "validate_star_lines": VALIDATE_STAR_LINES_SQL,
+    # With every table present a folder loads as the star layout, whether as
+    # tables or written out as CSV files; the streamed rule table ends equal to
+    # the batch one.
+    "load_folder": LOAD_STAR_SQL,
+    "load_csv_folder": LOAD_STAR_SQL,
+    "incremental_star_refresh": RULE_TABLE_SQL,
 }

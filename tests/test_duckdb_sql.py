@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from cartlens.plans import jobs
+from cartlens.plans import applied, jobs, quality
 from cartlens.plans.duckdb_sql import SQL_BY_QUERY
 from tests.conftest import norm, rows_of
 
@@ -36,8 +36,19 @@ def duck_odd(odd):
     return duck(odd)
 
 
+def library_query(name: str):
+    """The library job of a query; queries whose input is staged first are checked elsewhere."""
+    for module, attr in ((jobs, name), (applied, f"{name}_job"), (quality, f"{name}_job")):
+        if hasattr(module, attr):
+            return getattr(module, attr)
+    return None
+
+
+LIBRARY_QUERIES = sorted(n for n in SQL_BY_QUERY if library_query(n) is not None)
+
+
 def _compare(spark, folder, con, name, may_be_empty=MAY_BE_EMPTY):
-    df = getattr(jobs, name)(spark, folder)
+    df = library_query(name)(spark, folder)
     got = rows_of(df)
     rel = con.execute(SQL_BY_QUERY[name])
     cols = [c[0] for c in rel.description]
@@ -48,7 +59,7 @@ def _compare(spark, folder, con, name, may_be_empty=MAY_BE_EMPTY):
         assert got, f"{name} returned no rows"
 
 
-@pytest.mark.parametrize("name", sorted(SQL_BY_QUERY))
+@pytest.mark.parametrize("name", LIBRARY_QUERIES)
 def test_matches_duckdb_sql(spark, sf001, duck_small, name):
     _compare(spark, sf001, duck_small, name)
 
