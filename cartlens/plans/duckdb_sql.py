@@ -600,6 +600,20 @@ counts AS (
 )
 SELECT r.reason, CAST(coalesce(c.n, 0) AS BIGINT) AS rows FROM reasons r LEFT JOIN counts c USING (reason)"""
 
+EXPORT_RESULTS_JSON_SQL = _select(
+    STAR,
+    """SELECT 'summary' AS dataset, CAST(1 AS BIGINT) AS records
+UNION ALL SELECT 'rules', count(*) FROM rule_table
+UNION ALL SELECT 'loss_leaders', count(*) FROM loss_leaders
+UNION ALL SELECT 'itemsets', count(*) FROM itemset_table
+UNION ALL SELECT 'recommendations',
+    least(5, (SELECT count(*) FROM pair_rules))
+    + least(3, (SELECT count(*) FROM loss_leaders WHERE loss_leader_score IS NOT NULL))
+    + least(3, (SELECT count(*) FROM pair_rules WHERE confidence >= 0.3))
+    + least(3, (SELECT count(*) FROM itemset_table WHERE item_count = 1))
+    + least(2, (SELECT count(*) FROM itemset_table WHERE item_count >= 3))""",
+)
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -659,4 +673,5 @@ SQL_BY_QUERY: dict[str, str] = {
     "load_folder": LOAD_STAR_SQL,
     "load_csv_folder": LOAD_STAR_SQL,
     "incremental_star_refresh": RULE_TABLE_SQL,
+    "export_results_json": EXPORT_RESULTS_JSON_SQL,
 }
