@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the input tables registered as views
 under their own names (order_items, products, category_translation, pos_lines,
-sku_catalog). The SQL is written from the definitions of the results, with
+sku_catalog, basket_text). The SQL is written from the definitions of the results, with
 plain self-joins for item sets, so it shares no code path with the Spark
 implementation. Queries whose output includes free-form sentences have no SQL.
 """
@@ -614,6 +614,58 @@ UNION ALL SELECT 'recommendations',
     + least(2, (SELECT count(*) FROM itemset_table WHERE item_count >= 3))""",
 )
 
+BASKET_TEXT_LINES = f"""
+text_files AS (
+    SELECT source_file, bool_and(TRY(decode(raw)) IS NOT NULL) AS utf8 FROM basket_text GROUP BY source_file
+),
+decoded AS (
+    SELECT b.source_file, b.line_no,
+           CASE WHEN f.utf8 THEN 'UTF-8' ELSE 'ISO-8859-1' END AS encoding,
+           CASE WHEN f.utf8 THEN decode(b.raw)
+                ELSE array_to_string(list_transform(range(0, octet_length(b.raw)),
+                     lambda i: chr(CAST(('0x' || substr(hex(b.raw), 2 * i + 1, 2)) AS INTEGER))), '') END AS text
+    FROM basket_text b JOIN text_files f USING (source_file)
+),
+pieces AS (
+    SELECT source_file, line_no, trim(piece, {_WS}) AS item
+    FROM (SELECT source_file, line_no, unnest(string_split(trim(text, {_WS}), ',')) AS piece FROM decoded)
+),
+basket_lines AS (
+    SELECT source_file || ':transaction_' || CAST(line_no AS VARCHAR) AS order_id, item AS item_name,
+           CAST(1.0 AS DOUBLE) AS price, CAST(1.0 AS DOUBLE) AS quantity,
+           source_file || ':' || CAST(line_no AS VARCHAR) || ':' || item AS order_item_id
+    FROM pieces WHERE item <> ''
+)"""
+
+DECODE_TEXT_FILES_SQL = "WITH " + BASKET_TEXT_LINES + "\nSELECT * FROM decoded"
+
+LOAD_BASKET_LINES_SQL = "WITH " + BASKET_TEXT_LINES + "\nSELECT * FROM basket_lines"
+
+ANALYZE_BASKET_TEXT_SQL = (
+    "WITH " + BASKET_TEXT_LINES + ",\nlines AS (SELECT * FROM basket_lines)" + _mining() + "\nSELECT * FROM itemset_table"
+)
+
+UNION_SOURCES_SQL = (
+    "WITH "
+    + STAR_LINES
+    + ","
+    + BASKET_TEXT_LINES
+    + f"""
+SELECT 'star' AS layout, * FROM lines
+UNION ALL SELECT 'line_files', * FROM ({LOAD_LINE_FILES_SQL})
+UNION ALL SELECT 'basket_text', * FROM basket_lines"""
+)
+
+BASKET_SIZE_PROFILE_SQL = f"""
+WITH sources AS ({UNION_SOURCES_SQL}),
+sizes AS (
+    SELECT layout, CAST(count(DISTINCT item_name) AS BIGINT) AS distinct_items FROM sources GROUP BY layout, order_id
+),
+counted AS (SELECT layout, distinct_items, CAST(count(*) AS BIGINT) AS orders FROM sizes GROUP BY layout, distinct_items)
+SELECT layout, distinct_items, orders,
+       {_r('CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY layout)', 4)} AS share
+FROM counted"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -674,4 +726,9 @@ SQL_BY_QUERY: dict[str, str] = {
     "load_csv_folder": LOAD_STAR_SQL,
     "incremental_star_refresh": RULE_TABLE_SQL,
     "export_results_json": EXPORT_RESULTS_JSON_SQL,
+    "decode_text_files": DECODE_TEXT_FILES_SQL,
+    "load_basket_lines": LOAD_BASKET_LINES_SQL,
+    "analyze_basket_text": ANALYZE_BASKET_TEXT_SQL,
+    "union_sources": UNION_SOURCES_SQL,
+    "basket_size_profile": BASKET_SIZE_PROFILE_SQL,
 }

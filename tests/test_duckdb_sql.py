@@ -11,7 +11,7 @@ from cartlens.plans import applied, jobs, quality
 from cartlens.plans.duckdb_sql import SQL_BY_QUERY
 from tests.conftest import norm, rows_of
 
-TABLES = ("order_items", "products", "category_translation", "pos_lines", "sku_catalog")
+TABLES = ("order_items", "products", "category_translation", "pos_lines", "sku_catalog", "basket_text")
 # Queries that may legitimately be empty on the smallest folder: no seller there
 # has the 500 baskets that per-seller rules require, and cancelled invoices are
 # too few to hold a pair twice.
