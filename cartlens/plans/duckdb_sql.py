@@ -666,6 +666,21 @@ SELECT layout, distinct_items, orders,
        {_r('CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY layout)', 4)} AS share
 FROM counted"""
 
+UPSERT_ORDER_ITEMS_SQL = f"""
+WITH stripped AS (
+    SELECT trim(order_id, {_WS}) AS order_id, order_item_id, product_id, seller_id, price, freight_value,
+           shipping_limit_date, ingested_at
+    FROM order_items WHERE trim(order_id, {_WS}) <> ''
+)
+SELECT order_id, order_item_id, product_id, seller_id, price, freight_value, shipping_limit_date, ingested_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id, order_item_id
+        ORDER BY ingested_at DESC, product_id DESC NULLS LAST, seller_id DESC NULLS LAST, price DESC NULLS LAST,
+                 freight_value DESC NULLS LAST, shipping_limit_date DESC NULLS LAST) AS rn
+    FROM stripped
+) WHERE rn = 1"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -731,4 +746,5 @@ SQL_BY_QUERY: dict[str, str] = {
     "analyze_basket_text": ANALYZE_BASKET_TEXT_SQL,
     "union_sources": UNION_SOURCES_SQL,
     "basket_size_profile": BASKET_SIZE_PROFILE_SQL,
+    "upsert_order_items": UPSERT_ORDER_ITEMS_SQL,
 }
