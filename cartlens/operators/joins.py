@@ -24,7 +24,11 @@ def join_dimension(
     how: str = "inner",
     broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
 ) -> DataFrame:
-    """fact JOIN dimension, never broadcasting the fact side."""
-    if dimension.count() <= broadcast_rows:
+    """fact JOIN dimension, never broadcasting the fact side.
+
+    The size check reads at most broadcast_rows + 1 rows of the dimension, so a
+    huge dimension is not counted in full just to learn that it is too big.
+    """
+    if dimension.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return fact.join(F.broadcast(dimension), on, how)
     return fact.hint("merge").join(dimension, on, how)
