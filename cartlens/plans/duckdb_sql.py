@@ -87,15 +87,9 @@ lines AS (
 )"""
 
 
-def _mining(min_support: float = _P.min_support, min_confidence: float = _P.min_confidence, min_lift: float = _P.min_lift, percentile: float = _P.low_price_percentile) -> str:
-    return f""",
-pairs AS (SELECT DISTINCT order_id, item_name FROM lines),
-basket_pairs AS (
-    SELECT * FROM pairs
-    WHERE order_id IN (SELECT order_id FROM pairs GROUP BY order_id HAVING count(*) >= 2)
-),
-nb AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS n FROM basket_pairs),
-counted AS (
+def _capped_itemsets(min_support: float) -> str:
+    """Item sets of up to three items by plain self-joins of the basket pairs."""
+    return f"""counted AS (
     SELECT [a.item_name] AS items, count(*) AS freq FROM basket_pairs a GROUP BY a.item_name
     UNION ALL
     SELECT [a.item_name, b.item_name], count(*)
@@ -112,7 +106,45 @@ itemsets AS (
     SELECT items, CAST(freq AS BIGINT) AS freq, freq / n AS support FROM counted, nb
     WHERE freq / n >= {min_support}
 ),
-splits AS (
+"""
+
+
+def _uncapped_itemsets(min_support: float) -> str:
+    """Item sets of any size: each level extends the last by one larger frequent item (needs WITH RECURSIVE)."""
+    return f"""bk AS (SELECT order_id, list_sort(list(item_name)) AS items FROM basket_pairs GROUP BY order_id),
+singles AS (
+    SELECT item, count(*) AS freq FROM (SELECT unnest(items) AS item FROM bk) GROUP BY item
+    HAVING count(*) >= ceil({min_support} * (SELECT n FROM nb))
+),
+levels(items, freq) AS (
+    SELECT [item], freq FROM singles
+    UNION ALL
+    SELECT cand, f FROM (
+        SELECT c.cand, (SELECT count(*) FROM bk WHERE list_has_all(bk.items, c.cand)) AS f
+        FROM (SELECT DISTINCT list_append(l.items, s.item) AS cand
+              FROM levels l JOIN singles s ON s.item > l.items[-1]) c
+    ) WHERE f >= ceil({min_support} * (SELECT n FROM nb))
+),
+itemsets AS (SELECT items, CAST(freq AS BIGINT) AS freq, freq / n AS support FROM levels, nb),
+"""
+
+
+def _mining(
+    min_support: float = _P.min_support,
+    min_confidence: float = _P.min_confidence,
+    min_lift: float = _P.min_lift,
+    percentile: float = _P.low_price_percentile,
+    uncapped: bool = False,
+) -> str:
+    itemset_block = _uncapped_itemsets(min_support) if uncapped else _capped_itemsets(min_support)
+    return f""",
+pairs AS (SELECT DISTINCT order_id, item_name FROM lines),
+basket_pairs AS (
+    SELECT * FROM pairs
+    WHERE order_id IN (SELECT order_id FROM pairs GROUP BY order_id HAVING count(*) >= 2)
+),
+nb AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS n FROM basket_pairs),
+{itemset_block}splits AS (
     SELECT items, support, unnest(range(1, (1 << len(items)) - 1)) AS mask
     FROM itemsets WHERE len(items) >= 2
 ),
@@ -186,6 +218,7 @@ pair_rules AS (
 STAR = "WITH " + STAR_LINES + _mining()
 TILL = "WITH " + CATALOG_LINES + _mining()
 PRODUCTS = "WITH " + PRODUCT_LINES + _mining()
+STAR_UNCAPPED = "WITH RECURSIVE " + STAR_LINES + _mining(uncapped=True)
 
 RULE_COLS = "position, item_a, item_b, support, confidence, lift"
 
@@ -681,6 +714,12 @@ FROM (
     FROM stripped
 ) WHERE rn = 1"""
 
+FREQUENT_ITEMSETS_UNCAPPED_SQL = _select(STAR_UNCAPPED, "SELECT * FROM itemsets")
+
+DESKTOP_RULE_EXPORT_SQL = _select(STAR_UNCAPPED, f"SELECT {RULE_COLS} FROM rule_table")
+
+DESKTOP_LOSS_LEADER_EXPORT_SQL = _select(STAR_UNCAPPED, "SELECT * FROM loss_leaders")
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -747,4 +786,7 @@ SQL_BY_QUERY: dict[str, str] = {
     "union_sources": UNION_SOURCES_SQL,
     "basket_size_profile": BASKET_SIZE_PROFILE_SQL,
     "upsert_order_items": UPSERT_ORDER_ITEMS_SQL,
+    "frequent_itemsets_uncapped": FREQUENT_ITEMSETS_UNCAPPED_SQL,
+    "desktop_rule_export": DESKTOP_RULE_EXPORT_SQL,
+    "desktop_loss_leader_export": DESKTOP_LOSS_LEADER_EXPORT_SQL,
 }
