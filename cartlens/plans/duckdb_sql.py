@@ -10,6 +10,7 @@ implementation. Queries whose output includes free-form sentences have no SQL.
 from __future__ import annotations
 
 from cartlens.functions.text import UNICODE_WHITESPACE
+from cartlens.sources.headers import ROLE_ALIASES
 from cartlens.params import DEFAULT_PARAMS
 
 _P = DEFAULT_PARAMS
@@ -720,6 +721,37 @@ DESKTOP_RULE_EXPORT_SQL = _select(STAR_UNCAPPED, f"SELECT {RULE_COLS} FROM rule_
 
 DESKTOP_LOSS_LEADER_EXPORT_SQL = _select(STAR_UNCAPPED, "SELECT * FROM loss_leaders")
 
+_ALIAS_ROWS = ", ".join(
+    f"('{role}', '{alias}', {rank})" for role, aliases in ROLE_ALIASES.items() for rank, alias in enumerate(aliases)
+)
+_HEADER_TABLES = ("order_items", "products", "category_translation", "pos_lines", "sku_catalog", "basket_text")
+
+RESOLVE_HEADERS_SQL = f"""
+WITH aliases(role, alias, rank) AS (VALUES {_ALIAS_ROWS}),
+cols AS (
+    SELECT table_name, column_name, ordinal_position,
+           replace(lower(trim(column_name)), '-', '_') AS norm
+    FROM information_schema.columns
+    WHERE table_name IN ({", ".join(f"'{t}'" for t in _HEADER_TABLES)})
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY table_name, norm ORDER BY ordinal_position DESC) AS rn FROM cols
+    ) WHERE rn = 1
+),
+matched AS (
+    SELECT l.table_name, a.role, l.column_name, a.rank FROM latest l JOIN aliases a ON a.alias = l.norm
+),
+best AS (
+    SELECT table_name, role, arg_min(column_name, rank) AS column_name FROM matched GROUP BY table_name, role
+),
+grid AS (
+    SELECT t.table_name, r.role
+    FROM (SELECT DISTINCT table_name FROM cols) t CROSS JOIN (SELECT DISTINCT role FROM aliases) r
+)
+SELECT g.table_name, g.role, b.column_name AS "column"
+FROM grid g LEFT JOIN best b USING (table_name, role)"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "load_star": LOAD_STAR_SQL,
     "join_products": JOIN_PRODUCTS_SQL,
@@ -789,4 +821,5 @@ SQL_BY_QUERY: dict[str, str] = {
     "frequent_itemsets_uncapped": FREQUENT_ITEMSETS_UNCAPPED_SQL,
     "desktop_rule_export": DESKTOP_RULE_EXPORT_SQL,
     "desktop_loss_leader_export": DESKTOP_LOSS_LEADER_EXPORT_SQL,
+    "resolve_headers": RESOLVE_HEADERS_SQL,
 }
