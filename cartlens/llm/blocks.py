@@ -127,12 +127,18 @@ def answer(questions: DataFrame, resolve: Callable[[int, list[bytes]], list[byte
     return questions.groupBy("kind", "bucket").applyInArrow(group, "block long, kind int, bucket int, data binary")
 
 
-def finish(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, dict], pa.Table], schema: str) -> DataFrame:
-    """Rows that `use` makes of each block and its answers, given as {(kind, bucket): data}."""
+def finish(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, dict], pa.Table], schema: str, keep_block: bool = False) -> DataFrame:
+    """Rows that `use` makes of each block and its answers, given as {(kind, bucket): data}.
+
+    With `keep_block` the rows begin with the block's number and can serve as further questions.
+    """
 
     def both(left: pa.Table, right: pa.Table) -> pa.Table:
         found = dict(zip(zip(right.column("kind").to_pylist(), right.column("bucket").to_pylist(), strict=True), right.column("data").to_pylist(), strict=True))
-        return pa.concat_tables([use(opened(x.as_py()), found) for x in left.column("data")])
+        made = [use(opened(x.as_py()), found) for x in left.column("data")]
+        if keep_block:
+            made = [x.add_column(0, "block", [pa.array([b] * len(x), pa.int64())]) for b, x in zip(left.column("block").to_pylist(), made, strict=True)]
+        return pa.concat_tables(made)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import context_tree
+from cartlens.llm import context_tree, repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,13 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = context_tree.score_texts(docs, _fold("doc_id", 5) != 1)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once strings of 50 bytes that an earlier document holds are cut out."""
+    cut = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
