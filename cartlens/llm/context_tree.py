@@ -187,14 +187,14 @@ def _top(rows: list) -> np.ndarray:
     return out
 
 
-def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
     """Model and baseline scores of every row of `docs`, learnt from the rows where `train` holds.
 
     Returns the id column, train, n_bytes, n_tokens, n_known (tokens seen in
     training), train_tokens, train_types, base_score and score (both log10 of the
     whole text's probability), and bits_per_byte.
     """
-    blocks = B.document_blocks(B.with_ids(docs, id_col, text_col, F.coalesce(train, F.lit(False)).alias("train")))
+    blocks = B.document_blocks(B.with_ids(docs, id_col, text_col, F.coalesce(train, F.lit(False)).alias("train")), block_bytes)
     n_buckets = B.bucket_count(blocks)
     asked = materialize(B.ask(blocks, _questions, n_buckets))
     summary = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import context_tree, repeats
+from cartlens.llm import context_tree, ngram_join, repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose sets of four-word shingles are at least 85% alike."""
+    return ngram_join.near_duplicates(_table(spark, data_dir, "documents"))
