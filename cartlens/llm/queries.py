@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import context_tree, ngram_join, repeats
+from cartlens.llm import context_tree, language_id, license_scan, ngram_join, repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,24 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents whose sets of four-word shingles are at least 85% alike."""
     return ngram_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    found = license_scan.scan_licences(_table(spark, data_dir, "documents"))
+    named = F.array_distinct("phrases.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.col("spans.label"))), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.share"), F.lit(0.0))).alias("score"),
+        "spans",
+    )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, learnt from three of four folds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_fold("doc_id", 4) == 2).alias("held_out"))
+    found = language_id.identify(docs, ~F.col("held_out"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
