@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import context_tree, language_id, license_scan, ngram_join, repeats
+from cartlens.llm import context_tree, language_id, license_scan, ngram_join, packing, repeats, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +60,21 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_fold("doc_id", 4) == 2).alias("held_out"))
     found = language_id.identify(docs, ~F.col("held_out"))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token pieces of all documents, packed into sequences of 2,048 ids."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_file()).drop("ids")
+    return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes, equal texts together."""
+    return sharding.shard_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
