@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import context_tree, language_id, license_scan, ngram_join, packing, repeats, sharding
+from cartlens.llm import chat_tree, context_tree, decontaminate, language_id, license_scan, ngram_join, packing, repeats, sharding
+from cartlens.session import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +79,26 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations as read back from their prefix trees."""
+    nodes, leaves = chat_tree.conversation_tree(turns, tokenizer_file())
+    nodes = materialize(nodes)
+    joined = lambda name, form: F.array_join(F.transform(name, form), "")
+    every = joined("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = joined("turns", lambda t: F.coalesce(t["loss"], F.lit("")))
+    return chat_tree.read_back(nodes, leaves).withColumn("_loss", loss).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(every.cast("binary"), 256).alias("turns_sha256"),
+        F.length("_loss").cast("long").alias("loss_chars"), F.sha2(F.col("_loss").cast("binary"), 256).alias("loss_sha256"),
+        F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["chars"]).alias("formatted_chars"),
+    )
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages of ten words in each document."""
+    found = decontaminate.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
