@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import chat_tree, context_tree, decontaminate, language_id, license_scan, ngram_join, packing, repeats, sharding
+from cartlens.llm import chat_tree, context_tree, decontaminate, language_id, license_scan, neighbours, ngram_join, packing, repeats, sharding
 from cartlens.session import materialize
 
 
@@ -102,3 +102,8 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

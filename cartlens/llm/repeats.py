@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cartlens.llm import blocks as B
 from cartlens.llm.text import Lookup, Spans, distinct, flat, steps
@@ -241,3 +242,13 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id"
 def _joined(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """One 64-bit name for a (trigger, phrase) pair of 40 bits each."""
     return (trigger << np.uint64(24)) ^ (phrase * np.uint64(0x9E3779B97F4A7C15))
+
+
+def readable(column: str) -> Column:
+    """Bytes as text, without what a cut has left of split characters."""
+
+    @F.arrow_udf("string")
+    def decode(data: pa.Array) -> pa.Array:
+        return pa.array([x.as_py().decode("utf-8", "ignore") if x.is_valid else None for x in data], pa.string())
+
+    return decode(F.col(column))
