@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from cartlens.session import materialize
 
 BLOCK_BYTES = 16 << 20
+#: For operators whose keys hardly repeat within a block: larger blocks would only take more memory.
+SMALL_BLOCK_BYTES = 8 << 20
 #: Stands for a null id inside blocks: later than every real one.
 NO_ID = (1 << 63) - 1
 
@@ -62,7 +64,7 @@ def split_parts(data: bytes) -> list[bytes]:
 
 
 def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Pack rows with a string column `text` into checkpointed blocks (block, data), dealt out by block.
+    """Pack rows with a string column `text` into checkpointed blocks (block, data).
 
     A block ends once it holds `block_bytes` of text, so only a single longer text
     makes a larger one.
@@ -95,7 +97,7 @@ def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
             yield block()
 
     packed = docs.mapInArrow(build, "block long, data binary")
-    return materialize(packed.repartition("block"))
+    return materialize(packed)
 
 
 def opened(data: bytes) -> pa.Table:

@@ -73,7 +73,7 @@ def _prefix(level: np.ndarray, needed: int) -> tuple[int, int]:
     return k, n - needed + k
 
 
-def document_sets(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
+def document_sets(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES) -> DataFrame:
     """Per document: id, n (distinct shingles), name of its set, k, prefix shingles that others hold, and the packed set."""
     blocks = B.document_blocks(B.with_ids(docs, id_col, text_col), block_bytes)
     n_buckets = B.bucket_count(blocks)
@@ -142,16 +142,16 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES) -> DataFrame:
     """The id column, n_shingles and component_id (smallest id in the document's class) of every row."""
     sets = materialize(document_sets(docs, size, percent, id_col, text_col, block_bytes))
     names = sets.where("name is not null").groupBy("name").agg(F.min("id").alias("first"))
     entries = sets.where("size(prefix) > 0").groupBy("name").agg(F.min("id").alias("id"))
-    entries = materialize(sets.join(entries, ["name", "id"], "left_semi").dropDuplicates(["id"]).select("id", "n", "k", "prefix", "members"))
-    members = entries.select("id", "members")
+    entries = sets.select("id", "name", "n", "k", "prefix").join(entries, ["name", "id"], "left_semi").dropDuplicates(["id"])
     lists = entries.select("id", "n", "k", F.explode("prefix").alias("shingle"))
     shared = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("shingle")
     lists = materialize(lists.join(shared, "shingle"))
+    members = materialize(sets.select("id", "members").join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
     near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)  # sizes alone can rule a pair out
     links, labelled = None, lists.withColumn("label", F.col("id"))

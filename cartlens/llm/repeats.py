@@ -157,7 +157,7 @@ def _resolve_dictionary(data: list[bytes], min_bytes: int) -> list[bytes]:
     return [B.pack(x) for x in np.split(found[back], np.cumsum(sizes)[:-1])]
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES) -> DataFrame:
     """What is left of each document once passages that earlier documents hold are gone.
 
     Returns the id column, n_bytes, removed (array of [start, end) byte spans) and
