@@ -11,8 +11,8 @@ document frequencies of its own shingles tell which is cheaper. A pair has to
 share as many as the smaller k of the two.
 
 Groups of copies are never spelled out as pairs. Documents with the same set are
-one entry. Then, for two passes, each shingle's list is compared with one of its
-members only, and verified links merge classes. The last pass compares the pairs
+one entry. Then each shingle's list is compared with its most typical
+member only, and verified links merge classes. The last pass compares the pairs
 that still lie in different classes, in full, so no link between classes is lost.
 
 Null and wordless texts have an empty set and are a class of their own. A text
@@ -148,40 +148,39 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85, id_col: s
     names = sets.where("name is not null").groupBy("name").agg(F.min("id").alias("first"))
     entries = sets.where("size(prefix) > 0").groupBy("name").agg(F.min("id").alias("id"))
     entries = sets.select("id", "name", "n", "k", "prefix").join(entries, ["name", "id"], "left_semi").dropDuplicates(["id"])
-    lists = entries.select("id", "n", "k", F.explode("prefix").alias("shingle"))
+    # Of a group of near copies, the text with fewest shingles of its own is most like all others.
+    needed = F.ceil(F.col("n") * percent / 100)
+    lists = entries.withColumn("rest", needed - F.col("k")).withColumn("own", F.col("n") - F.col("rest") - F.size("prefix"))
+    lists = lists.select("id", "n", "rest", "own", F.posexplode("prefix").alias("at", "shingle")).withColumn("at", F.col("at") + F.col("own"))
     shared = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("shingle")
     lists = materialize(lists.join(shared, "shingle"))
     members = materialize(sets.select("id", "members").join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
     near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)  # sizes alone can rule a pair out
-    links, labelled = None, lists.withColumn("label", F.col("id"))
-    for turn in range(2):
-        mixed = labelled.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "label", "n")).alias("pivot"),
-            F.min("label").alias("_low"), F.max("label").alias("_high"),
-        ).where("_low != _high").select("shingle", "pivot")
-        pairs = (
-            labelled.join(mixed, "shingle").where((F.col("label") != F.col("pivot.label")) & near(F.col("n"), F.col("pivot.n")))
-            .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
-        )
-        new = _verified(pairs, members, percent)
-        links = materialize(new if links is None else links.union(new))
-        labelled = _relabel(lists, links)
-    labelled = materialize(labelled)
-    mixed = labelled.groupBy("shingle").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low != _high").select("shingle")
-    rest = labelled.join(mixed, "shingle")
-    left, right = (rest.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "k", "label"))) for s in "ab")
+    pivots = lists.groupBy("shingle").agg(F.min(F.struct("own", F.xxhash64("id").alias("h"), "id", "n")).alias("pivot"))
     pairs = (
-        left.join(right, "shingle").where((F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b")) & near(F.col("n_a"), F.col("n_b")))
-        .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("k_a", "k_b")).alias("k"))
-        .where("shared >= k").select("a", "b")
+        lists.join(pivots, "shingle").where((F.col("id") != F.col("pivot.id")) & near(F.col("n"), F.col("pivot.n")))
+        .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
     )
+    links = materialize(_verified(pairs, members, percent))
+    labelled = materialize(lists.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id")))
+    mixed = labelled.groupBy("shingle").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low != _high").select("shingle")
+    others = labelled.join(mixed, "shingle")
+    left, right = (others.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "at", "label"))) for s in "ab")
+    # The overlap that a pair needs must fit behind the first shingle that it shares, on both sides.
+    overlap = lambda n: F.ceil(n * percent / (100 + percent))
+    least = overlap(F.col("n_a") + F.col("n_b"))
+    pairs = left.join(right, "shingle").where(
+        (F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b"))
+        & (F.col("at_a") + least <= F.col("n_a")) & (F.col("at_b") + least <= F.col("n_b"))
+    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    # What the prefixes share and all that lies behind one of them must add up to that overlap.
+    fronts = lists.groupBy("id", "n", "rest").agg(F.collect_list("shingle").alias("front"))
+    front = lambda name: fronts.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "rest", "front")))
+    shared = F.size(F.array_intersect("front_a", "front_b"))
+    pairs = pairs.join(front("a"), "a").join(front("b"), "b").where(shared + F.greatest("rest_a", "rest_b") >= overlap(F.col("n_a") + F.col("n_b"))).select("a", "b")
     classes = components(links.union(_verified(pairs, members, percent)))
     named = sets.select("id", "n", "name").join(names, "name", "left").join(classes.withColumnRenamed("node", "first"), "first", "left")
     found = F.coalesce("component", "first", "id")
     return named.select(B.real_id().alias(id_col), F.col("n").alias("n_shingles"), F.when(found != B.NO_ID, found).alias("component_id"))
 
-
-def _relabel(lists: DataFrame, links: DataFrame) -> DataFrame:
-    classes = components(links).withColumnRenamed("node", "id")
-    return lists.join(classes, "id", "left").select(*lists.columns, F.coalesce("component", "id").alias("label"))
