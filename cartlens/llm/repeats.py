@@ -128,8 +128,7 @@ def _resolve_dictionary(data: list[bytes], min_bytes: int) -> list[bytes]:
     length = count + min_bytes - 1
     start = np.cumsum(length) - length
     # Equal phrases enter the dictionary once, with their first document.
-    spans = Spans(text[:-8])
-    name = spans.hash(start, start + length)
+    name = np.concatenate([B.unpack_sorted(x[3]) for x in read])
     order = np.lexsort((ids, name))
     first = distinct(name[order])
     entry = np.empty(len(name), np.int64)
@@ -164,7 +163,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id"
     kept (the other bytes, joined). `min_bytes` is at least 16.
     """
     blocks = B.document_blocks(B.with_ids(docs, id_col, text_col), block_bytes)
-    n_buckets = B.bucket_count(blocks)
+    n_buckets = 2 * B.bucket_count(blocks)  # a bucket's suffix array takes several times its text
 
     def parse(table: pa.Table, n: int):
         trigger, phrase, ids = _block_index(table, min_bytes)
@@ -196,7 +195,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id"
                 texts[at[k]] = piece[start[k] : start[k] + count[k] + min_bytes - 1].tobytes()
         rows = []
         for bucket, at in B.by_range(trigger[open_], n_buckets, 40):
-            rows.append((bucket, B.join_parts(B.pack(length[at]), B.pack(ids[open_[at]]), pa.compress(b"".join(texts[at]), "zstd", asbytes=True))))
+            rows.append((bucket, B.join_parts(B.pack(length[at]), B.pack(ids[open_[at]]), pa.compress(b"".join(texts[at]), "zstd", asbytes=True), B.pack_sorted(_joined(trigger[open_[at]], phrase[open_[at]])))))
         return pa.table({"kind": pa.array([_DICTIONARY] * len(rows), pa.int32()), "bucket": pa.array([r[0] for r in rows], pa.int32()), "data": pa.array([r[1] for r in rows], pa.binary())})
 
     asked = B.finish(blocks, first, dictionary, "block long, kind int, bucket int, data binary", keep_block=True)
