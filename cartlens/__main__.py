@@ -72,9 +72,9 @@ def main(argv: list[str] | None = None) -> None:
         if args.format == "csv":
             if "position" in df.columns:
                 df = df.orderBy("position")
-            df.select(*[_csv_column(df, c) for c in df.columns]).write.mode("error").option("header", True).csv(target)
+            df.select(*[_csv_column(df, c) for c in df.columns]).write.mode("error").option("header", True).option("escape", '"').csv(target)
         elif args.format == "json":
-            writer.json(target)
+            writer.option("ignoreNullFields", False).json(target)
         else:
             writer.parquet(target)
         print(f"{name}: written to {target}")

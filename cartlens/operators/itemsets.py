@@ -34,10 +34,6 @@ from cartlens.session import materialize
 # this many rows; beyond it the semi join shuffles instead.
 BROADCAST_SET_LIMIT = 2_000_000
 
-# Upper bound on the candidates of one level. Above it mining stops with an
-# error instead of returning an incomplete result.
-DEFAULT_CANDIDATE_BUDGET = 50_000_000
-
 ITEMSETS_SCHEMA = "items array<string>, freq bigint, support double"
 
 
@@ -97,7 +93,7 @@ def frequent_itemsets(
     min_support: float,
     max_len: int | None = 3,
     n_baskets: int | None = None,
-    candidate_budget: int = DEFAULT_CANDIDATE_BUDGET,
+    candidate_budget: int | None = None,
 ) -> DataFrame:
     """All item sets with freq / N >= min_support and at most max_len items.
 
@@ -143,7 +139,7 @@ def frequent_itemsets(
             n_candidates = candidates.count()
             if n_candidates == 0:
                 break
-            if n_candidates > candidate_budget:
+            if candidate_budget is not None and n_candidates > candidate_budget:
                 raise MiningBudgetExceeded(
                     f"level {k} has {n_candidates} candidate item sets, above the budget of "
                     f"{candidate_budget}; raise min_support or candidate_budget"

@@ -509,7 +509,6 @@ SELLER_PAIR_RULES_SQL = _segment_rules(
     _LINES_WITH + """,
 seg AS (SELECT DISTINCT seller_id, order_id, item_name FROM lines)""",
     "seller_id",
-    500,
 )
 
 TILL_CANCELLATION_PAIRS_SQL = f"""
@@ -530,7 +529,7 @@ f2 AS (
 ),
 shares AS (SELECT f2.*, nk.n, CAST(f2.freq AS DOUBLE) / nk.n AS share FROM f2 JOIN nk USING (kind)),
 c AS (
-    SELECT * FROM shares WHERE kind = 'cancel' AND freq >= greatest(2, ceil({_P.min_support} * n))
+    SELECT * FROM shares WHERE kind = 'cancel' AND freq >= ceil({_P.min_support} * n)
 ),
 s AS (SELECT item_x, item_y, share FROM shares WHERE kind = 'sale'),
 j AS (

@@ -22,13 +22,13 @@ def export_csv(table: DataFrame, path: str, what: str) -> DataFrame:
     """
     if table.isEmpty():
         raise EmptyExportError(f"there are no {what} to export")
-    table.orderBy("position").write.mode("error").option("header", True).csv(path)
+    table.orderBy("position").write.mode("error").option("header", True).option("escape", '"').csv(path)
     return read_csv_back(table, path)
 
 
 def read_csv_back(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    return spark.read.schema(table.schema).option("header", True).csv(path).orderBy("position")
+    return spark.read.schema(table.schema).option("header", True).option("escape", '"').csv(path).orderBy("position")
 
 
 def export_json(tables: dict[str, DataFrame], path: str) -> DataFrame:
@@ -40,7 +40,7 @@ def export_json(tables: dict[str, DataFrame], path: str) -> DataFrame:
     counts = []
     for name, df in tables.items():
         target = f"{path}/{name}"
-        df.write.mode("error").json(target)
+        df.write.mode("error").option("ignoreNullFields", False).json(target)
         written = spark.read.schema(df.schema).json(target)
         counts.append(written.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("dataset"), "records"))
     out = counts[0]

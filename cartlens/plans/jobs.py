@@ -409,11 +409,8 @@ def pair_rules_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.withColumnRenamed("segment", "quarter")
 
 
-SELLER_MIN_BASKETS = 500
-
-
 def seller_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-to-one category rules within each seller's own orders, for sellers with 500+ baskets.
+    """One-to-one category rules within each seller's own orders.
 
     A basket is what one order bought from one seller; each seller has its own
     N and support threshold, with the default parameters. A few sellers carry
@@ -432,21 +429,17 @@ def seller_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         DEFAULT_PARAMS.min_support,
         DEFAULT_PARAMS.min_confidence,
         DEFAULT_PARAMS.min_lift,
-        min_segment_baskets=SELLER_MIN_BASKETS,
     )
     return rules.withColumnRenamed("segment", "seller_id")
 
 
-CANCELLATION_MIN_BASKETS = 2
-
-
 def till_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category pairs that cancelled invoices hold together more often than sales do.
 
     Till lines are joined to the catalog; invoices starting with 'C' are
     cancellations, the rest sales, and each kind has its own basket count.
-    A pair is kept when at least two cancellation baskets and at least the
-    default minimum share (0.003) of them hold it, and its share among
+    A pair is kept when at least the default minimum share (0.003) of cancellation
+    baskets holds it, and its share among
     cancellations exceeds its share among sales. `ratio` is the cancellation
     share over the sales share (null when no sale holds the pair).
     """
@@ -457,10 +450,7 @@ def till_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = counts.where(F.col("kind") == "sale").select(
         "item_x", "item_y", (F.col("freq") / F.col("n").cast("double")).alias("sale_support")
     )
-    threshold = F.greatest(
-        F.lit(CANCELLATION_MIN_BASKETS).cast("long"),
-        F.ceil(F.lit(Decimal(repr(DEFAULT_PARAMS.min_support))) * F.col("n")).cast("long"),
-    )
+    threshold = F.ceil(F.lit(Decimal(repr(DEFAULT_PARAMS.min_support))) * F.col("n")).cast("long")
     kept = cancel.where(F.col("freq") >= threshold).select(
         "item_x", "item_y", F.col("freq").alias("cancel_baskets"), (F.col("freq") / F.col("n").cast("double")).alias("cancel_support")
     )

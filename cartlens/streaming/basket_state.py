@@ -100,7 +100,7 @@ class BasketDeltaSink:
         max_len: int,
         on_batch=None,
         compact_every: int = 16,
-        retention_days: float | None = 100,
+        retention_days: float | None = None,
     ):
         self.retention_days = retention_days
         self.state_dir = state_dir.rstrip("/")
