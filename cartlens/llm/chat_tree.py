@@ -81,9 +81,11 @@ def conversation_tree(turns: DataFrame, tokenizer: str, id_col: str = "conv_id")
 
     steps = materialize(whole.mapInArrow(chain, f"`{id_col}` {kind}, path array<binary>, node binary, length long, position long, ids binary, formatted string, loss_start long, loss_end long, last boolean"))
     fields = [n for n in names if n not in ("node", "last")]
-    nodes = steps.groupBy("node").agg(*(F.first(c).alias(c) for c in fields))
-    nodes = nodes.withColumn("_order", F.concat("path", F.array("node"))).withColumn("tree", F.col("_order")[0])
-    placed = materialize(running_total(nodes, ["_order"], "length", "_at").drop("_order"))
+    contents = materialize(steps.groupBy("node").agg(*(F.first(c).alias(c) for c in fields)))
+    # The layout needs paths and lengths only; texts and ids meet their places at the end.
+    order = F.concat("path", F.array("node"))
+    layout = contents.select("node", "path", "length", order.alias("_order"), order[0].alias("tree"))
+    placed = materialize(running_total(layout, ["_order"], "length", "_at").drop("_order"))
     first = placed.where("size(path) = 0").select("tree", F.col("_at").alias("_first"))
     placed = placed.join(first, "tree").withColumn("start", F.col("_at") - F.col("_first")).drop("_at", "_first")
     interval = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
@@ -92,7 +94,8 @@ def conversation_tree(turns: DataFrame, tokenizer: str, id_col: str = "conv_id")
         .join(placed.select("node", interval.alias("interval")), "node")
         .groupBy(F.col("_below").alias("node")).agg(F.sort_array(F.collect_list("interval")).alias("attends"))
     )
-    nodes = placed.drop("path").join(above, "node", "left").withColumn("attends", F.coalesce("attends", F.array().cast("array<struct<start:long,end:long>>")))
+    places = placed.select("node", "tree", "start").join(above, "node", "left").withColumn("attends", F.coalesce("attends", F.array().cast("array<struct<start:long,end:long>>")))
+    nodes = contents.drop("path").join(places, "node")
     return nodes, steps.where("last").select(id_col, "node")
 
 
