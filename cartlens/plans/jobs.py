@@ -27,7 +27,7 @@ from cartlens.sources import basket_text as basket_text_src
 from cartlens.sources import folder as folder_src
 from cartlens.sources import star as star_src
 from cartlens.sources import till as till_src
-from cartlens.sources.headers import standardize_lines
+from cartlens.sources.headers import order_lines
 from cartlens.sources.tables import read_table
 
 # -- sources -------------------------------------------------------------------
@@ -382,7 +382,7 @@ def product_level_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     stands in for the item; ids missing from the catalog still count.
     """
     order_items = read_table(spark, data_dir, "order_items").select("order_id", "product_id", "price", "order_item_id")
-    lines = standardize_lines(order_items, F.col("order_item_id").cast("string"), allow_product_id_as_item=True)
+    lines = order_lines(order_items, F.col("order_item_id").cast("string"), item_roles=("item", "product_id"))
     return Analysis(lines).rule_table
 
 

@@ -1,43 +1,43 @@
-"""Folders of CSV exports: per-file encoding, line numbers, header roles and layouts.
-
-Files are read once as text lines, in parallel splits. Each line gets its
-0-based physical line number within its file from per-split counts (the rows
-of one split are consecutive, so a split's first row id and the sizes of the
-earlier splits of the same file place every line) — no file is ever read by a
-single task. A file is decoded as UTF-8 when all its lines are valid UTF-8,
-else as Latin-1. The first line is the header; the other non-blank lines are
-parsed with Spark's CSV parser (double quotes, "" inside quotes) against the
-file's own header. Quoted fields spanning several lines need `multiline=True`,
-which parses each file whole (one task per file) and numbers records instead
-of lines.
-
-Layouts are tried in order and the first that yields any line wins:
-1. star: the three files olist_order_items_dataset.csv, olist_products_dataset.csv
-   and product_category_name_translation.csv;
-2. lines with catalog: the first file (by name) with order and product-id
-   columns, joined to the first other file with product-id and item columns
-   (first catalog row per id in file order);
-3. line files: every file with order and item columns (or a product id as the
-   item), appended;
+"""Folders of CSV exports: encodings, line numbers, header roles and layouts.
+
+A table is a `*.csv` file, or a folder of that name whose part files each have a
+header. All files are read once as text lines, in parallel splits, and every line is
+numbered within its file. One row per file then says what the layout needs: its
+encoding (UTF-8 when all lines are valid UTF-8, else Latin-1), where its header
+stands (the first line that is not blank), and whether a quoted field runs over a line
+end. Files without any text are left out. Files with the same header are parsed
+together. Only a file with line breaks inside quotes has to be parsed whole, by one task.
+
+The first of these layouts that yields any line is used:
+1. star: the three tables named in STAR_FILES;
+2. lines with catalog: a table with order and product id, whose items come from
+   another table that lists at least one of its products (first row per product;
+   where several fit, the first by name);
+3. line files: all tables with an order and an item (or a product id as the item);
 4. basket text: every file as one basket per line.
 
-Line ids are '<file name>:<i>' with i the 0-based data line (header excluded,
-blank lines keep their numbers); basket orders are '<file name>:transaction_<n>'
-with n the 1-based physical line.
+Line ids are '<file name>:<i>' with i counted from 0 after the header (blank lines
+keep their numbers; files parsed whole count records). Basket orders are
+'<file name>:transaction_<n>' with n the 1-based line.
 """
 
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions import clean_key, parse_plain_number, ustrip
+from cartlens.functions import clean_key, parse_plain_number, text_measure_or_one, ustrip
 from cartlens.operators.joins import join_dimension
 from cartlens.session import materialize
 from cartlens.sources.basket_text import basket_lines
-from cartlens.sources.headers import resolve_roles, standardize_lines
+from cartlens.sources.headers import resolve_roles
 from cartlens.sources.star import star_lines
 
 # Cell texts that CSV exports commonly use for a missing value (the defaults of
@@ -66,26 +66,37 @@ class UnknownCsvLayoutError(ValueError):
     pass
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the `*.csv` files directly inside `folder`, sorted by name (no recursion)."""
+#: A line that ends inside a quoted field: whole fields, then a quote that nothing closes.
+_OPEN_QUOTE = r'^(?:[^",][^,]*+,|,|"[^"]*+(?:""[^"]*+)*+"[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+$'
+
+
+def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Table name of each file (by its encoded path): `*.csv` files and the part files of `*.csv` folders."""
     hadoop_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
     path = hadoop_fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
         raise NoCsvFolderError(f"data folder does not exist: {folder}")
-    found = [
-        (s.getPath().getName(), s.getPath().toString())
-        for s in fs.listStatus(path)
-        if s.isFile() and s.getPath().getName().endswith(".csv")
-    ]
-    return [p for _, p in sorted(found)]
+    tables = {}
+    for entry in fs.listStatus(path):
+        name = entry.getPath().getName()
+        if name.endswith(".csv"):
+            for file in fs.listStatus(entry.getPath()):
+                if file.isFile() and not file.getPath().getName().startswith(("_", ".")):
+                    tables[file.getPath().toUri().toString()] = name
+    return tables
+
+
+def _file_name() -> Column:
+    """The name of the file being read, as written in its folder."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(path, file_name, line_no, raw): every physical line with its 0-based number in its file."""
     text = spark.read.format("text").load(paths).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").cast("binary").alias("raw"),
         F.monotonically_increasing_id().alias("_row"),
@@ -101,210 +112,167 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def decoded_lines(lines: DataFrame) -> DataFrame:
-    """Adds encoding and text: UTF-8 if every line of the file is valid UTF-8, else Latin-1."""
-    verdict = lines.groupBy("path").agg(F.bool_and(F.is_valid_utf8("raw")).alias("_utf8"))
-    joined = join_dimension(lines, verdict, "path")
-    return joined.select(
-        "path",
-        "file_name",
-        "line_no",
-        F.when(F.col("_utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
-        F.when(F.col("_utf8"), F.decode("raw", "UTF-8")).otherwise(F.decode("raw", "ISO-8859-1")).alias("text"),
+def file_facts(lines: DataFrame) -> DataFrame:
+    """(path, utf8, head, whole): encoding verdict, header line, and whether a quoted field spans lines."""
+    text = F.decode("raw", "ISO-8859-1")
+    return lines.groupBy("path").agg(
+        F.bool_and(F.is_valid_utf8("raw")).alias("utf8"),
+        F.min(F.when(ustrip(text) != "", F.col("line_no"))).alias("head"),
+        F.bool_or(text.rlike(_OPEN_QUOTE)).alias("whole"),
     )
 
 
+def decoded_lines(lines: DataFrame) -> DataFrame:
+    """Adds text, in the file's own encoding, and the facts of the file."""
+    text = F.when(F.col("utf8"), F.decode("raw", "UTF-8")).otherwise(F.decode("raw", "ISO-8859-1"))
+    return join_dimension(lines, file_facts(lines), "path").withColumn("text", text).drop("raw")
+
+
 def csv_key(c: Column | str) -> Column:
     """A key read from CSV: stripped, with the usual missing-value texts as null."""
     s = clean_key(c)
     return F.when(s.isin(*CSV_MISSING_TOKENS), F.lit(None).cast("string")).otherwise(s)
 
 
+class SourceFile(NamedTuple):
+    path: str
+    table: str
+    header: tuple[str, ...]
+    encoding: str
+    whole: bool
+
+    @property
+    def roles(self) -> dict[str, str | None]:
+        return resolve_roles(list(self.header))
+
+
 class CsvFolder:
-    """The CSV files of one folder, read once and split into per-file tables on demand."""
+    """The lines of all files in one folder, and one entry per file that has any text."""
 
-    def __init__(self, spark: SparkSession, folder: str, multiline: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.multiline = multiline
-        self.paths = list_csv_files(spark, folder)
-        if not self.paths:
+        tables = list_csv_files(spark, folder)
+        if not tables:
             raise NoCsvFilesError(f"no CSV files in {folder}")
-        self.lines = materialize(decoded_lines(numbered_lines(spark, self.paths)))
-        # One header line per file: as many rows as files, which the listing already holds.
-        heads = self.lines.where(F.col("line_no") == 0).select("path", "file_name", "text", "encoding").collect()
-        self.encodings = {r["path"]: r["encoding"] for r in heads}
-        self.names = {r["path"]: r["file_name"] for r in heads}
-        self.headers = {r["path"]: _parse_header(r["text"]) for r in heads}
-        for p in self.paths:
-            self.names.setdefault(p, p.rsplit("/", 1)[-1])
-            self.headers.setdefault(p, [])
-
-    def path_of(self, file_name: str) -> str | None:
-        return next((p for p in self.paths if self.names.get(p) == file_name or p.endswith("/" + file_name)), None)
-
-    def table(self, path: str) -> DataFrame:
-        """The data rows of one file: its header columns as strings, plus file_name and row_index."""
-        if self.multiline:
-            return self._multiline_table(path)
-        header = self.headers[path]
-        names = _unique_names(header)
-        schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-        rows = self.lines.where(
-            (F.col("path") == path) & (F.col("line_no") > 0) & (ustrip("text") != "")
-        )
-        parsed = rows.select(
-            "file_name",
-            (F.col("line_no") - 1).alias("row_index"),
-            F.from_csv("text", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_r"),
-        )
-        return parsed.select(
-            *[F.col(f"_r.c{i}").alias(n) for i, n in enumerate(names)], "file_name", "row_index"
+        paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(p)).toString() for p in tables]
+        self.lines = materialize(decoded_lines(numbered_lines(spark, paths)))
+        named = {urlsplit(p).path: table for p, table in tables.items()}  # schemes are written as file:/ or file:///
+        heads = self.lines.where(F.col("line_no") == F.col("head")).collect()  # one row per file
+        self.files = sorted(
+            SourceFile(h.path, named[urlsplit(h.path).path], tuple(next(csv.reader([h.text.removeprefix("\ufeff")]))), "UTF-8" if h.utf8 else "ISO-8859-1", h.whole)
+            for h in heads
         )
 
-    def _multiline_table(self, path: str) -> DataFrame:
-        """A file whose quoted fields may span lines: parsed whole by Spark's CSV reader.
+    def records(self, files: list[SourceFile], columns: Callable[[SourceFile], dict[str, str | None]]) -> DataFrame:
+        """(table, file_name, row_index) and the columns asked for, as text; one scan per distinct header.
 
-        Such a file cannot be split, so it is read by one task; row_index numbers
-        its records from 0 in file order.
+        `columns` names the header behind each wanted column; None gives nulls.
         """
-        names = _unique_names(self.headers[path])
-        raw = (
-            self.spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("encoding", self.encodings.get(path, "UTF-8"))
-            .schema(", ".join(f"`c{i}` string" for i in range(len(names))))
-            .csv(path)
-        )
-        return raw.select(
-            *[F.col(f"c{i}").alias(n) for i, n in enumerate(names)],
-            F.lit(self.names[path]).alias("file_name"),
-            F.monotonically_increasing_id().alias("row_index"),
-        )
-
-    def basket_text(self, path: str) -> DataFrame:
-        """The file as (source_file, line_no 1-based, text) for the basket-per-line layout."""
-        return self.lines.where(F.col("path") == path).select(
-            F.col("file_name").alias("source_file"), (F.col("line_no") + 1).alias("line_no"), "text"
-        )
-
-
-def _parse_header(text: str | None) -> list[str]:
-    if text is None:
-        return []
-    return next(csv.reader([text]), [])
-
-
-def _unique_names(header: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
-    out = []
-    for h in header:
-        seen[h] = seen.get(h, 0) + 1
-        out.append(h if seen[h] == 1 else f"{h}.{seen[h] - 1}")
-    return out
-
-
-def _line_id(df: DataFrame) -> Column:
-    return F.concat_ws(":", F.col("file_name"), F.col("row_index").cast("string"))
-
-
-def _standardize(df: DataFrame, allow_product_id_as_item: bool) -> DataFrame | None:
-    """standardize_lines on CSV text columns, with CSV missing-value texts as missing keys."""
-    roles = resolve_roles([c for c in df.columns if c not in ("file_name", "row_index")])
-    keys = [r for r in (roles["order"], roles["item"], roles["product_id"]) if r]
-    cleaned = df.select(
-        *[csv_key(F.col(f"`{c}`")).alias(c) if c in keys else F.col(f"`{c}`") for c in df.columns]
-    )
-    with_id = cleaned.withColumn("_id", _line_id(cleaned)).drop("row_index", "file_name")
-    return standardize_lines(with_id, F.col("_id"), allow_product_id_as_item=allow_product_id_as_item)
+        alike = defaultdict(list)
+        for f in files:
+            alike[f.header, f.whole and f.encoding].append(f)
+        parts = []
+        for (header, encoding), group in alike.items():
+            cells = self._whole(group, encoding) if encoding else self._by_line(group)
+            at = {name: i for i, name in enumerate(header)}
+            table = F.create_map(*(F.lit(x) for f in group for x in (f.path, f.table)))[F.col("path")]
+            picked = [(F.lit(None) if name is None else F.col(f"_cells.c{at[name]}")).cast("string").alias(role) for role, name in columns(group[0]).items()]
+            parts.append(cells.select(table.alias("table"), "file_name", "row_index", *picked))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _by_line(self, files: list[SourceFile]) -> DataFrame:
+        rows = self.lines.where(F.col("path").isin([f.path for f in files]) & (F.col("line_no") > F.col("head")) & (ustrip("text") != ""))
+        cells = F.from_csv("text", _text_columns(files[0]), {"escape": '"', "mode": "PERMISSIVE"})
+        return rows.select("path", "file_name", (F.col("line_no") - F.col("head") - 1).alias("row_index"), cells.alias("_cells"))
+
+    def _whole(self, files: list[SourceFile], encoding: str) -> DataFrame:
+        jvm = self.spark.sparkContext._jvm
+        paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f.path)).toString() for f in files]
+        read = self.spark.read.options(header=True, multiLine=True, escape='"', encoding=encoding, enforceSchema=True)
+        rows = read.schema(_text_columns(files[0])).csv(paths)
+        rows = materialize(rows.select(
+            F.col("_metadata.file_path").alias("path"), _file_name().alias("file_name"),
+            F.monotonically_increasing_id().alias("_row"), F.struct(*rows.columns).alias("_cells"),
+        ))
+        first = rows.groupBy("path").agg(F.min("_row").alias("_first"))
+        return join_dimension(rows, first, "path").withColumn("row_index", F.col("_row") - F.col("_first"))
+
+
+def _text_columns(file: SourceFile) -> str:
+    return ", ".join(f"c{i} string" for i in range(len(file.header)))
+
+
+def _order_lines(records: DataFrame) -> DataFrame:
+    """Records with order, item, price and quantity as order lines."""
+    return records.select(
+        csv_key("order").alias("order_id"),
+        csv_key("item").alias("item_name"),
+        text_measure_or_one("price").alias("price"),
+        text_measure_or_one("quantity").alias("quantity"),
+        F.concat_ws(":", "file_name", F.col("row_index").cast("string")).alias("order_item_id"),
+    ).where("order_id is not null and item_name is not null")
 
 
 def _star(folder: CsvFolder) -> DataFrame | None:
-    paths = [folder.path_of(n) for n in STAR_FILES]
-    if any(p is None for p in paths):
+    wanted = (
+        ("order_id", "product_id", "price", "order_item_id"),
+        ("product_id", "product_category_name"),
+        ("product_category_name", "product_category_name_english"),
+    )
+    groups = [[f for f in folder.files if f.table == name] for name in STAR_FILES]
+    if not all(groups):
         return None
-    oi, products, translation = (folder.table(p) for p in paths)
-    oi = oi.select(
-        csv_key("order_id").alias("order_id"),
-        csv_key("product_id").alias("product_id"),
-        parse_plain_number("price").alias("price"),
-        F.col("order_item_id"),
+    orders, products, translation = (
+        folder.records(files, lambda f, names=names: {n: n for n in names}).select(*names)
+        for files, names in zip(groups, wanted, strict=True)
     )
-    # Missing-value texts are missing before the translation join, as read.
+    # Missing-value texts are missing before the translation join.
     category = F.col("product_category_name")
-    products = products.select(
-        csv_key("product_id").alias("product_id"),
-        F.when(category.isin(*CSV_MISSING_TOKENS), F.lit(None).cast("string")).otherwise(category).alias(
-            "product_category_name"
-        ),
+    return star_lines(
+        orders.withColumns({"order_id": csv_key("order_id"), "product_id": csv_key("product_id"), "price": parse_plain_number("price")}),
+        products.select(csv_key("product_id").alias("product_id"), F.when(~category.isin(*CSV_MISSING_TOKENS), category).alias("product_category_name")),
+        translation,
     )
-    return star_lines(oi, products, translation)
 
 
 def _with_catalog(folder: CsvFolder) -> DataFrame | None:
-    for tx in folder.paths:
-        tx_roles = resolve_roles(folder.headers[tx])
-        if not tx_roles["order"] or not tx_roles["product_id"]:
-            continue
-        for cat in folder.paths:
-            if cat == tx:
-                continue
-            cat_roles = resolve_roles(folder.headers[cat])
-            pid, item = cat_roles["product_id"], cat_roles["item"]
-            if not pid or not item:
-                continue
-            # A catalog whose item column repeats a transaction column, or whose one
-            # column plays both roles, cannot be merged unambiguously: skip it.
-            if item in folder.headers[tx] or item == pid:
-                continue
-            catalog = folder.table(cat).select(
-                csv_key(F.col(f"`{pid}`")).alias("_pid"), F.col(f"`{item}`").alias(item), "row_index"
-            ).where(F.col("_pid").isNotNull())
-            first = catalog.groupBy("_pid").agg(F.min(F.struct("row_index", F.col(f"`{item}`"))).alias("_f")).select(
-                "_pid", F.col(f"_f.`{item}`").alias(item)
-            )
-            lines = folder.table(tx)
-            merged = join_dimension(
-                lines.withColumn("_pid", csv_key(F.col(f"`{tx_roles['product_id']}`"))), first, "_pid", "left"
-            ).drop("_pid")
-            out = _standardize(merged, allow_product_id_as_item=False)
-            if out is not None and not out.isEmpty():
-                return out
-    return None
+    """Lines whose items another table lists; one join over all tables finds which two belong together."""
+    sales = [f for f in folder.files if f.roles["order"] and f.roles["product_id"]]
+    lists = [f for f in folder.files if f.roles["product_id"] and f.roles["item"] not in (None, f.roles["product_id"])]
+    if not sales or not lists:
+        return None
+    sold = folder.records(sales, lambda f: f.roles).withColumn("product_id", csv_key("product_id"))
+    listed = folder.records(lists, lambda f: f.roles).withColumns({"product_id": csv_key("product_id")}).where("product_id is not null")
+    names = listed.where(csv_key("item").isNotNull()).select(F.col("table").alias("catalog"), "product_id").distinct()
+    shared = sold.select("table", "product_id").distinct().join(names, "product_id").select("table", "catalog").distinct()
+    header = {f.table: f.header for f in folder.files}
+    item = {f.table: f.roles["item"] for f in lists}
+    # An item column that the lines have as well would be ambiguous.
+    fitting = sorted((r.table, r.catalog) for r in shared.collect() if r.table != r.catalog and item[r.catalog] not in header[r.table])
+    if not fitting:
+        return None
+    table, catalog = fitting[0]
+    first = listed.where(F.col("table") == catalog).groupBy("product_id").agg(F.min_by("item", F.struct("file_name", "row_index")).alias("_listed"))
+    lines = join_dimension(sold.where(F.col("table") == table), first, "product_id", "left")
+    # The lines' own item column stays where its name ranks before the catalog's.
+    from_catalog = resolve_roles([*header[table], item[catalog]])["item"] == item[catalog]
+    return _order_lines(lines.withColumn("item", F.col("_listed" if from_catalog else "item")))
 
 
 def _line_files(folder: CsvFolder) -> DataFrame | None:
-    parts = []
-    for p in folder.paths:
-        out = _standardize(folder.table(p), allow_product_id_as_item=True)
-        if out is not None and not out.isEmpty():
-            parts.append(out)
-    return _union(parts)
+    files = [f for f in folder.files if f.roles["order"] and (f.roles["item"] or f.roles["product_id"])]
+    return _order_lines(folder.records(files, lambda f: f.roles | {"item": f.roles["item"] or f.roles["product_id"]})) if files else None
 
 
-def _basket_files(folder: CsvFolder) -> DataFrame | None:
-    parts = [basket_lines(folder.basket_text(p)) for p in folder.paths]
-    return _union([p for p in parts if not p.isEmpty()])
-
-
-def _union(parts: list[DataFrame]) -> DataFrame | None:
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+def _basket_files(folder: CsvFolder) -> DataFrame:
+    return basket_lines(folder.lines.select(F.col("file_name").alias("source_file"), (F.col("line_no") + 1).alias("line_no"), "text"))
 
-def load_csv_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """Order lines of the first CSV layout in `folder` that yields any line.
 
-    multiline: parse files whose quoted fields contain line breaks; each such
-    file is then read by a single task.
-    """
-    files = CsvFolder(spark, folder, multiline)
-    for attempt in (_star, _with_catalog, _line_files, _basket_files):
-        lines = attempt(files)
+def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines of the first CSV layout in `folder` that yields any line."""
+    files = CsvFolder(spark, folder)
+    for layout in (_star, _with_catalog, _line_files, _basket_files):
+        lines = layout(files)
         if lines is not None and not lines.isEmpty():
             return lines
     raise UnknownCsvLayoutError(f"no known CSV layout with any order line in {folder}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import clean_key, text_measure_or_one
 from cartlens.operators.joins import join_dimension
-from cartlens.sources.headers import standardize_lines
+from cartlens.sources.headers import order_lines
 from cartlens.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def load_line_files(pos_lines: DataFrame) -> DataFrame:
 
     Header roles resolve to invoice_no, description, unit_price and quantity.
     """
-    lines = standardize_lines(pos_lines, till_line_id())
+    lines = order_lines(pos_lines, till_line_id())
     if lines is None:
         raise ValueError("till export lines have no order or item column")
     return lines

@@ -89,7 +89,7 @@ def test_line_numbers_hold_across_file_splits(spark, tmp_path):
     assert got == want
 
 
-def test_quoted_line_breaks_with_multiline(spark, tmp_path):
+def test_quoted_line_breaks(spark, tmp_path):
     # Made-up till export whose descriptions contain quoted line breaks and commas.
     (tmp_path / "sales.csv").write_text(
         'invoice,description,price\n'
@@ -98,7 +98,7 @@ def test_quoted_line_breaks_with_multiline(spark, tmp_path):
         '2,"MUG, RED",2.5\n'
         '2,JAM,1\n'
     )
-    lines = load_csv_folder(spark, str(tmp_path), multiline=True)
+    lines = load_csv_folder(spark, str(tmp_path))
     got = sorted((r["order_id"], r["item_name"], r["price"], r["order_item_id"]) for r in lines.collect())
     assert got == [
         ("1", "MUG, RED", 2.5, "sales.csv:0"),
@@ -106,3 +106,25 @@ def test_quoted_line_breaks_with_multiline(spark, tmp_path):
         ("2", "JAM", 1.0, "sales.csv:3"),
         ("2", "MUG, RED", 2.5, "sales.csv:2"),
     ]
+
+
+def test_blank_first_lines_empty_files_and_part_folders(spark, tmp_path):
+    # Made-up exports: a blank first line, an empty file, a table in two parts, and an inch mark.
+    (tmp_path / "a b.csv").write_text("\n\ninvoice,description,price\n1,5\" PIPE,2\n1,JAM,x\n")
+    (tmp_path / "none.csv").write_text("")
+    (tmp_path / "more.csv").mkdir()
+    (tmp_path / "more.csv" / "part-0.csv").write_text("invoice,description,price\n2,JAM,3\n")
+    (tmp_path / "more.csv" / "part-1.csv").write_text("invoice,description,price\n2,\"TEA, \"\"GREEN\"\"\",4\n")
+    got = sorted((r["order_id"], r["item_name"], r["price"], r["order_item_id"]) for r in load_csv_folder(spark, str(tmp_path)).collect())
+    assert got == [
+        ("1", '5" PIPE', 2.0, "a b.csv:0"),
+        ("1", "JAM", 1.0, "a b.csv:1"),
+        ("2", "JAM", 3.0, "part-0.csv:0"),
+        ("2", 'TEA, "GREEN"', 4.0, "part-1.csv:0"),
+    ]
+
+
+def test_basket_file_with_a_blank_first_line(spark, tmp_path):
+    (tmp_path / "b.csv").write_text("\ntea,jam\n")
+    got = sorted((r["order_id"], r["item_name"]) for r in load_csv_folder(spark, str(tmp_path)).collect())
+    assert got == [("b.csv:transaction_2", "jam"), ("b.csv:transaction_2", "tea")]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.sources.basket_text import basket_lines, decode_text_files
-from cartlens.sources.headers import resolve_roles, standardize_lines
+from cartlens.sources.headers import resolve_roles, order_lines
 from cartlens.sources.till import clean_lines, coerce_measures, dedupe_catalog
 from cartlens.sources.star import star_lines
 
@@ -100,12 +100,12 @@ def test_decode_and_split_basket_text(spark):
 
 def test_product_id_can_stand_in_for_the_item(spark):
     df = spark.createDataFrame([("o1", "sku1"), ("o1", "sku2")], "order_id string, sku string")
-    lines = standardize_lines(df, F.lit("x"), allow_product_id_as_item=True)
+    lines = order_lines(df, F.lit("x"), item_roles=("item", "product_id"))
     assert sorted((r["item_name"], r["price"], r["quantity"]) for r in lines.collect()) == [
         ("sku1", 1.0, 1.0),
         ("sku2", 1.0, 1.0),
     ]
-    assert standardize_lines(df, F.lit("x")) is None
+    assert order_lines(df, F.lit("x")) is None
 
 
 def test_load_folder_errors(spark, tmp_path):
