@@ -1,14 +1,14 @@
 """Running counts of baskets per item pair while order lines stream in.
 
 Pairs need no per-order program: the stream's (order, item) pairs are
-de-duplicated within the lateness window, and a stream-stream self-join on the
-order id emits every pair of an order exactly once, when its second item
-arrives (a new line meets the earlier lines of its order in the join state,
-and two new lines meet each other once). Both stateful steps keep their state
-in Spark's state store and drop it once the ingested_at watermark is 100 days
-past, the stated bound for late lines. Each batch's pair counts are written
-into a folder named after the batch id (see basket_state), the current table
-is rewritten after every batch, and a restart resumes from the checkpoint.
+de-duplicated, and a stream-stream self-join on the order id emits every pair of an
+order exactly once, when its second item arrives (a new line meets the earlier lines
+of its order in the join state, and two new lines meet each other once). Both steps
+keep every order's distinct items in Spark's state store for good, so a line counts
+however late it comes; the state grows with the distinct (order, item) pairs. Each
+batch's pair counts are written into a folder named after the batch id (see
+basket_state), the current table is rewritten after every batch, and a restart
+resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -35,21 +35,11 @@ class PairDeltaSink(BasketDeltaSink):
     """Per-batch pair count changes from a de-duplicated stream self-join."""
 
     def changes(self, order_lines: DataFrame) -> DataFrame:
-        days = int(self.retention_days or 100)
-        lines = star_lines(order_lines, self.products, self.translation, keep=("ingested_at",)).select(
-            "order_id", "item_name", "ingested_at"
-        )
-        distinct = lines.withWatermark("ingested_at", f"{days} days").dropDuplicatesWithinWatermark(
-            ["order_id", "item_name"]
-        )
-        a = distinct.select(F.col("order_id").alias("_oa"), F.col("item_name").alias("x"), F.col("ingested_at").alias("_ta"))
-        b = distinct.select(F.col("order_id").alias("_ob"), F.col("item_name").alias("y"), F.col("ingested_at").alias("_tb"))
-        pairs = a.join(
-            b,
-            F.expr(
-                f"_oa = _ob AND x < y AND _tb BETWEEN _ta - INTERVAL {days} DAYS AND _ta + INTERVAL {days} DAYS"
-            ),
-        )
+        lines = star_lines(order_lines, self.products, self.translation).select("order_id", "item_name")
+        distinct = lines.dropDuplicates(["order_id", "item_name"])
+        a = distinct.select("order_id", F.col("item_name").alias("x"))
+        b = distinct.select(F.col("order_id").alias("_other"), F.col("item_name").alias("y"))
+        pairs = a.join(b, F.expr("order_id = _other AND x < y"))
         return pairs.select(F.array("x", "y").alias("items"), F.lit(1).cast("long").alias("delta"))
 
 
