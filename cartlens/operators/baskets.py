@@ -20,7 +20,7 @@ def distinct_order_items(lines: DataFrame) -> DataFrame:
 
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """Number of distinct items in every order, single-item orders included."""
-    return lines.groupBy("order_id").agg(F.count_distinct("item_name").alias("distinct_items"))
+    return lines.groupBy("order_id").agg(F.size(F.collect_set("item_name")).cast("long").alias("distinct_items"))
 
 
 def order_item_sets(lines: DataFrame) -> DataFrame:

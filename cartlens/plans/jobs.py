@@ -481,7 +481,7 @@ def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     order), then per (layout, size); the share divides by the layout's total.
     """
     lines = folder_src.union_sources(spark, data_dir)
-    per_order = lines.groupBy("layout", "order_id").agg(F.count_distinct("item_name").alias("distinct_items"))
+    per_order = lines.groupBy("layout", "order_id").agg(F.size(F.collect_set("item_name")).cast("long").alias("distinct_items"))
     sizes = per_order.groupBy("layout", "distinct_items").agg(F.count(F.lit(1)).alias("orders"))
     # A layout has as many size rows as its largest basket, so this window is small.
     total = F.sum("orders").over(Window.partitionBy("layout"))
