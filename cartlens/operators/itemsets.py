@@ -4,15 +4,16 @@ Support is freq / N over the N baskets, and a set is frequent when
 freq / N >= min_support, exactly: the least qualifying count is computed once
 with decimal arithmetic, then every comparison is on integers.
 
-Level k works on "occurrence rows": one row per basket and frequent (k-1)-set
-it contains, carrying the basket's items and the position of the set's last
-item. Extending a row by every later frequent item of its basket enumerates
-each candidate k-set of the basket exactly once. Candidates are pruned by the
-downward-closure rule (every (k-1)-subset frequent) before they are counted,
-and counting is a grouped count that combines map-side, so the shuffle per level
-is bounded by the number of distinct candidates per partition, not by rows.
-Hot items (one item in a tenth of all baskets) only make a hot group key, which
-the partial aggregation collapses before the shuffle.
+Infrequent items are dropped first, and equal baskets become one row with a
+weight. Level k then works on "occurrence rows": one row per distinct basket and
+frequent (k-1)-set it contains, carrying only the basket's items after the set's
+last one. Extending a row by each of those enumerates each candidate k-set of the
+basket exactly once. Candidates are pruned by the downward-closure rule (every
+(k-1)-subset frequent) before they are counted, and counting is a grouped sum that
+combines map-side, so the shuffle per level is bounded by the number of distinct
+candidates per partition, not by rows. Hot items (one item in a tenth of all
+baskets) only make a hot group key, which the partial aggregation collapses before
+the shuffle.
 
 Each level's occurrence rows are checkpointed, which cuts the lineage of the
 loop and lets a lost executor recompute one level rather than the whole run.
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 
 from cartlens.session import materialize
 
-# Frequent sets of one level are broadcast to the occurrence rows only up to
-# this many rows; beyond it the semi join shuffles instead.
-BROADCAST_SET_LIMIT = 2_000_000
+# Item sets of one level are broadcast to the occurrence rows only while their
+# items' text takes at most this many bytes; beyond it the semi join shuffles.
+BROADCAST_SET_BYTES = 32 << 20
 
 ITEMSETS_SCHEMA = "items array<string>, freq bigint, support double"
 
@@ -48,30 +49,32 @@ def min_support_count(min_support: float, n_baskets: int) -> int:
     return max(1, math.ceil(Decimal(repr(float(min_support))) * n_baskets))
 
 
-def _semi(rows: DataFrame, keys: DataFrame, on, n_keys: int) -> DataFrame:
-    k = F.broadcast(keys) if n_keys <= BROADCAST_SET_LIMIT else keys
-    return rows.join(k, on, "left_semi")
+def _extent(sets: DataFrame) -> tuple[int, int]:
+    """Rows of a table of item sets, and the bytes of their items with 16 more for each item."""
+    text = F.octet_length(F.array_join("items", "")) + 16 * F.size("items")
+    rows, size = sets.agg(F.count(F.lit(1)), F.sum(text)).first()
+    return rows, size or 0
+
+
+def _semi(rows: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """The rows whose items are one of the sets, which take `size` bytes."""
+    keys = sets.select("items")
+    return rows.join(F.broadcast(keys) if size <= BROADCAST_SET_BYTES else keys, "items", "left_semi")
 
 
 def _candidates(frequent: DataFrame, k: int) -> DataFrame:
-    """k-sets whose every (k-1)-subset is frequent, from the frequent (k-1)-sets.
+    """k-sets (k > 2) whose every (k-1)-subset is frequent, from the frequent (k-1)-sets.
 
     Two frequent sets sharing their first k-2 items join into one candidate; the
     remaining k-2 subsets (drop one of the shared items) are checked by a semi
     join each, expressed as one explode and a count.
     """
-    a = frequent.select(F.col("items").alias("a"))
-    b = frequent.select(F.col("items").alias("b"))
-    prefix_len = k - 2
-    if prefix_len > 0:
-        cond = (F.slice("a", 1, prefix_len) == F.slice("b", 1, prefix_len)) & (
-            F.element_at("a", k - 1) < F.element_at("b", k - 1)
-        )
-    else:
-        cond = F.element_at("a", 1) < F.element_at("b", 1)
-    joined = a.join(b, cond).select(F.concat("a", F.slice("b", k - 1, 1)).alias("cand"))
-    if k <= 2:
-        return joined.select(F.col("cand").alias("items"))
+    halves = frequent.select(F.slice("items", 1, k - 2).alias("shared"), F.element_at("items", k - 1).alias("last"))
+    joined = (
+        halves.join(halves.withColumnRenamed("last", "next"), "shared")
+        .where(F.col("last") < F.col("next"))
+        .select(F.concat("shared", F.array("last", "next")).alias("cand"))
+    )
     # Subsets that drop position i (1-based, i <= k-2) must be frequent too.
     subsets = joined.select(
         "cand",
@@ -80,14 +83,31 @@ def _candidates(frequent: DataFrame, k: int) -> DataFrame:
                 F.sequence(F.lit(1), F.lit(k - 2)),
                 lambda i: F.filter("cand", lambda _x, j: j != i - 1),
             )
-        ).alias("sub"),
+        ).alias("items"),
     )
-    ok = subsets.join(frequent.select(F.col("items").alias("sub")), "sub", "left_semi")
+    ok = subsets.join(frequent.select("items"), "items", "left_semi")
     return ok.groupBy("cand").agg(F.count(F.lit(1)).alias("_ok")).where(F.col("_ok") == k - 2).select(
         F.col("cand").alias("items")
     )
 
 
+def _weighted_baskets(basket_df: DataFrame, single: DataFrame, size: int) -> DataFrame:
+    """Distinct baskets of frequent items, (rest, weight), for baskets left with two or more."""
+    kept = _semi(basket_df.select("order_id", F.explode("items").alias("_item")).withColumn("items", F.array("_item")), single, size)
+    trimmed = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("_item")).alias("rest"))
+    return trimmed.where(F.size("rest") > 1).groupBy("rest").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def _extend(occurrences: DataFrame) -> DataFrame:
+    """Every occurrence row grown by each of its remaining items in turn."""
+    grown = occurrences.select("items", "rest", "weight", F.posexplode("rest").alias("_at", "_item"))
+    return grown.select(
+        F.concat("items", F.array("_item")).alias("items"),
+        F.slice("rest", F.col("_at") + 2, F.size("rest")).alias("rest"),
+        "weight",
+    )
+
+
 def frequent_itemsets(
     basket_df: DataFrame,
     min_support: float,
@@ -97,8 +117,8 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All item sets with freq / N >= min_support and at most max_len items.
 
-    basket_df holds (order_id, items) with items sorted and distinct; N is its
-    row count. max_len None or 0 grows the sets until no larger one is frequent.
+    basket_df holds (order_id, items), one row per order, with items sorted and
+    distinct; N is its row count. max_len None or 0 grows the sets until no larger one is frequent.
     Returns (items, freq, support) with items sorted by code point.
     """
     spark = basket_df.sparkSession
@@ -108,35 +128,28 @@ def frequent_itemsets(
         return spark.createDataFrame([], ITEMSETS_SCHEMA)
     c_min = min_support_count(min_support, n)
 
-    level1 = materialize(
+    single = materialize(
         basket_df.select(F.explode("items").alias("item"))
-        .groupBy("item")
+        .groupBy(F.array("item").alias("items"))
         .agg(F.count(F.lit(1)).alias("freq"))
         .where(F.col("freq") >= c_min)
     )
-    n_frequent = level1.count()
-    levels = [level1.select(F.array("item").alias("items"), "freq")]
-    if n_frequent == 0 or cap == 1:
+    levels = [single]
+    n_level, size = _extent(single)
+    if n_level == 0 or cap == 1:
         return _with_support(levels, n)
 
-    # Occurrence rows of level 1: every frequent item of every basket with its
-    # position. Baskets keep their full item arrays, so no step regroups items by
-    # order; infrequent items are skipped when a row is extended instead.
-    item_keys = level1.select(F.col("item"))
-    occurrences = _semi(
-        basket_df.select(F.col("items").alias("basket"), F.posexplode("items").alias("last", "item")),
-        item_keys,
-        "item",
-        n_frequent,
-    ).select("basket", "last", F.array("item").alias("items"))
-    frequent = levels[0]
+    start = _weighted_baskets(basket_df, single, size).withColumn("items", F.array().cast("array<string>"))
+    occurrences = _extend(materialize(start))
     k = 2
     while cap is None or k <= cap:
+        extended = _extend(occurrences)
+        counted_rows = extended
+        # Every pair of frequent items is a level-2 candidate, so only later
+        # levels build and check an explicit candidate set.
         if k > 2:
-            # Every pair of frequent items is a level-2 candidate, so only later
-            # levels build and check an explicit candidate set.
-            candidates = materialize(_candidates(frequent, k))
-            n_candidates = candidates.count()
+            candidates = materialize(_candidates(levels[-1], k))
+            n_candidates, size = _extent(candidates)
             if n_candidates == 0:
                 break
             if candidate_budget is not None and n_candidates > candidate_budget:
@@ -144,33 +157,16 @@ def frequent_itemsets(
                     f"level {k} has {n_candidates} candidate item sets, above the budget of "
                     f"{candidate_budget}; raise min_support or candidate_budget"
                 )
-        extended = occurrences.select(
-            "basket",
-            "items",
-            "last",
-            F.posexplode(F.slice("basket", F.col("last") + 2, F.size("basket") - F.col("last") - 1)).alias(
-                "step", "item"
-            ),
+            counted_rows = _semi(extended, candidates, size)
+        level = materialize(
+            counted_rows.groupBy("items").agg(F.sum("weight").alias("freq")).where(F.col("freq") >= c_min)
         )
-        # A set with an infrequent item cannot be frequent: drop such extensions
-        # before they are counted (a broadcast probe, no shuffle).
-        extended = _semi(extended, item_keys, "item", n_frequent).select(
-            "basket",
-            (F.col("last") + 1 + F.col("step")).alias("last"),
-            F.concat("items", F.array("item")).alias("items"),
-        )
-        counted_rows = extended if k == 2 else _semi(extended, candidates, "items", n_candidates)
-        level_k = materialize(
-            counted_rows.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= c_min)
-        )
-        n_level = level_k.count()
+        n_level, size = _extent(level)
         if n_level == 0:
             break
-        levels.append(level_k)
-        frequent = level_k
-        if cap is not None and k >= cap:
-            break
-        occurrences = materialize(_semi(extended, level_k.select("items"), "items", n_level))
+        levels.append(level)
+        if k != cap:
+            occurrences = materialize(_semi(extended.where(F.size("rest") > 0), level, size))
         k += 1
     return _with_support(levels, n)
 

@@ -1,15 +1,13 @@
 """Approximate answers with stated error bounds, for inputs too large to count exactly.
 
-approx_pair_support follows the sampling approach to association mining
-(Toivonen, VLDB 1996): mine pairs on a Bernoulli sample of baskets whose size
-the Hoeffding bound fixes for the requested error and failure probability,
-with the inclusion threshold halfway between the "must appear" and "must not
-appear" supports. When the data is smaller than the sample the bound needs,
-every basket is used and the counts are exact.
+approx_pair_support reads pair frequencies from Spark's mergeable frequent-items
+sketch, whose error is deterministic: no pair is ever counted on its own, and a
+task keeps a sketch of fixed size however many pairs there are.
 
 approx_low_price_cutoff uses Spark's Greenwald-Khanna percentile sketch, whose
 rank error is deterministic; approx_basket_count uses HyperLogLog++ for the
-distinct orders, merged from per-partition sketches.
+distinct orders, merged from per-partition sketches, and a sample of whole orders
+for the share that holds several items.
 """
 
 from __future__ import annotations
@@ -21,49 +19,40 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import baskets as basket_ops
 from cartlens.operators import pricing
-from cartlens.operators.itemsets import frequent_itemsets
 from cartlens.session import materialize
 from cartlens.sources import star as star_src
 from cartlens.sources import till as till_src
 
 
-def hoeffding_sample_size(epsilon: float, failure_probability: float, hypotheses: int) -> int:
-    """Baskets needed so every one of `hypotheses` supports is within epsilon, jointly."""
-    return math.ceil(math.log(2.0 * hypotheses / failure_probability) / (2.0 * epsilon * epsilon))
+# Pairs that one sketch tracks, and the most by which it overstates a pair, as a
+# share of the pair rows it has seen (3.5 by the size of its table of 65,536).
+TRACKED_PAIRS = 49_152
+SKETCH_ERROR = 3.5 / 65_536
 
 
-def approx_pair_support(
-    basket_df: DataFrame,
-    must_include: float = 0.01,
-    must_exclude: float = 0.009,
-    max_error: float = 0.001,
-    failure_probability: float = 1e-4,
-    seed: int = 17,
-) -> DataFrame:
+def approx_pair_support(basket_df: DataFrame, must_include: float = 0.01, max_error: float = 0.001) -> DataFrame:
     """(item_x, item_y, support_estimate) for frequent item pairs.
 
-    Pairs with support >= must_include appear, pairs below must_exclude do not,
-    and every estimate is within max_error, except with probability at most
-    failure_probability when the input is larger than the required sample.
+    Pairs with support >= must_include appear, pairs more than max_error below it do
+    not, and no estimate is more than max_error too high or at all too low. Large
+    baskets hold many pairs, so pairs are dealt over as many sketches as keep each
+    one's error within a quarter of max_error on average.
     """
-    n = basket_df.count()
-    threshold = (must_include + must_exclude) / 2.0
-    epsilon = min(max_error, (must_include - must_exclude) / 2.0)
-    # Union bound over at most all pairs of items that can reach the threshold in a sample.
-    max_items = max(2, int(basket_df.select(F.explode("items")).distinct().count()))
-    needed = hoeffding_sample_size(epsilon, failure_probability, max_items * (max_items - 1) // 2)
-    sample, size = basket_df, n
-    if n > needed:
-        drawn = materialize(basket_df.sample(withReplacement=False, fraction=min(1.0, 1.2 * needed / n), seed=seed))
-        drawn_size = drawn.count()
-        # The bound holds for the sample actually drawn only if it is large enough.
-        if drawn_size >= needed:
-            sample, size = drawn, drawn_size
-    sets = frequent_itemsets(sample, threshold, max_len=2, n_baskets=size)
-    return sets.where(F.size("items") == 2).select(
-        F.element_at("items", 1).alias("item_x"),
-        F.element_at("items", 2).alias("item_y"),
-        F.col("support").alias("support_estimate"),
+    pairs_held = F.size("items").cast("long") * (F.size("items") - 1) / 2
+    n, n_pairs = basket_df.agg(F.count(F.lit(1)), F.coalesce(F.sum(pairs_held), F.lit(0.0))).first()
+    sketches = max(1, math.ceil(4 * n_pairs * SKETCH_ERROR / (max_error * max(n, 1))))
+    first = basket_df.select("items", F.posexplode("items").alias("_at", "item_x"))
+    pairs = first.select("item_x", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("item_y"))
+    # The sketch takes text, and JSON keeps any two names apart.
+    keyed = pairs.select(F.to_json(F.array("item_x", "item_y")).alias("pair"))
+    found = keyed.groupBy(F.pmod(F.xxhash64("pair"), F.lit(sketches)).alias("sketch")).agg(
+        F.expr(f"approx_top_k(pair, {TRACKED_PAIRS}, {TRACKED_PAIRS})").alias("top")
+    )
+    support = found.select(F.inline("top")).select(
+        F.from_json("item", "array<string>").alias("items"), (F.col("count") / F.lit(float(n))).alias("support_estimate")
+    )
+    return support.where(F.col("support_estimate") >= must_include).select(
+        F.element_at("items", 1).alias("item_x"), F.element_at("items", 2).alias("item_y"), "support_estimate"
     )
 
 
@@ -74,20 +63,22 @@ def approx_low_price_cutoff(prices: DataFrame, percentile: float = 25.0, accurac
     )
 
 
-def approx_basket_count(lines: DataFrame, relative_sd: float = 0.005) -> DataFrame:
+def approx_basket_count(lines: DataFrame, relative_sd: float = 0.005, sampled_orders: int = 200_000) -> DataFrame:
     """One row: estimated distinct orders and multi-item baskets.
 
-    Distinct orders come from a HyperLogLog++ sketch (standard error
-    relative_sd). Telling a multi-item order from a single-item one needs a
-    per-order fact, so the basket count uses a per-order minimum and maximum
-    item, which combine map-side to one small row per order and partition; that
-    count is exact.
+    Distinct orders come from a HyperLogLog++ sketch (standard error relative_sd).
+    The share of them that hold two or more distinct items comes from about
+    sampled_orders whole orders, picked by a hash of the order id, so only those are
+    grouped; with 200,000 orders that share is off by about 0.1%.
     """
-    orders = lines.agg(F.approx_count_distinct("order_id", relative_sd).alias("unique_orders_estimate"))
-    per_order = lines.groupBy("order_id").agg(F.min("item_name").alias("_lo"), F.max("item_name").alias("_hi"))
-    multi = per_order.agg(F.count(F.when(F.col("_lo") < F.col("_hi"), True)).alias("basket_orders_estimate"))
-    return orders.crossJoin(multi).select(
-        F.col("unique_orders_estimate").cast("long"), F.col("basket_orders_estimate").cast("long")
+    orders = lines.agg(F.approx_count_distinct("order_id", relative_sd)).first()[0]
+    buckets = 1 << 30
+    picked = F.pmod(F.xxhash64("order_id"), F.lit(buckets)) < math.ceil(buckets * min(1.0, sampled_orders / max(orders, 1)))
+    per_order = lines.where(picked).groupBy("order_id").agg(F.min("item_name").alias("_lo"), F.max("item_name").alias("_hi"))
+    share = F.coalesce(F.avg((F.col("_lo") < F.col("_hi")).cast("double")), F.lit(0.0))
+    return per_order.agg(
+        F.lit(orders).cast("long").alias("unique_orders_estimate"),
+        F.round(share * orders).cast("long").alias("basket_orders_estimate"),
     )
 
 

@@ -191,14 +191,15 @@ def test_merge_breaks_ties_by_the_stated_columns(spark):
     assert got[("A1", 2)]["product_id"] == "p0"
 
 
-def test_sampled_pair_support_keeps_its_bounds(spark, sf01):
-    # Loose bounds make the required sample smaller than the data, so baskets are sampled.
+def test_pair_support_keeps_its_bounds_with_a_small_sketch(spark, sf01, monkeypatch):
+    # A sketch of 64 places (48 tracked) is much smaller than the number of pairs.
+    monkeypatch.setattr(approx, "TRACKED_PAIRS", 48)
+    monkeypatch.setattr(approx, "SKETCH_ERROR", 3.5 / 64)
     run = jobs.star_analysis(spark, sf01)
     n = run.basket_count
-    assert approx.hoeffding_sample_size(0.05, 1e-4, 50 * 49 // 2) < n
     est = {
         (r["item_x"], r["item_y"]): r["support_estimate"]
-        for r in approx.approx_pair_support(run.baskets, must_include=0.2, must_exclude=0.1, max_error=0.1).collect()
+        for r in approx.approx_pair_support(run.baskets, must_include=0.05, max_error=0.02).collect()
     }
     counts = {}
     for r in run.baskets.collect():
@@ -208,9 +209,19 @@ def test_sampled_pair_support_keeps_its_bounds(spark, sf01):
                 counts[(items[i], items[j])] = counts.get((items[i], items[j]), 0) + 1
     for pair, c in counts.items():
         s = c / n
-        if s >= 0.2:
+        if s >= 0.05:
             assert pair in est
-        if s < 0.1:
+        if s < 0.03:
             assert pair not in est
     for pair, e in est.items():
-        assert abs(e - counts[pair] / n) <= 0.1
+        assert abs(e - counts[pair] / n) <= 0.02
+
+
+def test_multi_item_share_from_a_sample_of_orders(spark):
+    # 40,000 orders, three quarters with two items; about 10,000 of them are looked at.
+    lines = spark.range(80_000).selectExpr(
+        "cast(id div 2 as string) as order_id", "if(id div 2 % 4 = 0, 'a', concat('i', id % 2)) as item_name"
+    )
+    got = approx.approx_basket_count(lines, sampled_orders=10_000).first()
+    assert abs(got["basket_orders_estimate"] - 30_000) <= 900
+    assert tuple(approx.approx_basket_count(lines.limit(0)).first()) == (0, 0)
