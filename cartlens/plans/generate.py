@@ -4,17 +4,17 @@ Everything is drawn from seeded hashes of (seed, key, tag), so the output does
 not depend on partitioning or task retries, and every step is a DataFrame
 expression: orders come from spark.range, categories from the category table.
 
-Catalog: categories are ranked by a seeded hash; the first four are popular
-(weight 1.7, 20 products), the next three rare (weight 0.5), the rest plain
-(weight 1.0); popular categories have 20 products, others 12. Each category
-gets a price band from 5-55 up to 90-900.
-
-Orders: 46% hold a planted pair (35% of those add one weighted pick), 22% a
-planted triple (a planted pair plus one more category), and 32% two to five
-distinct weighted picks (probabilities 0.45, 0.30, 0.18, 0.07). 8% gain two of
-the three rare categories. Each line is a uniform product of its category at
-a uniform price in the band; in the three cheapest categories 35% of lines are
-discounted by a uniform 15-40%.
+Catalog: categories are ranked by a seeded hash; the first tenth is popular
+(weight 1.7, 20 products each), the next twelfth rare (weight 0.5), the rest plain
+(weight 1.0); all but the popular ones have 12 products. Each category gets a price
+band from 5-55 up to 90-900.
+
+Orders: a table of patterns says which categories are planted together and in what
+share of orders; a third of those orders hold one more category. All other orders
+hold two to five categories picked by weight without replacement, fewer where the
+list is short. Some orders gain two rare categories. Each line is a uniform product
+of its category at a uniform price in the band; in the three cheapest categories
+some lines are discounted by a uniform 15-40%.
 """
 
 from __future__ import annotations
@@ -27,12 +27,8 @@ from cartlens.operators.ordering import with_position
 from cartlens.session import materialize
 from cartlens.sources.tables import read_table
 
-PLANTED_PAIRS = 9
-PLANTED_TRIPLES = 4
-POPULAR, RARE = 4, 3
-# Weighted picks are drawn with replacement from this many tickets per unit of weight.
-TICKETS_PER_WEIGHT = 10
-DRAWS_PER_ORDER = 24
+# Shares of all orders that the default patterns take, and the most for one pattern.
+PAIR_SHARE, TRIPLE_SHARE, LARGEST_SHARE = 0.40, 0.20, 0.25
 
 
 def _unit(seed: int, *parts) -> Column:
@@ -49,8 +45,10 @@ def generate_catalog(categories: DataFrame, seed: int = 42) -> DataFrame:
         "product_category_name_english",
         F.xxhash64(F.lit(seed), F.col("product_category_name"), F.lit("rank")).alias("_h"),
     )
+    n_categories = categories.count()
+    popular, rare = round(n_categories / 10), n_categories // 12
     ranked = with_position(ranked, [F.col("_h").asc(), F.col("product_category_name").asc()], name="category_rank")
-    weight = F.when(F.col("category_rank") <= POPULAR, 1.7).when(F.col("category_rank") <= POPULAR + RARE, 0.5).otherwise(1.0)
+    weight = F.when(F.col("category_rank") <= popular, 1.7).when(F.col("category_rank") <= popular + rare, 0.5).otherwise(1.0)
     low = F.lit(5.0) + F.floor(_unit(seed, F.col("product_category_name"), F.lit("low")) * 86)
     cats = ranked.select(
         "product_category_name",
@@ -83,87 +81,81 @@ def generate_catalog(categories: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
-def _patterns(cats: DataFrame) -> DataFrame:
-    """Planted pairs (ranks 8+2i, 9+2i) and triples (pair i plus rank 26+i) as (pattern, items)."""
-    base = POPULAR + RARE + 1
-    by_rank = cats.select("category_rank", "product_category_name").distinct()
-    pair_ranks = [(f"pair_{i}", [base + 2 * i, base + 2 * i + 1]) for i in range(PLANTED_PAIRS)]
-    triple_ranks = [
-        (f"triple_{i}", [base + 2 * i, base + 2 * i + 1, base + 2 * PLANTED_PAIRS + i]) for i in range(PLANTED_TRIPLES)
+def default_patterns(catalog: DataFrame) -> DataFrame:
+    """Pairs of plain categories, and triples of a pair and one more: (items, share of orders).
+
+    A third as many pairs as there are plain categories, and half as many triples.
+    """
+    plain = catalog.where("weight = 1.0").select("category_rank", "product_category_name").distinct()
+    names = [r[1] for r in plain.orderBy("category_rank").collect()]  # one short name per category
+    n_pairs = max(len(names) // 3, int(len(names) > 1))
+    pairs = [names[2 * i : 2 * i + 2] for i in range(n_pairs)]
+    triples = [pair + [extra] for pair, extra in zip(pairs[: (n_pairs + 1) // 2], names[2 * n_pairs :])]
+    rows = [
+        (sorted(items), min(LARGEST_SHARE, share / len(group)))
+        for group, share in ((pairs, PAIR_SHARE), (triples, TRIPLE_SHARE))
+        for items in group
     ]
-    spark = cats.sparkSession
-    rows = [(name, kind, i, r) for kind, group in (("pair", pair_ranks), ("triple", triple_ranks)) for i, (name, ranks) in enumerate(group) for r in ranks]
-    spec = spark.createDataFrame(rows, "pattern string, kind string, pattern_no int, category_rank int")
-    return spec.join(by_rank, "category_rank").groupBy("pattern", "kind", "pattern_no").agg(
-        F.array_sort(F.collect_list("product_category_name")).alias("items")
-    )
-
-
-def generate_orders(catalog: DataFrame, order_count: int, seed: int = 42) -> DataFrame:
-    """Star-layout order lines: (order_id, order_item_id, product_id, price)."""
+    return catalog.sparkSession.createDataFrame(rows, "items array<string>, share double")
+
+
+def generate_orders(
+    catalog: DataFrame,
+    order_count: int,
+    seed: int = 42,
+    patterns: DataFrame | None = None,
+    extra_share: float = 0.3,
+    rare_share: float = 0.08,
+    discount_share: float = 0.35,
+) -> DataFrame:
+    """Star-layout order lines: (order_id, order_item_id, product_id, price).
+
+    `patterns` holds (items, share): categories planted together and their share of
+    all orders; shares add up to at most 1. Without it, `default_patterns` are planted.
+    """
     spark = catalog.sparkSession
-    cats = catalog.select("product_category_name", "weight", "category_rank", "price_low", "price_high", "products_in_category").distinct()
-    patterns = _patterns(cats)
-    pairs = patterns.where(F.col("kind") == "pair").agg(
-        F.array_sort(F.collect_list(F.struct("pattern_no", "items"))).alias("_pairs")
-    )
-    triples = patterns.where(F.col("kind") == "triple").agg(
-        F.array_sort(F.collect_list(F.struct("pattern_no", "items"))).alias("_triples")
-    )
-    tickets = cats.select(
-        "product_category_name",
-        "category_rank",
-        F.explode(F.sequence(F.lit(1), (F.col("weight") * TICKETS_PER_WEIGHT).cast("int"))).alias("_t"),
-    ).agg(F.array_sort(F.collect_list(F.struct("category_rank", "product_category_name", "_t"))).alias("_tickets"))
-    rare = cats.where(
-        (F.col("category_rank") > POPULAR) & (F.col("category_rank") <= POPULAR + RARE)
-    ).agg(F.array_sort(F.collect_list("product_category_name")).alias("_rare"))
-    # Each of these is one row of bounded size (patterns, tickets, rare categories).
-    context = F.broadcast(pairs.crossJoin(triples).crossJoin(tickets).crossJoin(rare))
-    orders = spark.range(order_count).crossJoin(context)
+    cats = catalog.select("product_category_name", "weight", "price_low", "price_high", "products_in_category").distinct()
+    patterns = default_patterns(catalog) if patterns is None else patterns
+    planted = patterns.agg(F.array_sort(F.collect_list(F.struct("items", "share"))).alias("_planted"))
+    known = cats.agg(F.array_sort(F.collect_list(F.struct("product_category_name", "weight"))).alias("_known"))
+    # One row: the patterns and the category list.
+    orders = spark.range(order_count).crossJoin(F.broadcast(planted.crossJoin(known)))
     oid = F.col("id")
-    u_kind = _unit(seed, oid, F.lit("kind"))
-    draws = F.transform(
-        F.sequence(F.lit(1), F.lit(DRAWS_PER_ORDER)),
-        lambda i: F.element_at(
-            F.col("_tickets"),
-            (F.pmod(F.xxhash64(F.lit(seed), oid, F.lit("pick"), i), F.size("_tickets")) + 1).cast("int"),
-        )["product_category_name"],
-    )
-    u_k = _unit(seed, oid, F.lit("k"))
-    k = F.when(u_k < 0.45, 2).when(u_k < 0.75, 3).when(u_k < 0.93, 4).otherwise(5)
-    pair_items = F.element_at(
-        F.col("_pairs"), (F.pmod(F.xxhash64(F.lit(seed), oid, F.lit("pair")), F.lit(PLANTED_PAIRS)) + 1).cast("int")
-    )["items"]
-    triple_items = F.element_at(
-        F.col("_triples"), (F.pmod(F.xxhash64(F.lit(seed), oid, F.lit("triple")), F.lit(PLANTED_TRIPLES)) + 1).cast("int")
-    )["items"]
-    extra = F.when(_unit(seed, oid, F.lit("extra")) < 0.35, F.slice(draws, 1, 1)).otherwise(F.array().cast("array<string>"))
-    core = (
-        F.when(u_kind < 0.46, F.concat(pair_items, extra))
-        .when(u_kind < 0.68, triple_items)
-        .otherwise(F.slice(F.array_distinct(draws), 1, k))
-    )
-    rare_two = F.slice(
-        F.array_sort(
-            F.transform(
-                F.col("_rare"),
-                lambda c: F.struct(F.xxhash64(F.lit(seed), oid, F.lit("rare"), c).alias("h"), c.alias("c")),
-            )
+    none = F.array().cast("array<string>")
+
+    def by_chance(tag: str, categories: Column) -> Column:
+        """The categories in a random order in which heavier ones tend to come first."""
+        wait = lambda c: -F.log(1 - _unit(seed, oid, F.lit(tag), c["product_category_name"])) / c["weight"]
+        queue = F.array_sort(F.transform(categories, lambda c: F.struct(wait(c).alias("wait"), c["product_category_name"].alias("name"))))
+        return F.transform(queue, lambda q: q["name"])
+
+    # Patterns take consecutive stretches of [0, 1), each as long as its share.
+    point = _unit(seed, oid, F.lit("pattern"))
+    chosen = F.aggregate(
+        "_planted",
+        F.struct(F.lit(0.0).alias("end"), none.alias("items")),
+        lambda seen, p: F.struct(
+            (seen["end"] + p["share"]).alias("end"),
+            F.when((point >= seen["end"]) & (point < seen["end"] + p["share"]), p["items"]).otherwise(seen["items"]).alias("items"),
         ),
-        1,
-        2,
-    )
-    add_on = F.when(_unit(seed, oid, F.lit("addon")) < 0.08, F.transform(rare_two, lambda s: s["c"])).otherwise(
-        F.array().cast("array<string>")
+    )["items"]
+    orders = orders.select("id", "_known", chosen.alias("_pattern"), by_chance("pick", F.col("_known")).alias("_picks"))
+    spread = _unit(seed, oid, F.lit("size"))
+    size = F.when(spread < 0.4, 2).when(spread < 0.7, 3).when(spread < 0.9, 4).otherwise(5)
+    size = F.least(size, F.greatest(F.lit(2), F.floor(F.size("_known") / 4).cast("int")))
+    more = F.when(_unit(seed, oid, F.lit("extra")) < extra_share, 1).otherwise(0)
+    core = F.when(F.size("_pattern") == 0, F.slice("_picks", F.lit(1), size)).otherwise(
+        F.concat("_pattern", F.slice(F.array_except("_picks", "_pattern"), F.lit(1), more))
     )
+    rare_two = F.slice(by_chance("rare", F.filter("_known", lambda c: c["weight"] < 1)), 1, 2)
+    add_on = F.when(_unit(seed, oid, F.lit("addon")) < rare_share, rare_two).otherwise(none)
     with_items = orders.select(
         F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("order"), oid.cast("string"))).alias("order_id"),
         oid.alias("_oid"),
         F.concat(core, F.array_except(add_on, core)).alias("_cats"),
     )
     lines = with_items.select("order_id", "_oid", F.posexplode("_cats").alias("_pos", "product_category_name"))
-    cheap = cats.where(F.col("category_rank") > 0).select("product_category_name", "price_low").orderBy("price_low", "product_category_name").limit(3).select(
+    cheap = cats.select("product_category_name", "price_low").orderBy("price_low", "product_category_name").limit(3).select(
         "product_category_name", F.lit(True).alias("_cheap")
     )
     cat_facts = cats.join(cheap, "product_category_name", "left")
@@ -171,7 +163,7 @@ def generate_orders(catalog: DataFrame, order_count: int, seed: int = 42) -> Dat
     product_no = (F.pmod(F.xxhash64(F.lit(seed), F.col("_oid"), F.col("_pos"), F.lit("product")), F.col("products_in_category")) + 1).cast("int")
     base = F.col("price_low") + (F.col("price_high") - F.col("price_low")) * _unit(seed, F.col("_oid"), F.col("_pos"), F.lit("price"))
     discount = F.when(
-        F.coalesce(F.col("_cheap"), F.lit(False)) & (_unit(seed, F.col("_oid"), F.col("_pos"), F.lit("disc")) < 0.35),
+        F.coalesce(F.col("_cheap"), F.lit(False)) & (_unit(seed, F.col("_oid"), F.col("_pos"), F.lit("disc")) < discount_share),
         F.lit(0.60) + F.lit(0.25) * _unit(seed, F.col("_oid"), F.col("_pos"), F.lit("disc_amount")),
     ).otherwise(F.lit(1.0))
     out = priced.select(

@@ -15,21 +15,24 @@ from cartlens.sources.folder import load_folder
 from cartlens.sources.tables import read_table
 
 
-def test_generated_orders_carry_the_planted_pairs(spark, sf001):
-    catalog = generate.generate_catalog(read_table(spark, sf001, "category_translation"))
+@pytest.mark.parametrize("n_categories,min_lift", [(5, 1.05), (20, 1.5), (37, 1.5)])
+def test_generated_orders_carry_the_planted_pairs(spark, sf001, n_categories, min_lift):
+    categories = read_table(spark, sf001, "category_translation").orderBy("product_category_name").limit(n_categories)
+    catalog = generate.generate_catalog(categories)
     assert catalog.select("product_id").distinct().count() == catalog.count()
     per_cat = {r["product_category_name"]: r["n"] for r in catalog.groupBy("product_category_name").agg(F.count("*").alias("n")).collect()}
-    assert sorted(set(per_cat.values())) == [12, 20]
+    assert len(per_cat) == n_categories and set(per_cat.values()) <= {12, 20}
     orders = generate.generate_orders(catalog, 4000)
     again = generate.generate_orders(catalog.repartition(5), 4000)
     assert sorted(map(tuple, orders.collect())) == sorted(map(tuple, again.collect()))
     lines = orders.join(catalog.select("product_id", F.col("product_category_name").alias("item_name")), "product_id").select(
         "order_id", "item_name", "price", F.lit(1.0).alias("quantity"), F.col("order_item_id").cast("string")
     )
-    run = Analysis(lines, AnalysisParams(min_support=0.01, min_lift=1.5))
+    run = Analysis(lines, AnalysisParams(min_support=0.01, min_lift=min_lift))
     pairs = {(r["item_a"], r["item_b"]) for r in run.pair_rules.collect()}
-    planted = generate._patterns(catalog.select("product_category_name", "category_rank").distinct())
-    for r in planted.where("kind = 'pair'").collect():
+    planted = generate.default_patterns(catalog).where("size(items) = 2").collect()
+    assert planted
+    for r in planted:
         a, b = r["items"]
         assert (a, b) in pairs and (b, a) in pairs
 
