@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartlens.functions.numeric import lift_tier
 from cartlens.params import AnalysisParams
 from cartlens.plans.analysis import Analysis, AnalysisError
 
@@ -127,6 +128,67 @@ def test_strict_mode_reports_each_empty_stage(spark):
         Analysis(lines, AnalysisParams(min_support=0.2, min_lift=50.0), strict=True).rules
 
 
+def test_run_summary(run):
+    got = run.run_summary.first().asDict()
+    assert "wine" in got["top_rule"] and "cheese" in got.pop("top_rule")
+    assert got == {
+        "total_records": 27, "unique_orders": 12, "unique_categories": 6, "basket_orders": 10,
+        "frequent_itemsets": 12, "association_rules": 12, "low_price_cutoff": 3.75, "loss_leaders": 2,
+        "graph_rules": 6, "itemset_sizes": {"1": 6, "2": 5, "3": 1},
+    }
+
+
+def test_strongest_rule_and_digest(run):
+    top = run.strongest_rule.collect()
+    assert [tuple(r)[:5] for r in top] == [("wine", "cheese", 0.2, 1.0, 3.3333)]
+    text = {r["section"]: r["text"] for r in run.findings_digest.collect()}
+    assert set(text) == {"itemsets", "rules", "strongest_rules", "loss_leaders"}
+    assert text["itemsets"].startswith(
+        "12 frequent item sets (size 1: 6, size 2: 5, size 3: 1).\nLeading sets:\nbread (support 0.600)\nmilk (support 0.500)"
+    )
+    wine = "wine -> cheese (support 0.200, confidence 1.00, lift 3.33)"
+    assert text["rules"].startswith(f"12 association rules. First rules:\n{wine}")
+    assert text["strongest_rules"].startswith(f"Strongest rules by lift:\n{wine}")
+    assert "price cutoff of 3.75" in text["loss_leaders"] and "bread -> butter (average price 2.00, score 4.07)" in text["loss_leaders"]
+
+
+def test_recommendations(run):
+    def rows(df, *columns):
+        return [tuple(r) for r in df.orderBy("rank").select(*columns).collect()]
+
+    pair = ("rank", "item_a", "item_b", "category", "priority", "lift", "confidence", "support")
+    assert rows(run.rec_cross_sell, *pair) == [
+        (1, "wine", "cheese", "Cross-Sell", "High", 3.333, 1.0, 0.2),
+        (2, "cheese", "wine", "Cross-Sell", "High", 3.333, 0.667, 0.2),
+        (3, "butter", "bread", "Cross-Sell", "Medium", 1.667, 1.0, 0.4),
+        (4, "bread", "butter", "Cross-Sell", "Medium", 1.667, 0.667, 0.4),
+        (5, "jam", "butter", "Cross-Sell", "Medium", 1.667, 0.667, 0.2),
+    ]
+    assert rows(run.rec_bundle, *pair) == [
+        (1, "butter", "bread", "Bundle", "Medium", 1.667, 1.0, 0.4),
+        (2, "bread", "butter", "Bundle", "Medium", 1.667, 0.667, 0.4),
+        (3, "wine", "cheese", "Bundle", "High", 3.333, 1.0, 0.2),
+    ]
+    assert rows(run.rec_loss_leader, *pair, "average_price", "units", "loss_leader_score") == [
+        (1, "bread", "butter", "Loss Leader", "High", 1.667, 0.667, 0.4, 2.0, 11, 4.07),
+        (2, "bread", "butter, jam", "Loss Leader", "High", 1.667, 0.333, 0.2, 2.0, 11, 2.04),
+    ]
+    single = ("rank", "item", "category", "priority", "support")
+    assert rows(run.rec_inventory, *single) == [
+        (1, "bread", "Inventory", "Low", 0.6), (2, "milk", "Inventory", "Low", 0.5), (3, "butter", "Inventory", "Low", 0.4),
+    ]
+    assert rows(run.rec_multi_bundle, "rank", "itemset_label", "item_count", "category", "priority", "support") == [
+        (1, "bread, butter, jam", 3, "Multi-Bundle", "Medium", 0.2)
+    ]
+    for df in (run.rec_cross_sell, run.rec_bundle, run.rec_loss_leader, run.rec_inventory, run.rec_multi_bundle):
+        assert df.where("action is null or why is null or action = '' or why = ''").isEmpty()
+
+
+def test_lift_tiers_at_their_limits(spark):
+    lifts = spark.createDataFrame([(1.4999,), (1.5,), (1.9999,), (2.0,)], "lift double")
+    assert [r[0] for r in lifts.select(lift_tier("lift")).collect()] == ["Low", "Medium", "Medium", "High"]
+
+
 @pytest.mark.parametrize(
     "bad",
     [
