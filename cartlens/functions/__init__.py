@@ -1,6 +1,6 @@
 """Column-level functions shared by sources and operators."""
 
-from cartlens.functions.numeric import lift_tier, percent_text, round_half_even
+from cartlens.functions.numeric import lift_tier, round_half_even
 from cartlens.functions.text import (
     UNICODE_WHITESPACE,
     clean_key,
@@ -18,7 +18,6 @@ __all__ = [
     "lift_tier",
     "measure_or_one",
     "parse_plain_number",
-    "percent_text",
     "round_half_even",
     "text_measure_or_one",
     "ustrip",

@@ -22,9 +22,3 @@ def lift_tier(lift: Column | str) -> Column:
     """'High' for lift >= 2.0, 'Medium' for >= 1.5, else 'Low'."""
     x = F.col(lift) if isinstance(lift, str) else lift
     return F.when(x >= 2.0, "High").when(x >= 1.5, "Medium").otherwise("Low")
-
-
-def percent_text(c: Column | str, places: int = 1) -> Column:
-    """A share in [0, 1] written as a percentage, e.g. 0.4567 -> '45.7%'."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.concat(F.format_string(f"%.{places}f", round_half_even(x * 100.0, places)), F.lit("%"))

@@ -2,8 +2,8 @@
 
 Catalyst picks a broadcast side from file-size statistics, and a small sample
 of order lines can look smaller than a joined dimension, which would broadcast
-the growing fact table. Here the dimension is counted first: it is broadcast
-only under a row limit, and beyond it both sides are shuffled by key, with the
+the growing fact table. Here the dimension is measured first: it is broadcast
+only under a limit of rows and bytes, and beyond it both sides are shuffled by key, with the
 dimension as the hash-build side. Adaptive execution then splits the fact
 partition of a hot key (one product on a tenth of all lines) across tasks.
 """
@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows that may be broadcast to every task (a few tens of bytes each).
+# Dimension rows, and their bytes written as JSON, that may be broadcast to every executor.
 DIMENSION_BROADCAST_ROWS = 500_000
+DIMENSION_BROADCAST_BYTES = 64 << 20
 
 
 def join_dimension(
@@ -29,6 +30,8 @@ def join_dimension(
     The size check reads at most broadcast_rows + 1 rows of the dimension, so a
     huge dimension is not counted in full just to learn that it is too big.
     """
-    if dimension.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = dimension.limit(broadcast_rows + 1).agg(F.count(F.lit(1)), size).first()
+    if rows <= broadcast_rows and (size or 0) <= DIMENSION_BROADCAST_BYTES:
         return fact.join(F.broadcast(dimension), on, how)
     return fact.hint("merge").join(dimension, on, how)

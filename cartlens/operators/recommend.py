@@ -7,7 +7,7 @@ first, so they show the same digits as the numeric columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import lift_tier, round_half_even
@@ -204,7 +204,8 @@ def recommendations(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    # At most 16 rows, so one ordered window is cheap here.
-    return top_k(out, [F.col("_family").asc(), F.col("rank").asc()], 16, name="position").select(
+    # Each family holds only its few leading rows, so one ordered window is cheap here.
+    position = F.row_number().over(Window.orderBy("_family", "rank"))
+    return out.withColumn("position", position).select(
         *RECOMMENDATION_COLUMNS
     )

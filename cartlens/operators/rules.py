@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RULES_SCHEMA = "antecedent array<string>, consequent array<string>, support double, confidence double, lift double"
-
 
 def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """Rules A -> B with confidence = s(X) / s(A) >= min_confidence and lift = confidence / s(B)."""

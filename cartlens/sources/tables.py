@@ -11,8 +11,6 @@ TILL_TABLES = ("pos_lines", "sku_catalog")
 BASKET_TEXT_TABLES = ("basket_text",)
 
 # The order-lines schema every loader produces.
-LINES_SCHEMA = "order_id string, item_name string, price double, quantity double, order_item_id string"
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
