@@ -4,9 +4,11 @@ Equal vectors are one node. The graph starts from several random directions: nod
 are sorted along each, and every stretch of that order is compared within itself. Then,
 in each round, every node brings its neighbours and the nodes that have it as a
 neighbour together; neighbours of neighbours are likely to be neighbours, so their
-distances among themselves improve the graph. A query walks the graph from its own
-node, always on from the nearest nodes found so far, until nothing nearer turns up.
-Every row is in the graph; `degree` bounds its lists, not what a search can reach.
+distances among themselves improve the graph. Rounds go on until few edges change. A
+query walks the graph from its own node along edges in both directions, always on from
+the nearest nodes found so far, until nothing nearer turns up. It keeps more nodes the
+larger the table is, as near nodes lie further apart in a larger graph. Every row is in
+the graph; `degree` bounds its lists, not what a search can reach.
 
 Vectors that are null, all zero, or hold null or non-finite numbers take no part, nor
 do those whose length is not the most common one. Distances are Euclidean, in double
@@ -15,6 +17,8 @@ precision on the original numbers. Ties go to the smaller id.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,8 +74,14 @@ def _compare(sets: DataFrame, keep: int) -> DataFrame:
     return sets.select("members").mapInArrow(compare, _EDGE)
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = 24, rounds: int = 1, directions: int = 8, stretch: int = 4096, seed: int = 5) -> DataFrame:
-    """Edges (a, b, squared distance) from each node (id, v) to about its `degree` nearest."""
+def _both_ways(graph: DataFrame, keep: int, turn: int = 0) -> DataFrame:
+    """Each node's neighbours, and up to `keep` of the nodes that have it as a neighbour, other ones each turn."""
+    back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), F.xxhash64("a", "b", F.lit(turn)).alias("d"))
+    return graph.select("a", "b").union(_nearest(back, keep).select("a", "b")).distinct()
+
+
+def neighbour_graph(nodes: DataFrame, degree: int = 24, settled: float = 0.05, directions: int = 8, stretch: int = 4096, seed: int = 5) -> DataFrame:
+    """Edges (a, b, squared distance) from each node (id, v) to about its `degree` nearest; done when a round changes at most the share `settled` of them."""
     size = len((nodes.select("v").first() or [[]])[0])
     random = np.random.default_rng(seed)
     projected = F.array(*(
@@ -82,12 +92,13 @@ def neighbour_graph(nodes: DataFrame, degree: int = 24, rounds: int = 1, directi
     ranked = running_total(along, ["_way", "_along", "id"], "_one", "_rank")
     stretches = ranked.groupBy("_way", F.floor(F.col("_rank") / stretch)).agg(F.collect_list(F.struct("id", "v")).alias("members"))
     graph = materialize(_nearest(_compare(stretches, degree), degree))
-    for turn in range(rounds):
-        back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), F.xxhash64("a", "b", F.lit(turn)).alias("d"))
-        around = graph.select("a", "b").union(_nearest(back, degree).select("a", "b")).distinct()
-        sets = around.join(nodes, F.col("b") == F.col("id")).groupBy("a").agg(F.collect_list(F.struct("id", "v")).alias("members"))
-        graph = materialize(_nearest(graph.union(_compare(sets, degree // 2)), degree))
-    return graph
+    for turn in itertools.count():
+        sets = _both_ways(graph, degree, turn).join(nodes, F.col("b") == F.col("id")).groupBy("a").agg(F.collect_list(F.struct("id", "v")).alias("members"))
+        better = materialize(_nearest(graph.union(_compare(sets, degree // 2)), degree))
+        changed = better.join(graph, ["a", "b"], "left_anti").count()
+        graph = better
+        if changed <= settled * graph.count():
+            return graph
 
 
 def _distance(x: str, y: str) -> Column:
@@ -96,9 +107,12 @@ def _distance(x: str, y: str) -> Column:
 
 def nearest_neighbours(
     rows: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-    degree: int = 24, rounds: int = 1, pool: int = 160, steps: int = 4,
+    degree: int = 24, pool: int = 160,
 ) -> DataFrame:
-    """The `k` nearest other rows found for each row where `queries` holds: query_id, rank (from 1), the id column and score."""
+    """The `k` nearest other rows found for each row where `queries` holds: query_id, rank (from 1), the id column and score.
+
+    A search keeps the nearest `pool` nodes, or the square root of their number if that is more.
+    """
     vectors = rows.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), F.coalesce(queries, F.lit(False)).alias("asks"))
     usable = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     vectors = vectors.where(F.forall("v", usable) & F.exists("v", lambda x: x != 0))
@@ -112,21 +126,20 @@ def nearest_neighbours(
     few = materialize(few)
     if nodes.isEmpty():
         return rows.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    graph = neighbour_graph(nodes, degree, rounds)
+    pool = max(pool, math.isqrt(nodes.count()))
+    graph = materialize(_both_ways(neighbour_graph(nodes, degree), 2 * degree))
 
     asking = materialize(vectors.where("asks").join(first, ["name", "v"]).select("id", "node", F.col("v").alias("q")))
     starts = asking.select(F.col("node").alias("a"), F.col("q")).dropDuplicates(["a"])
     found = starts.select("a", F.col("a").alias("b"), F.lit(0.0).alias("d"))
     fresh = found
-    for _ in range(steps):
+    while not fresh.isEmpty():
         reached = fresh.select("a", F.col("b").alias("_at")).join(graph.select(F.col("a").alias("_at"), "b"), "_at").select("a", "b").distinct()
         reached = reached.join(found, ["a", "b"], "left_anti")
         near = reached.join(starts, "a").join(nodes, F.col("b") == F.col("id")).select("a", "b", _distance("q", "v").alias("d"))
         best = materialize(_nearest(found.union(near), pool))
         fresh = best.join(found, ["a", "b"], "left_anti")
         found = best
-        if fresh.isEmpty():
-            break
     pairs = asking.select(F.col("id").alias("query_id"), F.col("node").alias("a")).join(found, "a").join(few.withColumnRenamed("node", "b"), "b").where("id != query_id")
     order = Window.partitionBy("query_id").orderBy("d", "id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int"), F.col("id").alias(id_col), F.col("d").alias("score"))

@@ -75,3 +75,18 @@ def test_neighbours_recall_and_odd_vectors(spark):
         d[q] = np.inf
         hits += len(set(ids) & set(np.lexsort((np.arange(len(x)), d))[:10].tolist()))
     assert found[3][0] == 7 and len(found) == 15 and hits >= 0.9 * 150
+
+
+def test_walk_goes_on_until_nothing_nearer_turns_up(spark):
+    rows = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("embedding"))
+    got = neighbours.nearest_neighbours(rows, F.col("vec_id") == 200, k=20, degree=2, pool=21).collect()
+    assert {r.vec_id for r in got} == {*range(190, 211)} - {200}
+
+
+def test_graph_rounds_go_on_until_few_edges_change(spark):
+    x = np.random.default_rng(6).standard_normal((1500, 8)).round(3)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    graph = neighbours.neighbour_graph(nodes, degree=12, directions=3, stretch=50).collect()
+    d = ((x[:, None] - x[None]) ** 2).sum(2) + np.diag(np.full(len(x), np.inf))
+    near = np.argsort(d, axis=1)[:, :12]
+    assert sum(r.b in near[r.a] for r in graph) >= 0.9 * near.size
