@@ -1,4 +1,4 @@
-"""Byte-pair token ids of whole texts, with a cache of words."""
+"""Byte-pair token ids of whole texts, with a cache of words. Added tokens, such as <|endoftext|>, are one id each."""
 
 from __future__ import annotations
 
@@ -29,9 +29,11 @@ class Tokens(dict):
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
+        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})" if longest_first else "((?!))")
         byte = _byte_of_char()
-        ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in self.added}
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def pack(self, text: str) -> bytes:
@@ -45,7 +47,11 @@ class Tokens(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        """Packed ids of a whole text. Strings of special tokens are ordinary text."""
+        """Packed ids of a whole text. The texts between added tokens are split into words on their own."""
+        return b"".join(self.added[part] if i % 2 else self.between(part) for i, part in enumerate(self.marks.split(text)))
+
+    def between(self, text: str) -> bytes:
+        """Packed ids of a text without added tokens."""
         if _ODD_SPACE.search(text):
             return self.pack(text)
         first, *rest = text.split(" ")

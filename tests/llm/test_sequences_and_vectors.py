@@ -25,6 +25,8 @@ def test_every_id_is_packed_once(spark, tokenizer):
     reference = Tokenizer.from_file(tokenizer)
     rnd = random.Random(2)
     texts = [None, "", " ", "a  b", "a \n b ", "é  x", "it's 12 ok!"] + ["".join(rnd.choice("ab \n.é1'") for _ in range(rnd.randrange(900))) for _ in range(60)]
+    # Made up for the test: texts that hold the mark between documents.
+    texts += ["<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|><|endoftext|>\n b", "  <|endoftext|>  <|endoftext", "<<|endoftext|>>"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = packing.pack(packing.token_pieces(rows, tokenizer, window=128), window=128).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
