@@ -1,7 +1,8 @@
 """A text corpus made ready for training: five stages, each over all that the one before kept.
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last
-return the columns of `docs`. `run` writes each result as Parquet into the session's
+return the columns of `docs`. Stages that look documents up again number the rows first,
+so that rows whose doc_id is null or repeated are documents of their own. `run` writes each result as Parquet into the session's
 shared checkpoint folder and reads it back as the next stage's input.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import decontaminate, language_id, ngram_join, packing, repeats
 from cartlens.llm.queries import tokenizer_file
-from cartlens.session import run_output_dir
+from cartlens.session import materialize, run_output_dir
 
 #: Below this share of known n-grams a text is in none of the learnt languages.
 LEAST_LANGUAGE_SCORE = 0.1
@@ -20,6 +21,12 @@ LEAST_LANGUAGE_SCORE = 0.1
 REPEAT_BYTES = 50
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a unique `_row` that rises with doc_id; rows without one come last."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    return materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts in no language that the labelled documents teach."""
     found = language_id.identify(docs, F.lit(True))
@@ -28,25 +35,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates (five-word shingles, at least 80% alike)."""
-    classes = ngram_join.near_duplicates(docs, size=5, percent=80)
-    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    classes = ngram_join.near_duplicates(rows, size=5, percent=80, id_col="_row")
+    later = classes.where(F.col("_row") != F.col("component_id")).select("_row")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings that an earlier document holds; documents with nothing left go."""
-    cut = repeats.without_repeats(docs, REPEAT_BYTES)
-    changed = cut.where("size(removed) > 0").select("doc_id", repeats.readable("kept").alias("_text"))
+    rows = _numbered(docs)
+    cut = repeats.without_repeats(rows, REPEAT_BYTES, id_col="_row")
+    changed = cut.where("size(removed) > 0").select("_row", repeats.readable("kept").alias("_text"))
     text = F.coalesce("_text", "text")
-    out = docs.join(changed, "doc_id", "left").where("_text is null or trim(_text) != ''").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
+    out = rows.join(changed, "_row", "left").where("_text is null or trim(_text) != ''").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
     return out.select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    hit = decontaminate.contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    hit = decontaminate.contamination(rows, items, id_col="_row").where("n_hit > 0").select("_row")
+    return rows.join(hit, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
