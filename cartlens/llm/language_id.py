@@ -34,11 +34,11 @@ _LETTERS = np.array([c if c >= 128 or chr(c).isalpha() else 32 for c in LOWER.to
 
 
 def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Four-byte n-grams of each row with a space before and after, and each row's first n-gram."""
+    """Four-byte n-grams of each row with spaces before and after, and each row's first n-gram."""
     n = len(offsets) - 1
-    spaced = np.full(len(data) + 3 * n + 1, 32, np.uint32)
+    spaced = np.full(len(data) + 3 * n + 2, 32, np.uint32)
     inside = np.zeros(len(spaced), bool)
-    start = offsets[:-1] + 3 * np.arange(n) + 1
+    start = offsets[:-1] + 3 * np.arange(n) + 2
     edge = np.zeros(len(spaced) + 1, np.int8)
     np.add.at(edge, start, 1)
     np.add.at(edge, start + np.diff(offsets), -1)
@@ -46,7 +46,8 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     spaced[inside] = _LETTERS[data]
     size = len(spaced) - 3
     gram = spaced[:size] << 24 | spaced[1 : size + 1] << 16 | spaced[2 : size + 2] << 8 | spaced[3:]
-    return gram, np.minimum(start - 1, max(0, size - 1))
+    # A row owns all n-grams that hold a letter of it, from the one with two spaces before its first.
+    return gram, start - 2
 
 
 def _useful(gram: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", s
         for slot in _slots(gram[has[:, k]]):
             table[k // 64, slot.astype(np.int64)] |= np.uint64(1 << (k % 64))
     filled = [float(((table[k // 64] >> np.uint64(k % 64)) & np.uint64(1)).mean()) for k in range(len(languages))]
-    return {"languages": languages, "most": languages.index(max(rows, key=lambda k: (rows[k], k))), "table": table, "false": np.array(filled) ** _HASHES}
+    return {"languages": languages, "most": languages.index(min(languages, key=lambda k: (-rows[k], k))), "table": table, "false": np.array(filled) ** _HASHES}
 
 
 def predict(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm import blocks as B
-from cartlens.llm.text import Lookup, Spans, distinct, flat, steps
+from cartlens.llm.text import Lookup, Spans, distinct, flat, mix, steps
 from cartlens.session import materialize
 
 _PARSE, _DICTIONARY = 0, 1
@@ -69,7 +69,8 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, min_bytes: int):
         starts, ends, row = (np.repeat(x, pieces) for x in (starts, ends, row))
         starts = starts + part * _LONGEST
         ends = np.minimum(ends, starts + _LONGEST)
-    return starts, ends - starts, trigger[starts] >> _KEY_BITS, spans.hash(starts, ends - 1 + min_bytes) >> _KEY_BITS, row
+    # The smallest of many hashes crowd at the low end; mixed again, they spread evenly over the buckets.
+    return starts, ends - starts, mix(trigger[starts]) >> _KEY_BITS, spans.hash(starts, ends - 1 + min_bytes) >> _KEY_BITS, row
 
 
 def _parsed(table: pa.Table, min_bytes: int):

@@ -135,6 +135,18 @@ def test_languages_on_held_out_texts(spark):
     assert next(r for r in got if r.doc_id == 102).lang_pred in words
 
 
+def test_a_prediction_depends_on_its_own_text_only(spark):
+    rnd = random.Random(5)
+    words = {"en": ["the", "house", "would"], "de": ["der", "hause", "würde"]}
+    rows = [(i, lang, " ".join(rnd.choice(words[lang]) for _ in range(rnd.randint(1, 3)))) for i, lang in enumerate(["en", "de"] * 60)]
+    rows += [(200 + i, None, t) for i, t in enumerate(["d", "t", "de", "th", "", "h"])]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language_id.learn(table)
+    orders = [table.coalesce(1).sortWithinPartitions(key) for key in (F.col("doc_id"), F.col("doc_id").desc(), F.crc32("text"))] + [table.repartition(7)]
+    results = [{r.doc_id: (r.lang_pred, r.score) for r in language_id.predict(t, model).collect()} for t in orders]
+    assert all(r == results[0] for r in results)
+
+
 def test_shards_are_even_and_gapless(spark, docs, texts):
     rows = spark.createDataFrame([(i, "w" * (i % 50)) for i in range(2000)] + [(5000 + i, "same") for i in range(900)], "doc_id long, text string")
     got = sharding.shard_documents(rows).collect()
