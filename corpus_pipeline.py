@@ -22,15 +22,21 @@ REPEAT_BYTES = 50
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a unique `_row` that rises with doc_id; rows without one come last."""
+    """The rows with a unique `_row` that rises with doc_id; rows without one come last.
+
+    Ids that are already unique serve as they are, which spares sorting and storing all texts.
+    """
+    if docs.groupBy(F.col("doc_id").cast("long").alias("id")).count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text")
     return materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts in no language that the labelled documents teach."""
-    found = language_id.identify(docs, F.lit(True))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_doc"), "lang", "text")  # the documents' own columns may share names with the result's
+    found = language_id.identify(rows, F.lit(True))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_doc.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

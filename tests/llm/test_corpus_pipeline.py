@@ -30,3 +30,10 @@ def test_benchmark_text_goes_and_clean_rows_stay(spark, tmp_path):
     docs = _docs(spark, [(None, "x " + PASSAGE), (None, "clean"), (3, PASSAGE), (3, "also clean")])
     kept = corpus_pipeline.drop_benchmark_documents(spark, docs, str(tmp_path)).collect()
     assert sorted(r.text for r in kept) == ["also clean", "clean"]
+
+
+def test_columns_named_like_results_are_kept(spark):
+    rows = [(i, "the house would stand there", "en", 7.5, "mine") for i in range(6)] + [(9, "123", "en", 7.5, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert len(kept) == 6 and {(r.score, r.lang_pred) for r in kept} == {(7.5, "mine")}
