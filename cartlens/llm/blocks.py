@@ -63,11 +63,11 @@ def split_parts(data: bytes) -> list[bytes]:
     return parts
 
 
-def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, level: int = 1) -> DataFrame:
     """Pack rows with a string column `text` into checkpointed blocks (block, data).
 
     A block ends once it holds `block_bytes` of text, so only a single longer text
-    makes a larger one.
+    makes a larger one. A higher compression `level` pays where blocks are shuffled often.
     """
     schema = pa.schema([("block", pa.int64()), ("data", pa.binary())])
 
@@ -77,7 +77,7 @@ def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 
         def block():
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))) as out:
                 out.write_table(pa.Table.from_batches(held).combine_chunks())
             return pa.record_batch([pa.array([part + count]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], schema=schema)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import chat_tree, context_tree, decontaminate, language_id, license_scan, neighbours, ngram_join, packing, repeats, sharding
+from cartlens.llm import chat_tree, context_tree, decontaminate, language_id, license_scan, neighbours, ngram_join, packing, repeats, sharding, vector_codes
+from cartlens.operators.joins import join_dimension
 from cartlens.session import materialize
 
 
@@ -107,3 +109,14 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, with the error of each and of all that share its label."""
+    found, books = vector_codes.compress(_table(spark, data_dir, "embeddings"), keep=("label",))
+    found = materialize(found)
+    most = F.lit((1 << 63) - 1).cast("decimal(38,0)")
+    by_label = found.groupBy(F.col("label").alias("_label")).agg(F.least(F.sum(F.col("error").cast("decimal(38,0)")), most).cast("long").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = join_dimension(found, by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

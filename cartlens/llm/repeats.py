@@ -163,7 +163,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id"
     Returns the id column, n_bytes, removed (array of [start, end) byte spans) and
     kept (the other bytes, joined). `min_bytes` is at least 16.
     """
-    blocks = B.document_blocks(B.with_ids(docs, id_col, text_col), block_bytes)
+    blocks = B.document_blocks(B.with_ids(docs, id_col, text_col), block_bytes, level=6)
     n_buckets = 2 * B.bucket_count(blocks)  # a bucket's suffix array takes several times its text
 
     def parse(table: pa.Table, n: int):
