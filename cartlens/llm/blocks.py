@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.text import give_back
 from cartlens.session import materialize
 
 BLOCK_BYTES = 16 << 20
@@ -95,6 +96,8 @@ def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, level: int
                     held, size, count = [], 0, count + 1
         if held:
             yield block()
+        held = []
+        give_back()
 
     packed = docs.mapInArrow(build, "block long, data binary")
     return materialize(packed)
@@ -115,6 +118,7 @@ def ask(
             for block, data in zip(batch.column("block").to_pylist(), batch.column("data"), strict=True):
                 for kind, bucket, packed in keys(opened(data.as_py()), n_buckets):
                     yield pa.record_batch([[block], pa.array([kind], pa.int32()), pa.array([bucket], pa.int32()), [packed]], schema=schema)
+                give_back()
 
     return blocks.mapInArrow(send, "block long, kind int, bucket int, data binary")
 
@@ -124,6 +128,7 @@ def answer(questions: DataFrame, resolve: Callable[[int, list[bytes]], list[byte
 
     def group(table: pa.Table) -> pa.Table:
         data = resolve(table.column("kind")[0].as_py(), table.column("data").to_pylist())
+        give_back()
         return pa.table([table.column("block"), table.column("kind"), table.column("bucket"), pa.array(data, pa.binary())], names=table.column_names)
 
     return questions.groupBy("kind", "bucket").applyInArrow(group, "block long, kind int, bucket int, data binary")
@@ -140,6 +145,7 @@ def finish(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, dict]
         made = [use(opened(x.as_py()), found) for x in left.column("data")]
         if keep_block:
             made = [x.add_column(0, "block", [pa.array([b] * len(x), pa.int64())]) for b, x in zip(left.column("block").to_pylist(), made, strict=True)]
+        give_back()
         return pa.concat_tables(made)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)

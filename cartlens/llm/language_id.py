@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.text import LOWER, flat, steps
+from cartlens.llm.text import LOWER, flat, give_back, steps
 
 SLOT_BITS = 20
 _HASHES = 3
@@ -67,18 +67,23 @@ def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", s
     if not languages:
         return {"languages": []}
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, sample_rows / rows[k]))))
-    sample = labelled.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    # A text is drawn with all its copies. It is read once and weighs as many times, so the bound holds whatever repeats.
+    sample = labelled.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).groupBy("lang", "text").agg(F.count("*").alias("copies"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat(batch.column("text"))
-            lang = np.array(batch.column("lang").to_pylist(), object)
+            lang, copies = np.array(batch.column("lang").to_pylist(), object), batch.column("copies").to_numpy()
             for i, j in steps(offsets):
                 gram, first = _ngrams(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
                 ends = np.r_[first[1:], len(gram)]
                 for name in set(lang[i:j]):
-                    own = np.concatenate([gram[first[r] : ends[r]] for r in np.flatnonzero(lang[i:j] == name)])
-                    keys, n = np.unique(own[_useful(own)], return_counts=True)
+                    rows = np.flatnonzero(lang[i:j] == name)
+                    own = np.concatenate([gram[first[r] : ends[r]] for r in rows])
+                    weight = np.repeat(copies[i:j][rows], (ends - first)[rows])
+                    useful = _useful(own)
+                    keys, at = np.unique(own[useful], return_inverse=True)
+                    n = np.bincount(at, weight[useful], len(keys)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
     counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("gram").pivot("lang", languages).sum("n").toPandas().fillna(0)
@@ -122,6 +127,7 @@ def predict(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
                 best[i:j] = np.where(right.max(0) > 0, right.argmax(0), model["most"])
                 score[i:j] = np.minimum(1, right.max(0))
             yield pa.StructArray.from_arrays([pa.array(best), pa.array(score)], names=["lang", "score"])
+        give_back()
 
     # The letters decide first; texts without any are not looked up.
     letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))

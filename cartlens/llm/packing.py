@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.numbering import number_within
+from cartlens.llm.text import give_back
 from cartlens.llm.tokens import Tokens
 
 
@@ -50,6 +51,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: in
                         pieces.append(ids[4 * s : 4 * (s + window)])
                 columns = [part.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, total, map(zlib.crc32, pieces))), pa.array(pieces, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=[id_col, "start", "length", "doc_tokens", "ids_crc32", "ids"])
+        del tokens
+        give_back()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, docs[text_col].cast("string")).mapInArrow(cut, f"`{id_col}` {kind}, start long, length long, doc_tokens long, ids_crc32 long, ids binary")

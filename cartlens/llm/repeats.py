@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm import blocks as B
@@ -157,11 +157,12 @@ def _resolve_dictionary(data: list[bytes], min_bytes: int) -> list[bytes]:
     return [B.pack(x) for x in np.split(found[back], np.cumsum(sizes)[:-1])]
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES, as_text: bool = False) -> DataFrame:
     """What is left of each document once passages that earlier documents hold are gone.
 
     Returns the id column, n_bytes, removed (array of [start, end) byte spans) and
-    kept (the other bytes, joined). `min_bytes` is at least 16.
+    kept (the other bytes, joined; with `as_text` a string, without what a cut has left
+    of split characters). `min_bytes` is at least 16.
     """
     blocks = B.document_blocks(B.with_ids(docs, id_col, text_col), block_bytes, level=6)
     n_buckets = 2 * B.bucket_count(blocks)  # a bucket's suffix array takes several times its text
@@ -233,22 +234,14 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id"
                 n_bytes.append(b - a)
                 removed.append([{"start": int(s), "end": int(e)} for s, e in zip(edge[::2], edge[1::2], strict=True)])
                 kept.append(piece[a:b][~covered[a:b]].tobytes() if len(edge) else piece[a:b].tobytes())
-        return pa.table({"id": table.column("id"), "n_bytes": pa.array(n_bytes, pa.int64()), "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), "kept": pa.array(kept, pa.binary())})
+        if as_text:
+            kept = [x.decode("utf-8", "ignore") for x in kept]
+        return pa.table({"id": table.column("id"), "n_bytes": pa.array(n_bytes, pa.int64()), "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
 
-    done = B.finish(blocks, first.unionByName(second), cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    done = B.finish(blocks, first.unionByName(second), cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept " + ("string" if as_text else "binary"))
     return done.select(B.real_id().alias(id_col), "n_bytes", "removed", "kept")
 
 
 def _joined(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """One 64-bit name for a (trigger, phrase) pair of 40 bits each."""
     return (trigger << np.uint64(24)) ^ (phrase * np.uint64(0x9E3779B97F4A7C15))
-
-
-def readable(column: str) -> Column:
-    """Bytes as text, without what a cut has left of split characters."""
-
-    @F.arrow_udf("string")
-    def decode(data: pa.Array) -> pa.Array:
-        return pa.array([x.as_py().decode("utf-8", "ignore") if x.is_valid else None for x in data], pa.string())
-
-    return decode(F.col(column))

@@ -7,6 +7,7 @@ ASCII bytes separate words, so working on UTF-8 bytes never splits a character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,13 @@ _TABLE = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtyp
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def give_back() -> None:
+    """Return freed memory to the system, which a reused worker would otherwise hold on to beside the next task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a string column and its n + 1 row offsets; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -123,18 +131,17 @@ class Lookup:
 
     def __init__(self, keys: np.ndarray):
         self.tables = []
-        place = np.arange(len(keys))
+        place = np.arange(len(keys), dtype=np.int32)
         while len(keys):
-            bits = max(4, int(len(keys) * 3).bit_length())
+            bits = max(4, int(len(keys) * 2).bit_length())
             slot = self._slot(keys, bits)
-            table = np.full(1 << bits, -1, np.int64)
+            table = np.full(1 << bits, -1, np.int32)
             table[slot] = np.arange(len(keys))
             held = np.full(1 << bits, ~keys[0], np.uint64)
             won = table[slot]
             held[slot] = keys[won]
-            at = np.full(1 << bits, -1, np.int32)
-            at[slot] = place[won]
-            self.tables.append((bits, held, at))
+            table[slot] = place[won]
+            self.tables.append((bits, held, table))
             left = won != np.arange(len(keys))
             keys, place = keys[left], place[left]
 

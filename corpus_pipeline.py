@@ -50,8 +50,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings that an earlier document holds; documents with nothing left go."""
     rows = _numbered(docs)
-    cut = repeats.without_repeats(rows, REPEAT_BYTES, id_col="_row")
-    changed = cut.where("size(removed) > 0").select("_row", repeats.readable("kept").alias("_text"))
+    cut = repeats.without_repeats(rows, REPEAT_BYTES, id_col="_row", as_text=True)
+    changed = cut.where("size(removed) > 0").select("_row", F.col("kept").alias("_text"))
     text = F.coalesce("_text", "text")
     out = rows.join(changed, "_row", "left").where("_text is null or trim(_text) != ''").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
     return out.select(docs.columns)
