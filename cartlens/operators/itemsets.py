@@ -26,7 +26,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.session import materialize
@@ -126,18 +126,26 @@ def frequent_itemsets(
     n = basket_df.count() if n_baskets is None else n_baskets
     if n == 0:
         return spark.createDataFrame([], ITEMSETS_SCHEMA)
-    c_min = min_support_count(min_support, n)
+    levels = mine_levels(basket_df, F.lit(min_support_count(min_support, n)), cap, candidate_budget)
+    return with_support(levels, F.lit(float(n)))
+
 
+def mine_levels(basket_df: DataFrame, least: Column, cap: int | None = None, candidate_budget: int | None = None) -> list[DataFrame]:
+    """The frequent sets (items, freq) of one item, two items and so on, up to `cap` items.
+
+    `least` is the smallest count that makes a set frequent. It may depend on `items`, as
+    long as no set asks for less than its subsets do.
+    """
     single = materialize(
         basket_df.select(F.explode("items").alias("item"))
         .groupBy(F.array("item").alias("items"))
         .agg(F.count(F.lit(1)).alias("freq"))
-        .where(F.col("freq") >= c_min)
+        .where(F.col("freq") >= least)
     )
     levels = [single]
     n_level, size = _extent(single)
     if n_level == 0 or cap == 1:
-        return _with_support(levels, n)
+        return levels
 
     start = _weighted_baskets(basket_df, single, size).withColumn("items", F.array().cast("array<string>"))
     occurrences = _extend(materialize(start))
@@ -159,7 +167,7 @@ def frequent_itemsets(
                 )
             counted_rows = _semi(extended, candidates, size)
         level = materialize(
-            counted_rows.groupBy("items").agg(F.sum("weight").alias("freq")).where(F.col("freq") >= c_min)
+            counted_rows.groupBy("items").agg(F.sum("weight").alias("freq")).where(F.col("freq") >= least)
         )
         n_level, size = _extent(level)
         if n_level == 0:
@@ -168,15 +176,16 @@ def frequent_itemsets(
         if k != cap:
             occurrences = materialize(_semi(extended.where(F.size("rest") > 0), level, size))
         k += 1
-    return _with_support(levels, n)
+    return levels
 
 
-def _with_support(levels: list[DataFrame], n: int) -> DataFrame:
+def with_support(levels: list[DataFrame], n: Column) -> DataFrame:
+    """All levels in one table, with support = freq / n."""
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
     return out.select(
-        "items", F.col("freq").cast("long").alias("freq"), (F.col("freq") / F.lit(float(n))).alias("support")
+        "items", F.col("freq").cast("long").alias("freq"), (F.col("freq") / n).alias("support")
     )
 
 

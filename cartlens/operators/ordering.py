@@ -37,6 +37,18 @@ def itemset_order() -> list[Column]:
     return [F.col("support").desc(), F.col("item_count").desc(), F.col("itemset_label").asc()]
 
 
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
+    """A value that orders exactly as numerator / denominator does, where doubles could tie or swap close ones.
+
+    The whole part and the next 62 binary digits tell any two ratios apart whose
+    denominators are below 2^31. The numerator is a non-negative long.
+    """
+    div = lambda a, b: F.call_function("div", a, b)
+    n, d = numerator.cast("long"), denominator.cast("long")
+    rest = F.shiftleft(n % d, 31)
+    return F.struct(div(n, d).alias("whole"), div(rest, d).alias("upper"), div(F.shiftleft(rest % d, 31), d).alias("lower"))
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based int column numbering the rows of `df` in `order`.
 

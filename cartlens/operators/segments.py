@@ -14,7 +14,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions import round_half_even
+from cartlens.functions import clean_key, round_half_even
+from cartlens.operators.itemsets import min_support_count, mine_levels, with_support
+from cartlens.operators.rules import association_rules, filter_lift
+from cartlens.params import AnalysisParams
 from cartlens.session import materialize
 
 SEGMENT_RULE_COLUMNS = ["segment", "position", "item_a", "item_b", "support", "confidence", "lift"]
@@ -124,3 +127,51 @@ def segment_pair_counts(lines: DataFrame, segment: str) -> DataFrame:
     return pairs.join(sizes, segment).select(
         segment, F.col("x").alias("item_x"), F.col("y").alias("item_y"), "freq", "n"
     )
+
+
+def order_starts(order_items: DataFrame) -> DataFrame:
+    """(order_id, starts): the earliest shipping limit among all delivered rows of an order, by its cleaned id."""
+    rows = order_items.select(clean_key("order_id").alias("order_id"), "shipping_limit_date").where("order_id is not null")
+    return rows.groupBy("order_id").agg(F.min("shipping_limit_date").alias("starts"))
+
+
+def quarter_of(time: F.Column, session_time_zone: str) -> F.Column:
+    """'YYYY-Qn' of a time, in UTC."""
+    utc = F.to_utc_timestamp(time, session_time_zone)
+    return F.concat(F.year(utc).cast("string"), F.lit("-Q"), F.quarter(utc).cast("string"))
+
+
+def segmented_rules(basket_df: DataFrame, segment: str, params: AnalysisParams) -> tuple[DataFrame, int]:
+    """Rules of every segment mined on its own baskets, and the number of segments that have any.
+
+    `basket_df` holds order_id, items (two or more, sorted) and the segment's name, which
+    has no line feed. Returns (segment, antecedent, consequent, support, confidence, lift).
+
+    All segments are mined in one run: each item carries its segment's name, so no set
+    spans two segments, and the least count and N are looked up by that name. They are
+    one number per segment, so segments should be few (quarters, regions, channels).
+    """
+    sizes = dict(basket_df.groupBy(segment).agg(F.count(F.lit(1))).collect())  # one row per segment
+    if not sizes:
+        empty = "segment string, antecedent array<string>, consequent array<string>, support double, confidence double, lift double"
+        return basket_df.sparkSession.createDataFrame([], empty), 0
+    mark = F.concat(F.col(segment), F.lit("\n"))
+    marked = basket_df.select("order_id", F.transform("items", lambda item: F.concat(mark, item)).alias("items"))
+    own = lambda of, values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.substring_index(F.col(of)[0], "\n", 1)]
+    levels = mine_levels(marked, own("items", {s: min_support_count(params.min_support, n) for s, n in sizes.items()}), params.length_cap)
+    sets = with_support(levels, own("items", {s: float(n) for s, n in sizes.items()}))
+    rules = filter_lift(association_rules(sets, params.min_confidence), params.min_lift)
+    plain = lambda side: F.transform(side, lambda item: F.substr(item, F.instr(item, "\n") + 1)).alias(side)
+    name = F.substring_index(F.col("antecedent")[0], "\n", 1).alias("segment")
+    return rules.select(name, plain("antecedent"), plain("consequent"), "support", "confidence", "lift"), len(sizes)
+
+
+def rule_stability(rules: DataFrame, n_segments: int) -> DataFrame:
+    """In how many segments each rule passes, whether that is every one, some or one, and the spread of its lift."""
+    passed = F.col("quarters_passed")
+    return rules.groupBy("antecedent", "consequent").agg(
+        F.count(F.lit(1)).cast("int").alias("quarters_passed"), F.min("lift").alias("lift_min"), F.max("lift").alias("lift_max")
+    ).select(
+        "antecedent", "consequent", "quarters_passed",
+        F.when(passed == n_segments, "every").when(passed == 1, "one").otherwise("some").alias("stability"), "lift_min", "lift_max",
+    )

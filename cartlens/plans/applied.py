@@ -19,12 +19,8 @@ from cartlens.plans.jobs import star_analysis
 from cartlens.session import materialize
 
 
-def basket_recommendations(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
-    """(order_id, item, confidence, rules) for items a basket lacks that its applicable rules suggest.
-
-    confidence is the largest unrounded confidence among the applicable rules
-    with the item in their consequent; rules is how many there are.
-    """
+def antecedents_held(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
+    """(order_id, items, subset) for every antecedent of the rules that a basket holds in full."""
     antecedents = materialize(rules.select("antecedent").distinct())
     max_len = antecedents.agg(F.max(F.size("antecedent"))).first()[0] or 0
     prefixes = materialize(
@@ -59,6 +55,16 @@ def basket_recommendations(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
     matches = found[0]
     for f in found[1:]:
         matches = matches.unionByName(f)
+    return matches
+
+
+def basket_recommendations(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
+    """(order_id, item, confidence, rules) for items a basket lacks that its applicable rules suggest.
+
+    confidence is the largest unrounded confidence among the applicable rules
+    with the item in their consequent; rules is how many there are.
+    """
+    matches = antecedents_held(basket_df, rules)
     applied = join_dimension(
         matches, rules.select(F.col("antecedent").alias("subset"), "consequent", "confidence"), "subset"
     )

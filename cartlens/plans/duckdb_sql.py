@@ -613,7 +613,7 @@ WITH usable AS (
     GROUP BY p.product_id
 ),
 labelled AS (
-    SELECT CASE WHEN trim(o.order_id, {_WS}) = '' THEN 'blank_order_id'
+    SELECT CASE WHEN {_clean('o.order_id')} IS NULL THEN 'blank_order_id'
                 WHEN o.product_id IS NULL THEN 'null_product_id'
                 WHEN u.has_item IS NULL THEN 'unknown_product'
                 WHEN NOT u.has_item THEN 'no_category'

@@ -48,7 +48,7 @@ def label_star_lines(order_items: DataFrame, products: DataFrame, translation: D
     )
     joined = order_items.join(usable, "product_id", "left")
     reason = (
-        F.when(ustrip("order_id") == "", F.lit("blank_order_id"))
+        F.when(clean_key("order_id").isNull(), F.lit("blank_order_id"))
         .when(F.col("product_id").isNull(), F.lit("null_product_id"))
         .when(F.col("_has_item").isNull(), F.lit("unknown_product"))
         .when(~F.col("_has_item"), F.lit("no_category"))
@@ -70,19 +70,18 @@ def validate_star_lines(
     labelled = label_star_lines(order_items, products, translation)
     if quarantine_path is not None:
         labelled.where(F.col("reason") != "clean").write.mode("error").parquet(quarantine_path)
-    by_reason = labelled.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    defaulted = order_items.agg(
-        F.count(F.when(F.col("price").isNull() | F.isnan("price"), True)).alias("rows")
-    ).select(F.lit("price_defaulted").alias("reason"), "rows")
-    repeats = (
-        order_items.groupBy(*order_items.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("rows"))
-        .select(F.lit("repeated_row").alias("reason"), "rows")
+    # Equal rows meet in one group, which serves all counts in a single pass.
+    distinct = labelled.groupBy(*labelled.columns).agg(F.count(F.lit(1)).alias("_n"))
+    by_reason = distinct.groupBy("reason").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("price").isNull() | F.isnan("price"), F.col("_n"))).alias("_defaulted"),
+        F.sum(F.col("_n") - 1).alias("_repeats"),
     )
+    kinds = ((F.col("reason"), "rows"), (F.lit("price_defaulted"), "_defaulted"), (F.lit("repeated_row"), "_repeats"))
+    listed = F.array(*(F.struct(kind.alias("reason"), F.col(n).alias("rows")) for kind, n in kinds))
+    counts = by_reason.select(F.inline(listed)).groupBy("reason").agg(F.sum("rows").alias("rows"))
     # The fixed list of reasons, so that reasons with no rows still report 0.
     all_reasons = spark.createDataFrame([(r,) for r in REASONS], "reason string")
-    counts = by_reason.unionByName(defaulted).unionByName(repeats)
     return all_reasons.join(counts, "reason", "left").select(
         "reason", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )

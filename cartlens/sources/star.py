@@ -16,7 +16,7 @@ from cartlens.operators.joins import join_dimension
 from cartlens.sources.tables import read_table
 
 
-def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
+def translate_categories(products: DataFrame, translation: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every product row with its display category.
 
     category_english is the English name of the exactly equal category (null
@@ -26,7 +26,7 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
         F.col("product_category_name").alias("_category"),
         F.col("product_category_name_english").alias("category_english"),
     )
-    joined = products.select("product_id", "product_category_name").join(
+    joined = products.select("product_id", "product_category_name", *keep).join(
         t, F.col("product_category_name") == F.col("_category"), "left"
     )
     return joined.select(
@@ -34,6 +34,7 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
         "product_category_name",
         "category_english",
         F.coalesce("category_english", "product_category_name").alias("item_name"),
+        *keep,
     )
 
 
@@ -51,28 +52,33 @@ def join_products(order_items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_items(products: DataFrame, translation: DataFrame) -> DataFrame:
+def product_items(products: DataFrame, translation: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(product_id, item_name) for catalog rows that yield a usable item.
 
     item_name is translated before it is cleaned, so 'roupa_cama ' stays
     untranslated and then becomes 'roupa_cama'. Repeated product rows are kept,
     so a line fans out over them.
     """
-    named = translate_categories(products, translation)
-    return named.select("product_id", clean_key("item_name").alias("item_name")).where(
+    named = translate_categories(products, translation, keep)
+    return named.select("product_id", clean_key("item_name").alias("item_name"), *keep).where(
         F.col("item_name").isNotNull() & F.col("product_id").isNotNull()
     )
 
 
 def star_lines(
-    order_items: DataFrame, products: DataFrame, translation: DataFrame, keep: tuple[str, ...] = ()
+    order_items: DataFrame,
+    products: DataFrame,
+    translation: DataFrame,
+    keep: tuple[str, ...] = (),
+    keep_product: tuple[str, ...] = (),
 ) -> DataFrame:
     """The standard order-lines table from star-layout inputs.
 
     Lines whose product yields no item (unknown id, null id, null category) are
     dropped, so the left join of the layout reduces to an inner join here, which
     lets the key filters reach the scans. `keep` names extra order_items columns
-    to carry along after the standard ones.
+    to carry along after the standard ones, `keep_product` those of the matching
+    products row.
     """
     lines = order_items.select(
         clean_key("order_id").alias("order_id"),
@@ -81,7 +87,7 @@ def star_lines(
         F.col("order_item_id").cast("string").alias("order_item_id"),
         *keep,
     ).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    items = product_items(products, translation)
+    items = product_items(products, translation, keep_product)
     joined = join_dimension(lines, items, "product_id", "inner")
     return joined.select(
         "order_id",
@@ -90,6 +96,7 @@ def star_lines(
         F.lit(1.0).alias("quantity"),
         "order_item_id",
         *keep,
+        *keep_product,
     )
 
 

@@ -150,6 +150,16 @@ def test_quarantine_counts_by_first_reason(spark, odd):
     assert got == want
 
 
+def test_order_ids_that_stand_for_missing_ones_are_quarantined(spark, odd):
+    tables = [read_table(spark, odd, t) for t in ("order_items", "products", "category_translation")]
+    one = tables[0].limit(1)
+    # Made-up ids: the last is an ordinary one.
+    rows = [one.withColumn("order_id", F.lit(i)) for i in ("nan", " None\t", "", "None1")]
+    lines = rows[0].union(rows[1]).union(rows[2]).union(rows[3])
+    found = {r["reason"]: r["rows"] for r in quality.validate_star_lines(lines, *tables[1:]).collect()}
+    assert found["blank_order_id"] == 3 and sum(found[r] for r in quality.REASONS[:5]) == 4
+
+
 def test_merge_keeps_latest_delivery_and_is_idempotent(spark, odd, tmp_path):
     delivered = read_table(spark, odd, "order_items")
     first = quality.upsert(None, delivered)

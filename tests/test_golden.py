@@ -99,7 +99,7 @@ def test_graph(run):
     assert all(d == 2 for item, d in degrees.items() if item != "butter")
 
 
-def test_recommendations(run):
+def test_recommendation_columns(run):
     recs = run.recommendations.orderBy("position").collect()
     cats = [r["category"] for r in recs]
     assert cats == ["Cross-Sell"] * 5 + ["Loss Leader"] * 2 + ["Bundle"] * 3 + ["Inventory"] * 3 + ["Multi-Bundle"]
