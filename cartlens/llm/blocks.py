@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlens.llm.text import give_back
 from cartlens.session import materialize
@@ -134,7 +135,7 @@ def answer(questions: DataFrame, resolve: Callable[[int, list[bytes]], list[byte
     return questions.groupBy("kind", "bucket").applyInArrow(group, "block long, kind int, bucket int, data binary")
 
 
-def finish(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, dict], pa.Table], schema: str, keep_block: bool = False) -> DataFrame:
+def finish(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, dict], pa.Table], schema: str | StructType, keep_block: bool = False) -> DataFrame:
     """Rows that `use` makes of each block and its answers, given as {(kind, bucket): data}.
 
     With `keep_block` the rows begin with the block's number and can serve as further questions.

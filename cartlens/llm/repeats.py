@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlens.llm import blocks as B
 from cartlens.llm.text import Lookup, Spans, distinct, flat, mix, steps
@@ -157,14 +158,17 @@ def _resolve_dictionary(data: list[bytes], min_bytes: int) -> list[bytes]:
     return [B.pack(x) for x in np.split(found[back], np.cumsum(sizes)[:-1])]
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES, as_text: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES, as_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """What is left of each document once passages that earlier documents hold are gone.
 
     Returns the id column, n_bytes, removed (array of [start, end) byte spans) and
     kept (the other bytes, joined; with `as_text` a string, without what a cut has left
-    of split characters). `min_bytes` is at least 16.
+    of split characters). With `carry`, the struct `carried` holds the columns named there,
+    which spares a later join of all texts. `min_bytes` is at least 16.
     """
-    blocks = B.document_blocks(B.with_ids(docs, id_col, text_col), block_bytes, level=6)
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    rows = B.with_ids(docs, id_col, text_col, *carried)
+    blocks = B.document_blocks(rows, block_bytes, level=6)
     n_buckets = 2 * B.bucket_count(blocks)  # a bucket's suffix array takes several times its text
 
     def parse(table: pa.Table, n: int):
@@ -236,10 +240,15 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id"
                 kept.append(piece[a:b][~covered[a:b]].tobytes() if len(edge) else piece[a:b].tobytes())
         if as_text:
             kept = [x.decode("utf-8", "ignore") for x in kept]
-        return pa.table({"id": table.column("id"), "n_bytes": pa.array(n_bytes, pa.int64()), "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
-
-    done = B.finish(blocks, first.unionByName(second), cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept " + ("string" if as_text else "binary"))
-    return done.select(B.real_id().alias(id_col), "n_bytes", "removed", "kept")
+        spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+        made = pa.table({"id": table.column("id"), "n_bytes": pa.array(n_bytes, pa.int64()), "removed": spans, "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
+        return made.append_column("carried", table.column("carried")) if carry else made
+
+    schema = StructType.fromDDL("id long, n_bytes long, removed array<struct<start:long,end:long>>, kept " + ("string" if as_text else "binary"))
+    if carry:
+        schema.add(rows.schema["carried"])
+    done = B.finish(blocks, first.unionByName(second), cut, schema)
+    return done.select(B.real_id().alias(id_col), *schema.names[1:])
 
 
 def _joined(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:

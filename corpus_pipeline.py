@@ -49,14 +49,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings that an earlier document holds; documents with nothing left go."""
-    rows = _numbered(docs)
-    # The other columns are joined to what is left, so that no text is shuffled twice.
-    others = rows.withColumn("_null", F.col("text").isNull()).drop("text")
-    cut = repeats.without_repeats(rows, REPEAT_BYTES, id_col="_row", as_text=True)
-    left = cut.where("size(removed) = 0 or trim(kept) != ''").select("_row", "kept")
-    text = F.when(~F.col("_null"), F.col("kept"))
-    out = others.join(left, "_row").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-    return out.select(docs.columns)
+    rows = _numbered(docs).withColumn("_null", F.col("text").isNull())
+    others = tuple(c for c in rows.columns if c not in ("_row", "text"))
+    cut = repeats.without_repeats(rows, REPEAT_BYTES, id_col="_row", as_text=True, carry=others)
+    text = F.when(~F.col("carried._null"), F.col("kept"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    left = cut.where("size(removed) = 0 or trim(kept) != ''")
+    return left.select(*(changed.get(c, F.col("carried")[c]).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
