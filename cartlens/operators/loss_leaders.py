@@ -71,3 +71,33 @@ def loss_leaders(priced: DataFrame, cutoff: DataFrame) -> DataFrame:
     ).drop("_price")
     order = [F.col("loss_leader_score").desc_nulls_last(), *rule_order()]
     return with_position(scored, order).select(*LOSS_LEADER_COLUMNS)
+
+
+def item_margins(lines: DataFrame, price: str = "unit_price", cost: str = "unit_cost") -> DataFrame:
+    """(item_name, margin): the mean of price - cost over an item's lines that know both, null if none does.
+
+    Summed as decimals, so that the mean does not depend on the order of addition.
+    """
+    gain = F.col(price).try_cast("decimal(38,10)") - F.col(cost).try_cast("decimal(38,10)")
+    known = lines.select("item_name", gain.alias("gain")).groupBy("item_name").agg(F.sum("gain").alias("_sum"), F.count("gain").alias("_n"))
+    return known.select("item_name", (F.col("_sum").cast("double") / F.nullif(F.col("_n"), F.lit(0))).alias("margin"))
+
+
+def margin_scores(priced: DataFrame, cutoff: DataFrame, margins: DataFrame) -> DataFrame:
+    """Loss-leader rules scored by the margin that they pull in, less the margin of the cheap item itself.
+
+    margin_b adds up the margins of all items that the rule points to. Both it and the
+    score are null where a margin is unknown; nothing is rounded beyond the rule table's
+    confidence and lift.
+    """
+    cheap = priced.crossJoin(F.broadcast(cutoff)).where(F.col("average_price") <= F.col("low_price_cutoff"))
+    pulled = cheap.select("item_a", "item_b", F.explode("consequent").alias("item_name")).join(margins, "item_name", "left")
+    complete = F.count("margin") == F.count(F.lit(1))
+    pulled = pulled.groupBy("item_a", "item_b").agg(F.when(complete, F.sum("margin")).alias("margin_b"))
+    own = margins.select(F.col("item_name").alias("_item"), F.col("margin").alias("margin_a"))
+    joined = cheap.join(pulled, ["item_a", "item_b"]).join(own, F.col("antecedent")[0] == F.col("_item"), "left")
+    gain = F.col("confidence") * F.col("lift") * F.col("total_units_sold") * (F.col("margin_b") - F.col("margin_a"))
+    score = gain / F.nullif(F.col("average_price") + 1, F.lit(0.0))
+    return joined.select(
+        "item_a", "item_b", "average_price", "total_units_sold", "confidence", "lift", "margin_a", "margin_b", score.alias("margin_score")
+    )

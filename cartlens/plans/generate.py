@@ -107,13 +107,18 @@ def generate_orders(
     extra_share: float = 0.3,
     rare_share: float = 0.08,
     discount_share: float = 0.35,
+    with_planted: bool = False,
 ) -> DataFrame:
     """Star-layout order lines: (order_id, order_item_id, product_id, price).
 
+    `with_planted` adds the column `planted`: the pattern behind the line's order, empty
+    for a random basket.
+
     `patterns` holds (items, share): categories planted together and their share of
     all orders; shares add up to at most 1. Without it, `default_patterns` are planted.
     """
     spark = catalog.sparkSession
+    planted_col = ["planted"] if with_planted else []
     cats = catalog.select("product_category_name", "weight", "price_low", "price_high", "products_in_category").distinct()
     patterns = default_patterns(catalog) if patterns is None else patterns
     planted = patterns.agg(F.array_sort(F.collect_list(F.struct("items", "share"))).alias("_planted"))
@@ -153,8 +158,9 @@ def generate_orders(
         F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("order"), oid.cast("string"))).alias("order_id"),
         oid.alias("_oid"),
         F.concat(core, F.array_except(add_on, core)).alias("_cats"),
+        F.col("_pattern").alias("planted"),
     )
-    lines = with_items.select("order_id", "_oid", F.posexplode("_cats").alias("_pos", "product_category_name"))
+    lines = with_items.select("order_id", "_oid", *planted_col, F.posexplode("_cats").alias("_pos", "product_category_name"))
     cheap = cats.select("product_category_name", "price_low").orderBy("price_low", "product_category_name").limit(3).select(
         "product_category_name", F.lit(True).alias("_cheap")
     )
@@ -172,10 +178,11 @@ def generate_orders(
         "product_category_name",
         product_no.alias("product_no"),
         F.round(base * discount, 2).alias("price"),
+        *planted_col,
     )
     ids = catalog.select("product_category_name", "product_no", "product_id")
     return join_dimension(out, ids, ["product_category_name", "product_no"]).select(
-        "order_id", "order_item_id", "product_id", "price"
+        "order_id", "order_item_id", "product_id", "price", *planted_col
     )
 
 

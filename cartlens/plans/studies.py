@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions import clean_key, measure_or_one
 from cartlens.operators import baskets as basket_ops
 from cartlens.operators import companions, segments, spending
+from cartlens.operators.loss_leaders import item_margins, margin_scores
 from cartlens.params import DEFAULT_PARAMS
+from cartlens.plans import recovery
 from cartlens.plans.analysis import Analysis
 from cartlens.plans.backtest import backtest
 from cartlens.plans.duckdb_sql import ITEM_PRICES_SQL, LOW_PRICE_CUTOFF_SQL, PAIR_RULES_SQL, STAR_LINES, _clean
@@ -71,6 +74,24 @@ def discount_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.discount_pull(lines.withColumn("discounted", F.coalesce(below, F.lit(False))), pairs)
 
 
+def loss_leader_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss leaders of lines that carry a cost, scored by the margin that they pull in."""
+    rows = read_table(spark, data_dir, "costed_lines").withColumn("item_name", clean_key("item_name"))
+    rows = rows.where("item_name is not null and order_id is not null")
+    measure = lambda name: measure_or_one(F.col(name).cast("double"))
+    run = Analysis(rows.select(
+        F.col("order_id").cast("string").alias("order_id"), "item_name", measure("unit_price").alias("price"),
+        measure("quantity").alias("quantity"), F.col("line_no").cast("string").alias("order_item_id"),
+    ))
+    return margin_scores(run.priced_rules, run.cutoff, materialize(item_margins(rows)))
+
+
+def planted_pattern_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patterns planted in stand-in orders over the folder's categories, and how the miner finds them again."""
+    translation = read_table(spark, data_dir, "category_translation")
+    return recovery.recover_patterns(translation.select(F.col("product_category_name_english").alias("category")))
+
+
 PRODUCT_COMPANIONS_SQL = f"""
 WITH bought AS (
     SELECT DISTINCT {_clean('order_id')} AS o, {_clean('product_id')} AS p FROM order_items

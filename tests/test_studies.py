@@ -15,7 +15,7 @@ from cartlens.operators import companions, rules, segments, spending
 from cartlens.operators.itemsets import frequent_itemsets
 from cartlens.operators.ordering import exact_ratio
 from cartlens.params import DEFAULT_PARAMS, AnalysisParams
-from cartlens.plans import backtest, studies
+from cartlens.plans import backtest, recovery, studies
 from cartlens.sources.star import load_star
 from tests.conftest import norm, rows_of
 from tests.test_duckdb_sql import duck
@@ -120,3 +120,35 @@ def test_backtest_without_training_has_no_answers(spark):
 
 def test_later_orders_start_in_october():
     assert datetime.fromtimestamp(studies.TEST_FROM, timezone.utc) == datetime(2026, 10, 1, tzinfo=timezone.utc)
+
+
+@pytest.mark.parametrize("n", [5, 20, 74])
+def test_planted_patterns_are_found_again(spark, n):
+    names = spark.createDataFrame([(f"category {i:02d}",) for i in range(n)], "category string")
+    found = recovery.recover_patterns(names).collect()
+    sizes = [len(set(r.pattern)) for r in found]
+    assert (sizes.count(2), sizes.count(3)) == ((9, 4) if n >= 20 else (1, 1))
+    assert all(r.baskets >= r.planted_orders > 0 and r.support >= 0.003 and r.best_lift >= 1.2 for r in found)
+
+
+def test_margins_of_loss_leaders(spark, sf001):
+    """Rules as in the price-only table, margins worked out line by line."""
+    rows = spark.read.parquet(f"{sf001}/costed_lines.parquet").collect()
+    known, missing = defaultdict(list), lambda x: x is None or x != x
+    for r in rows:
+        name = (r.item_name or "").strip()
+        if name and not missing(r.unit_price) and not missing(r.unit_cost):
+            known[name].append(r.unit_price - r.unit_cost)
+    margin = {k: sum(v) / len(v) for k, v in known.items()}
+    found = studies.loss_leader_margin(spark, sf001).collect()
+    assert found
+    for r in found:
+        a, b = margin.get(r.item_a), margin.get(r.item_b)
+        assert r.margin_a == (a if a is None else pytest.approx(a))
+        if b is not None:
+            assert r.margin_b == pytest.approx(b)
+        if None not in (r.margin_a, r.margin_b):
+            score = r.confidence * r.lift * r.total_units_sold * (r.margin_b - r.margin_a) / (r.average_price + 1)
+            assert r.margin_score == pytest.approx(score)
+        else:
+            assert r.margin_score is None
