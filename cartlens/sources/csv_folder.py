@@ -6,7 +6,10 @@ numbered within its file. One row per file then says what the layout needs: its
 encoding (UTF-8 when all lines are valid UTF-8, else Latin-1), where its header
 stands (the first line that is not blank), and whether a quoted field runs over a line
 end. Files without any text are left out. Files with the same header are parsed
-together. Only a file with line breaks inside quotes has to be parsed whole, by one task.
+together. Where quoted fields hold line breaks, a running total over the file tells at
+which lines a record starts, and the lines of a record are put together again; large
+files stay split across tasks there too. Such line breaks come out as line feeds. A quote
+that nothing closes makes the rest of its file one field.
 
 The first of these layouts that yields any line is used:
 1. star: the three tables named in STAR_FILES;
@@ -16,8 +19,8 @@ The first of these layouts that yields any line is used:
 3. line files: all tables with an order and an item (or a product id as the item);
 4. basket text: every file as one basket per line.
 
-Line ids are '<file name>:<i>' with i counted from 0 after the header (blank lines
-keep their numbers; files parsed whole count records). Basket orders are
+Line ids are '<file name>:<i>' with i counting records from 0 after the header (blank
+lines keep their numbers; a line break inside quotes starts no record). Basket orders are
 '<file name>:transaction_<n>' with n the 1-based line.
 """
 
@@ -68,6 +71,8 @@ class UnknownCsvLayoutError(ValueError):
 
 #: A line that ends inside a quoted field: whole fields, then a quote that nothing closes.
 _OPEN_QUOTE = r'^(?:[^",][^,]*+,|,|"[^"]*+(?:""[^"]*+)*+"[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+$'
+#: Lines that one task follows in a row when it looks for the starts of records.
+_PIECE_LINES = 1 << 16
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -113,12 +118,12 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def file_facts(lines: DataFrame) -> DataFrame:
-    """(path, utf8, head, whole): encoding verdict, header line, and whether a quoted field spans lines."""
+    """(path, utf8, head, broken): encoding verdict, header line, and whether a quoted field spans lines."""
     text = F.decode("raw", "ISO-8859-1")
     return lines.groupBy("path").agg(
         F.bool_and(F.is_valid_utf8("raw")).alias("utf8"),
         F.min(F.when(ustrip(text) != "", F.col("line_no"))).alias("head"),
-        F.bool_or(text.rlike(_OPEN_QUOTE)).alias("whole"),
+        F.bool_or(text.rlike(_OPEN_QUOTE)).alias("broken"),
     )
 
 
@@ -128,6 +133,42 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     return join_dimension(lines, file_facts(lines), "path").withColumn("text", text).drop("raw")
 
 
+def joined_records(lines: DataFrame, piece_lines: int = _PIECE_LINES) -> DataFrame:
+    """(path, file_name, head, line_no, text): the lines of each record as one text, numbered by record.
+
+    A line either leaves a quoted field open or closed whatever came before it (it
+    settles the state), or flips the state, or keeps it. The state before a line is thus
+    that of the last settling line, turned once for every flip since. Flips and settled
+    states are totalled within pieces of each file first, then carried over its pieces.
+    """
+    opens = F.col("text").rlike(_OPEN_QUOTE)  # the state after the line if no quote was open before it
+    stays = F.concat(F.lit('"'), "text").rlike(_OPEN_QUOTE)  # and if one was
+    key = ["path", "_piece"]
+    upto = Window.partitionBy(*key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("path").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    marked = (
+        lines.withColumns({"_piece": F.floor(F.col("line_no") / piece_lines), "_opens": opens, "_stays": stays})
+        .withColumn("_flip", (F.col("_opens") & ~F.col("_stays")).cast("long"))
+        .withColumn("_flips", F.sum("_flip").over(upto))
+        # A settled state is kept as what it was before all flips of the piece so far.
+        .withColumn("_settled", F.when(F.col("_opens") == F.col("_stays"), (F.col("_opens").cast("long") + F.col("_flips")) % 2))
+    )
+    marked = materialize(marked.withColumn("_last", F.last("_settled", ignorenulls=True).over(before)))
+    pieces = marked.groupBy(*key).agg(F.sum("_flip").alias("_n"), F.max_by("_settled", F.when(F.col("_settled").isNotNull(), F.col("line_no"))).alias("_end"))
+    pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    pieces = pieces.withColumn("_carried", F.coalesce(F.last(F.col("_end") + F.col("_offset"), ignorenulls=True).over(earlier), F.lit(0)))
+    state = F.coalesce(F.col("_last") + F.col("_offset"), "_carried") + F.col("_offset") + F.col("_flips") - F.col("_flip")
+    starts = join_dimension(marked, pieces.select(*key, "_offset", "_carried"), key).select(*lines.columns, "_piece", (state % 2 == 0).cast("long").alias("_starts"))
+    counts = starts.groupBy(*key).agg(F.sum("_starts").alias("_n"))
+    counts = counts.select(*key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    record = F.col("_offset") + F.col("_inside") - 1
+    numbered = join_dimension(starts.withColumn("_inside", F.sum("_starts").over(upto)), counts, key).withColumn("_record", record)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    whole = numbered.groupBy("path", "file_name", "head", "_record").agg(parts.alias("_parts"))
+    return whole.select("path", "file_name", "head", F.col("_record").alias("line_no"), F.array_join("_parts.text", "\n").alias("text"))
+
+
 def csv_key(c: Column | str) -> Column:
     """A key read from CSV: stripped, with the usual missing-value texts as null."""
     s = clean_key(c)
@@ -138,8 +179,7 @@ class SourceFile(NamedTuple):
     path: str
     table: str
     header: tuple[str, ...]
-    encoding: str
-    whole: bool
+    broken: bool
 
     @property
     def roles(self) -> dict[str, str | None]:
@@ -159,7 +199,7 @@ class CsvFolder:
         named = {urlsplit(p).path: table for p, table in tables.items()}  # schemes are written as file:/ or file:///
         heads = self.lines.where(F.col("line_no") == F.col("head")).collect()  # one row per file
         self.files = sorted(
-            SourceFile(h.path, named[urlsplit(h.path).path], tuple(next(csv.reader([h.text.removeprefix("\ufeff")]))), "UTF-8" if h.utf8 else "ISO-8859-1", h.whole)
+            SourceFile(h.path, named[urlsplit(h.path).path], tuple(next(csv.reader([h.text.removeprefix("\ufeff")]))), h.broken)
             for h in heads
         )
 
@@ -170,33 +210,19 @@ class CsvFolder:
         """
         alike = defaultdict(list)
         for f in files:
-            alike[f.header, f.whole and f.encoding].append(f)
+            alike[f.header, f.broken].append(f)
         parts = []
-        for (header, encoding), group in alike.items():
-            cells = self._whole(group, encoding) if encoding else self._by_line(group)
+        for (header, broken), group in alike.items():
+            lines = self.lines.where(F.col("path").isin([f.path for f in group]))
+            rows = (joined_records(lines.select("path", "file_name", "head", "line_no", "text")) if broken else lines).where((F.col("line_no") > F.col("head")) & (ustrip("text") != ""))
+            cells = F.from_csv("text", _text_columns(group[0]), {"escape": '"', "mode": "PERMISSIVE"})
             at = {name: i for i, name in enumerate(header)}
             table = F.create_map(*(F.lit(x) for f in group for x in (f.path, f.table)))[F.col("path")]
             picked = [(F.lit(None) if name is None else F.col(f"_cells.c{at[name]}")).cast("string").alias(role) for role, name in columns(group[0]).items()]
-            parts.append(cells.select(table.alias("table"), "file_name", "row_index", *picked))
+            row_index = (F.col("line_no") - F.col("head") - 1).alias("row_index")
+            parts.append(rows.withColumn("_cells", cells).select(table.alias("table"), "file_name", row_index, *picked))
         return reduce(DataFrame.unionByName, parts)
 
-    def _by_line(self, files: list[SourceFile]) -> DataFrame:
-        rows = self.lines.where(F.col("path").isin([f.path for f in files]) & (F.col("line_no") > F.col("head")) & (ustrip("text") != ""))
-        cells = F.from_csv("text", _text_columns(files[0]), {"escape": '"', "mode": "PERMISSIVE"})
-        return rows.select("path", "file_name", (F.col("line_no") - F.col("head") - 1).alias("row_index"), cells.alias("_cells"))
-
-    def _whole(self, files: list[SourceFile], encoding: str) -> DataFrame:
-        jvm = self.spark.sparkContext._jvm
-        paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f.path)).toString() for f in files]
-        read = self.spark.read.options(header=True, multiLine=True, escape='"', encoding=encoding, enforceSchema=True)
-        rows = read.schema(_text_columns(files[0])).csv(paths)
-        rows = materialize(rows.select(
-            F.col("_metadata.file_path").alias("path"), _file_name().alias("file_name"),
-            F.monotonically_increasing_id().alias("_row"), F.struct(*rows.columns).alias("_cells"),
-        ))
-        first = rows.groupBy("path").agg(F.min("_row").alias("_first"))
-        return join_dimension(rows, first, "path").withColumn("row_index", F.col("_row") - F.col("_first"))
-
 
 def _text_columns(file: SourceFile) -> str:
     return ", ".join(f"c{i} string" for i in range(len(file.header)))

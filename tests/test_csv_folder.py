@@ -108,6 +108,29 @@ def test_quoted_line_breaks(spark, tmp_path):
     ]
 
 
+def test_records_with_line_breaks_match_a_csv_parser_at_any_split(spark, tmp_path):
+    import csv
+    import io
+    import random
+
+    from cartlens.sources.csv_folder import decoded_lines, joined_records, numbered_lines
+
+    # Made-up fields full of quotes, commas and line breaks, in two files.
+    rnd = random.Random(8)
+    want = {}
+    for name in ("a.csv", "b.csv"):
+        rows = [["".join(rnd.choice('xy ",\n') for _ in range(rnd.randrange(9))) + "." for _ in range(3)] for _ in range(150)]
+        out = io.StringIO()
+        csv.writer(out, lineterminator="\n").writerows([["k", "l", "m"], ["5 PIPE", "", "z"], *rows])
+        (tmp_path / name).write_text(out.getvalue())
+        want |= {(name, i): r for i, r in enumerate(csv.reader(io.StringIO(out.getvalue())))}
+    lines = decoded_lines(numbered_lines(spark, [str(tmp_path)]))
+    for piece in (3, 40, 1 << 16):
+        records = joined_records(lines.select("path", "file_name", "head", "line_no", "text"), piece).collect()
+        assert {(r.file_name, r.line_no): next(csv.reader(io.StringIO(r.text))) for r in records} == want
+        assert len(records) == len(want)
+
+
 def test_blank_first_lines_empty_files_and_part_folders(spark, tmp_path):
     # Made-up exports: a blank first line, an empty file, a table in two parts, and an inch mark.
     (tmp_path / "a b.csv").write_text("\n\ninvoice,description,price\n1,5\" PIPE,2\n1,JAM,x\n")
