@@ -2,13 +2,14 @@
 
 Both are keyed aggregations. The quarantine labels each line by a join on the
 product id against a one-row-per-product fact; the merge keeps, per order line
-key, the greatest delivery by a struct maximum, which combines map-side and
-never gathers a key's rows into a window.
+key, the greatest delivery by a struct maximum, which never gathers a key's rows
+into a window. The merged table lies in buckets of orders, and a delivery reads and
+rewrites only those that its orders fall into.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import clean_key, ustrip
@@ -87,21 +88,25 @@ def validate_star_lines(
     )
 
 
-def latest_deliveries(rows: DataFrame) -> DataFrame:
+def latest_deliveries(rows: DataFrame, bucket: Column | None = None) -> DataFrame:
     """One row per (order_id, order_item_id): the greatest delivery by ingested_at, then tie-breakers.
 
     Order ids are stripped first and rows left without one are dropped. Nulls
-    rank lowest and NaN above every number, as in Spark's ordering.
+    rank lowest and NaN above every number, as in Spark's ordering. With `bucket`, a
+    function of the stripped order id, rows are dealt to tasks by that column, which is
+    kept, and not shuffled again.
     """
     stripped = rows.select(
         ustrip("order_id").alias("order_id"), *[c for c in ORDER_ITEM_COLUMNS if c != "order_id"]
     ).where(F.col("order_id") != "")
     others = [c for c in ORDER_ITEM_COLUMNS if c not in ("order_id", "order_item_id")]
     ranked = F.struct(*_DELIVERY_PRIORITY, *[c for c in others if c not in _DELIVERY_PRIORITY])
-    best = stripped.groupBy("order_id", "order_item_id").agg(F.max(ranked).alias("_best"))
-    return best.select("order_id", "order_item_id", *[F.col(f"_best.{c}").alias(c) for c in others]).select(
-        *ORDER_ITEM_COLUMNS
-    )
+    keys = ["order_id", "order_item_id"]
+    if bucket is not None:
+        stripped = stripped.withColumn("bucket", bucket).repartition("bucket")
+        keys = ["bucket", *keys]
+    best = stripped.groupBy(*keys).agg(F.max(ranked).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*ORDER_ITEM_COLUMNS, *keys[:-2])
 
 
 def upsert(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
@@ -111,22 +116,66 @@ def upsert(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
     return latest_deliveries(merged)
 
 
-def upsert_into(spark: SparkSession, table_path: str, delivered: DataFrame, version: int) -> DataFrame:
-    """Merge into the table stored under `table_path`, writing version `version` beside the last one."""
-    current = None
-    if version > 0:
-        current = spark.read.parquet(f"{table_path}/v{version - 1}")
-    merged = upsert(current, delivered)
-    merged.write.mode("error").parquet(f"{table_path}/v{version}")
-    return spark.read.parquet(f"{table_path}/v{version}")
+class BucketTable:
+    """Current order lines in a fixed number of buckets of orders, with copy-on-write merges.
+
+    A merge writes new files for the buckets that its delivery touches, into a version
+    folder of its own; every other bucket stays where an earlier version wrote it. A
+    version counts once Spark has marked it as complete, so a merge that was broken off
+    changes nothing and can be run again. Choose the number of buckets so that one holds
+    some hundred megabytes; it stays with the table. One merge may run at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark, self.buckets = spark, buckets
+        self.path = f"{path}/buckets={buckets}"
+        if others := [p for p in self._list(f"{path}/buckets=*") if not p.endswith(f"/buckets={buckets}")]:
+            raise ValueError(f"the table was written with another number of buckets: {others[0]}")
+
+    def _list(self, pattern: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [f.getPath().toString() for f in found or ()]
+
+    def folders(self) -> dict[int, str]:
+        """The folder that holds each bucket's current rows."""
+        complete = {p.rsplit("/", 1)[0] for p in self._list(f"{self.path}/version=*/_SUCCESS")}
+        newest: dict[int, tuple[int, str]] = {}
+        for folder in self._list(f"{self.path}/version=*/bucket=*"):
+            version, bucket = folder.rsplit("/", 2)[1:]
+            if folder.rsplit("/", 1)[0] in complete:
+                place = (int(version.removeprefix("version=")), folder)
+                at = int(bucket.removeprefix("bucket="))
+                newest[at] = max(newest.get(at, place), place)
+        return {bucket: folder for bucket, (_, folder) in newest.items()}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """Current rows of all buckets or of those asked for; None where nothing is stored."""
+        held = [folder for b, folder in self.folders().items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*held).select(*ORDER_ITEM_COLUMNS) if held else None
+
+    def merge(self, delivered: DataFrame) -> list[int]:
+        """Merge delivered lines and return the buckets rewritten."""
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
+        orders = delivered.select(ustrip("order_id").alias("order_id")).where("order_id <> ''")
+        touched = sorted(r[0] for r in orders.select(bucket).distinct().collect())  # at most one row per bucket
+        if touched:
+            held = self.read(touched)
+            rows = delivered.select(*ORDER_ITEM_COLUMNS)
+            merged = latest_deliveries(rows if held is None else held.unionByName(rows), bucket)
+            versions = [int(p.rsplit("=", 1)[1]) for p in self._list(f"{self.path}/version=*")]
+            merged.write.partitionBy("bucket").parquet(f"{self.path}/version={max(versions, default=-1) + 1}")
+        return touched
 
 
 def upsert_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all delivered order lines into a keyed current table, twice; the second merge is a no-op."""
     delivered = read_table(spark, data_dir, "order_items")
-    table = run_output_dir(spark, "order_items_current")
-    upsert_into(spark, table, delivered, 0)
-    return upsert_into(spark, table, delivered, 1)
+    table = BucketTable(spark, run_output_dir(spark, "order_items_current"))
+    table.merge(delivered)
+    table.merge(delivered)
+    current = table.read()
+    return latest_deliveries(delivered.limit(0)) if current is None else current
 
 
 def validate_star_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

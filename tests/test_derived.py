@@ -177,6 +177,28 @@ def test_merge_keeps_latest_delivery_and_is_idempotent(spark, odd, tmp_path):
         assert got[(oid, line)] == ts.to_pydatetime().replace(tzinfo=None) or got[(oid, line)].replace(tzinfo=None) == ts.to_pydatetime().replace(tzinfo=None)
 
 
+def test_small_delivery_rewrites_only_its_buckets(spark, odd, tmp_path):
+    delivered = read_table(spark, odd, "order_items")
+    table = quality.BucketTable(spark, str(tmp_path / "lines"), 16)
+    assert table.read() is None and table.merge(delivered.limit(0)) == []
+    assert table.merge(delivered) == list(range(16))
+    before = table.folders()
+    some = table.read().orderBy("order_id", "order_item_id").limit(1)
+    # A made-up later delivery of one line, and one that came earlier and must lose.
+    later = some.withColumns({"price": F.lit(123.0), "ingested_at": F.expr("ingested_at + interval 1 day")})
+    earlier = some.withColumns({"price": F.lit(7.0), "ingested_at": F.expr("ingested_at - interval 1 day")})
+    batch = later.union(earlier)
+    want = quality.upsert(delivered, batch).collect()
+    touched = table.merge(batch)
+    # A version that was broken off before it was complete does not count.
+    (tmp_path / "lines" / "buckets=16" / "version=2" / "bucket=0").mkdir(parents=True)
+    after = table.folders()
+    assert len(touched) == 1 and {b for b in before if before[b] != after[b]} == set(touched)
+    assert sorted(map(repr, table.read().collect())) == sorted(map(repr, want))
+    with pytest.raises(ValueError):
+        quality.BucketTable(spark, str(tmp_path / "lines"), 8)
+
+
 def test_merge_breaks_ties_by_the_stated_columns(spark):
     from datetime import datetime
 
