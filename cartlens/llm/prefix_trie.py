@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.text import powers
@@ -81,14 +81,22 @@ def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
     return batch.column("conv_id").to_numpy(), [batch.column(c).to_numpy().view(np.uint64) for c in "ab"]
 
 
-def _beginnings(turns: DataFrame) -> DataFrame:
-    """Every turn as (conv_id, depth, a, b, up_a, up_b, bytes): the node it leads to, and that node's parent."""
+def turn_hashes() -> list[Column]:
+    """Role and text of a turn, null as empty, and its two hashes a and b."""
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
+    return [role.alias("role"), text.alias("text"), F.xxhash64(F.lit(1), role, text).alias("a"), F.xxhash64(F.lit(2), role, text).alias("b")]
+
+
+def beginnings(turns: DataFrame, ties: tuple[str, ...] = ("a", "b")) -> DataFrame:
+    """Every turn as (conv_id, depth, a, b, up_a, up_b, bytes): the node it leads to, and that node's parent.
+
+    Turns with equal numbers are ordered by `ties`: their hashes a and b, role or text.
+    """
     slim = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
-        F.xxhash64(F.lit(1), role, text).alias("a"), F.xxhash64(F.lit(2), role, text).alias("b"), F.octet_length(text).cast("long").alias("bytes"),
+        *turn_hashes(), F.octet_length(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("long").alias("bytes"),
     )
-    ordered = slim.orderBy("conv_id", F.col("turn").asc_nulls_first(), "a", "b").drop("turn")
+    ordered = slim.orderBy("conv_id", F.col("turn").asc_nulls_first(), *ties).drop("turn", "role", "text")
     rows = materialize(ordered.withColumn("piece", F.spark_partition_id()))
 
     def last_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +225,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     `conversations` may list ids that have no turns; they are members of the root. Without
     any conversation there are no rows.
     """
-    rows = _beginnings(turns)
+    rows = beginnings(turns)
     lengths = rows.groupBy("conv_id").agg(F.max("depth").alias("length"))
     if conversations is not None:
         ids = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()

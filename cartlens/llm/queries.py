@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,17 +85,34 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of turns with one conv_id; texts stream through and none are held."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    table = lambda rows: pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+    finish = lambda: (conv, n, every.hexdigest(), loss_chars, losses.hexdigest(), chars)
+    conv, n, every, losses, loss_chars, chars = None, 0, None, None, 0, 0
+    for batch in batches:
+        done = []
+        for c, role, text, loss, size in zip(*(batch.column(x).to_pylist() for x in ("conv_id", "role", "text", "loss", "chars")), strict=True):
+            if not n or c != conv:
+                if n:
+                    done.append(finish())
+                conv, n, every, losses, loss_chars, chars = c, 0, hashlib.sha256(), hashlib.sha256(), 0, 0
+            every.update(f"{role}\n{text}\n".encode())
+            losses.update((loss or "").encode())
+            n, loss_chars, chars = n + 1, loss_chars + len(loss or ""), chars + size
+        if done:
+            yield table(done)
+    if n:
+        yield table([finish()])
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Digests of all conversations as read back from their prefix trees."""
-    nodes, leaves = chat_tree.conversation_tree(turns, tokenizer_file())
-    nodes = materialize(nodes)
-    joined = lambda name, form: F.array_join(F.transform(name, form), "")
-    every = joined("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    loss = joined("turns", lambda t: F.coalesce(t["loss"], F.lit("")))
-    return chat_tree.read_back(nodes, leaves).withColumn("_loss", loss).select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(every.cast("binary"), 256).alias("turns_sha256"),
-        F.length("_loss").cast("long").alias("loss_chars"), F.sha2(F.col("_loss").cast("binary"), 256).alias("loss_sha256"),
-        F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["chars"]).alias("formatted_chars"),
+    spoken = chat_tree.read_back(*chat_tree.conversation_tree(turns, tokenizer_file()))
+    return spoken.repartition("conv_id").sortWithinPartitions("conv_id", "depth").mapInArrow(
+        _conversation_digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
 
 

@@ -46,21 +46,52 @@ def test_every_id_is_packed_once(spark, tokenizer):
         assert end <= 128
 
 
+def _tree(spark, tokenizer, rows, piece_turns=1 << 16):
+    """Nodes, the node names of each conversation, and its turns as read back; every node's place is checked."""
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    nodes, steps = chat_tree.conversation_tree(turns, tokenizer, piece_turns)
+    back, paths = defaultdict(list), defaultdict(list)
+    for r in sorted(chat_tree.read_back(nodes, steps).collect(), key=lambda r: r.depth):
+        back[r.conv_id].append((r.role, r.text))
+    for r in sorted(steps.collect(), key=lambda r: r.depth):
+        paths[r.conv_id].append((r.a, r.b))
+    kept = {(n.a, n.b): n for n in nodes.collect()}
+    for tree in {n.tree for n in kept.values()}:  # each tree is laid out without gaps
+        places = sorted((n.start, n.length) for n in kept.values() if n.tree == tree)
+        assert [s for s, _ in places] == [sum(size for _, size in places[:i]) for i in range(len(places))]
+    for path in paths.values():
+        for i, name in enumerate(path):
+            seen = {t for n in path[:i] for t in range(kept[n].start, kept[n].start + kept[n].length)}
+            attends = [(x.start, x.end) for x in kept[name].attends]
+            assert {t for x in attends for t in range(*x)} == seen and kept[name].position == len(seen)
+            assert all(end < start for (_, end), (start, _) in zip(attends, attends[1:]))
+    return kept, paths, back
+
+
 def test_conversations_survive_the_tree(spark, tokenizer):
     marks = "</s>[INST] ok <|im_end|>\n<\\s> [\\\\/INST] 50%0A"  # made-up imitation of control marks
-    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (2, 1, "assistant", marks), (3, None, None, None), (3, 0, "a\nb", marks), (4, 0, "user", "hi"), (4, 1, "assistant", "yes")]
-    nodes, leaves = chat_tree.conversation_tree(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tokenizer)
-    got = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chat_tree.read_back(nodes, leaves).collect()}
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (2, 1, "assistant", marks), (3, None, None, None), (3, 0, "a\nb", marks), (4, 0, "user", "hi"), (4, 1, "assistant", "yes"), (None, 1, "user", ""), (5, 0, "a", "c"), (5, 0, "a", "b"), (5, 0, "a", "b")]
+    kept, _, back = _tree(spark, tokenizer, rows)
     want = defaultdict(list)
-    for conv, _, role, text in rows:
+    for conv, _, role, text in rows[:-3]:
         want[conv].append((role or "", text or ""))
-    assert got == want
-    kept = nodes.collect()
-    assert len(kept) == 5  # the shared first turn and the copied conversation stand there once
-    by_start = {(n.tree, n.start): n for n in kept}
-    for n in kept:
-        above = [by_start[n.tree, a.start] for a in n.attends]
-        assert n.position == sum(a.length for a in above) and all(a.start + a.length <= n.start for a in above)
+    assert back == want | {5: [("a", "b"), ("a", "b"), ("a", "c")]}
+    assert len(kept) == 9  # the shared first turn and the copied conversation stand there once
+    assert _tree(spark, tokenizer, [])[0] == {}
+
+
+def test_long_and_forking_conversations_keep_their_places(spark, tokenizer):
+    # Made-up turns: one long conversation, and others that leave it or each other somewhere.
+    rnd = random.Random(5)
+    said = {0: [("user", f"w{i % 7}") for i in range(60)]}
+    for c in range(1, 25):
+        start = said[rnd.randrange(c)]
+        said[c] = start[: rnd.randrange(1, len(start) + 1)] + [(rnd.choice(["user", "assistant"]), rnd.choice("xyz")) for _ in range(rnd.randrange(4))]
+    rows = [(c, i, *t) for c, turns in said.items() for i, t in enumerate(turns)]
+    kept, paths, back = _tree(spark, tokenizer, rows, piece_turns=7)
+    assert back == said and len(kept) == len({tuple(t[: i + 1]) for t in said.values() for i in range(len(t))})
+    assert all(kept[n].attends == [] for n in {p[0] for p in paths.values()})
+    assert max(len(n.attends) for n in kept.values()) < 12
 
 
 def test_neighbours_recall_and_odd_vectors(spark):
