@@ -1,11 +1,12 @@
 """Licence scan: matching statistics of texts against a suffix automaton of licence wordings.
 
-All licence templates and short phrases form one generalised suffix automaton over
-words. A text streams through it once; at every word the automaton knows the
-longest run of words ending there that occurs in any template. Short phrases are
-found exactly, wherever their words stand in a row. Long runs that follow each
-other in the text and in a template are chained, and a chain that covers enough of
-the template labels the text.
+Whole licence texts, short notices and phrases form one generalised suffix automaton
+over words. A text streams through it once; at every word the automaton knows the
+longest run of words ending there that occurs in any of them. Phrases are found
+exactly, wherever their words stand in a row. Long runs that follow each other both in
+the text and in a licence are chained. A chain labels the text if it covers a whole
+notice or enough words of a licence, so any paragraph will do. Where several licences
+claim the same words, the one that covers most of them wins; equal ones all count.
 
 Words are runs of ASCII letters and digits and non-ASCII characters, lower-cased
 (A-Z). Null texts have no words. Every row gives one row, repeated or not.
@@ -13,6 +14,7 @@ Words are runs of ASCII letters and digits and non-ASCII characters, lower-cased
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -25,21 +27,30 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening words of common licence texts and notices, as published by their stewards.
-TEMPLATES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
-    "apache-2": "you may not use this file except in compliance with the license you may obtain a copy of the license at",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "gpl": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "gpl-3": "licensed under the gnu general public license version 3",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "unlicense": "this is free and unencumbered software released into the public domain",
+#: Statements that name a licence version, and count only as a whole.
+NOTICES = {
+    "under the gnu general public license version 2": "gpl-2",
+    "under the gnu general public license version 3": "gpl-3",
 }
 
+#: Licences whose whole texts lie in the folder `licences`, as published by their stewards.
+LICENCES = (
+    "apache-2", "artistic", "bsd", "cc0", "gfdl-1.2", "gfdl-1.3", "gpl-1", "gpl-2", "gpl-3", "isc",
+    "lgpl-2", "lgpl-2.1", "lgpl-3", "mit", "mpl-1.1", "mpl-2", "unlicense",
+)
+
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
+def licence_texts() -> dict[str, str]:
+    """Text and label of every licence and notice that is looked for."""
+    return NOTICES | {pkgutil.get_data(__package__, f"licences/{name}.txt").decode(): name for name in LICENCES}
+
+
+def split_words(text: bytes) -> list[bytes]:
+    return text.translate(_WORDS).split()
+
+
 class Automaton:
     """Generalised suffix automaton of word sequences, with the places where each state ends."""
 
@@ -96,43 +107,57 @@ class Automaton:
 
 
 class Scanner:
-    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str], least_run: int, largest_gap: int, least_share: float):
-        self.phrases = [(p.encode().split(), label) for p, label in phrases.items()]
-        self.templates = [(t.encode().split(), label) for label, t in templates.items()]
-        self.automaton = Automaton([w for w, _ in self.phrases + self.templates])
-        self.known = frozenset(w for words, _ in self.phrases + self.templates for w in words)
-        self.least_run, self.largest_gap, self.least_share = least_run, largest_gap, least_share
+    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str], least_run: int, largest_gap: int, least_words: int):
+        self.phrases = [(split_words(p.encode()), label) for p, label in phrases.items()]
+        self.templates = [(split_words(t.encode()), label) for t, label in templates.items()]
+        sequences = [w for w, _ in self.phrases + self.templates]
+        self.automaton = Automaton(sequences)
+        self.least_run, self.largest_gap, self.least_words = least_run, largest_gap, least_words
+        # Shorter runs matter to no result, so only places where so many words match are followed.
+        self.seed = min([least_run, 3, *(len(w) for w, _ in self.phrases)])
+        self.seeds = {seed for words in sequences for seed in zip(*(words[i:] for i in range(self.seed)))}
         whole = {(i, len(words)): i for i, (words, _) in enumerate(self.phrases)}
-        self.complete = [[whole[e] for e in ends if e in whole] for ends in self.automaton.ends]
-
-    def scan(self, text: bytes) -> tuple[int, list[dict], list[dict]]:
-        """Number of words, places of phrases, and covered spans of templates."""
-        words = text.translate(_WORDS).split()
-        known = self.known
-        state = length = 0
-        before = -2
-        places, runs = [], []
-        for at in [i for i, w in enumerate(words) if w in known]:
+        # Phrases that end where a state does: its own and those of its suffixes.
+        self.complete: list[set[int]] = [set() for _ in self.automaton.ends]
+        for state in sorted(range(1, len(self.complete)), key=self.automaton.length.__getitem__):
+            own = {whole[e] for e in self.automaton.ends[state] if e in whole and e[1] == self.automaton.length[state]}
+            self.complete[state] = own | self.complete[self.automaton.link[state]]
+
+    def runs(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """End, length and state of the longest known run at each word, where it has `seed` words or more."""
+        seeds, advance = self.seeds, self.automaton.advance
+        before, state, length = -2, 0, 0
+        for at in [i for i, seed in enumerate(zip(*(words[i:] for i in range(self.seed)))) if seed in seeds]:
             if at != before + 1:
-                if length >= self.least_run:
-                    runs.append((before + 1, length, state))
                 state = length = 0
-            after, longer = self.automaton.advance(state, length, words[at])
-            if longer <= length and length >= self.least_run:
-                runs.append((at, length, state))
-            state, length, before = after, longer, at
+                for word in words[at : at + self.seed - 1]:
+                    state, length = advance(state, length, word)
+            state, length = advance(state, length, words[at + self.seed - 1])
+            yield at + self.seed, length, state
+            before = at
+
+    def scan(self, text: bytes) -> tuple[int, list[dict], list[dict]]:
+        """Number of words, places of phrases, and covered spans of licences."""
+        words = split_words(text)
+        places, longest = [], []
+        last = (-1, 0, 0)
+        for run in self.runs(words):
+            end, length, state = run
+            if last[1] >= self.least_run and (end != last[0] + 1 or length <= last[1]):
+                longest.append(last)
+            last = run
             for i in self.complete[state]:
                 size = len(self.phrases[i][0])
                 if length >= size:
-                    places.append({"label": self.phrases[i][1], "start": at + 1 - size})
-        if length >= self.least_run:
-            runs.append((before + 1, length, state))
-        return len(words), places, self._chains(runs) if runs else []
+                    places.append({"label": self.phrases[i][1], "start": end - size})
+        if last[1] >= self.least_run:
+            longest.append(last)
+        return len(words), places, self._best(self._chains(longest)) if longest else []
 
     def _chains(self, runs: list[tuple[int, int, int]]) -> list[dict]:
-        """Runs that follow each other in both text and template, where they cover enough of the template."""
+        """Runs that follow each other in both text and licence, where they cover enough of it."""
         chains: dict[int, list[list[int]]] = {}
-        found = []
+        found: dict[tuple[int, int], dict] = {}
         for end, length, state in runs:
             for number, place in self.automaton.ends[state]:
                 template = number - len(self.phrases)
@@ -140,30 +165,43 @@ class Scanner:
                     continue
                 own = chains.setdefault(template, [])
                 best = None
-                for chain in own:  # [start, end, place in the template, words covered]
+                for chain in own:  # [start, end, place in the licence, words covered]
                     new = min(length, end - chain[1], place - chain[2])
                     if new > 0 and end - length - chain[1] <= self.largest_gap and (best is None or chain[3] + new > best[3]):
                         best = [chain[0], end, place, chain[3] + new]
                 own[:] = [c for c in own if end - c[1] <= self.largest_gap + length] + [best or [end - length, end, place, length]]
-                share = own[-1][3] / len(self.templates[template][0])
-                if share >= self.least_share:
-                    found.append({"label": self.templates[template][1], "start": own[-1][0], "end": end, "share": min(1.0, share)})
-        longest: dict[tuple[str, int], dict] = {}
-        for span in found:
-            longest[span["label"], span["start"]] = span
-        return list(longest.values())
+                start, _, _, covered = own[-1]
+                size = len(self.templates[template][0])
+                if covered >= min(size, self.least_words) and covered > found.get((template, start), {"words": 0})["words"]:
+                    found[template, start] = {"label": self.templates[template][1], "start": start, "end": end, "words": covered, "share": covered / size}
+        return list(found.values())
+
+    def _best(self, spans: list[dict]) -> list[dict]:
+        """Spans of which no better one takes half or more; one of each label and start."""
+        kept: list[dict] = []
+        for span in sorted(spans, key=lambda s: (-s["words"], s["start"], s["label"])):
+            half = (span["end"] - span["start"]) / 2
+            over = [k for k in kept if min(k["end"], span["end"]) - max(k["start"], span["start"]) >= half]
+            if all(k["words"] == span["words"] and k["label"] != span["label"] for k in over):
+                kept.append(span)
+        return sorted(kept, key=lambda s: (s["start"], s["label"]))
 
 
 def scan_licences(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: Mapping[str, str] = PHRASES,
-    templates: Mapping[str, str] = TEMPLATES, least_run: int = 4, largest_gap: int = 8, least_share: float = 0.6,
+    templates: Mapping[str, str] | None = None, least_run: int = 4, largest_gap: int = 8, least_words: int = 20,
 ) -> DataFrame:
-    """The id column, n_words, phrases (label, start) and spans (label, start, end, share) of every text; places count words from 0."""
+    """The id column, n_words, phrases (label, start) and spans (label, start, end, words, share) of every text.
+
+    Places count words from 0. `templates` maps licence texts to labels (by default those of
+    `licence_texts`); a span covers `words` words, which is `share` of the licence's.
+    """
+    templates = licence_texts() if templates is None else templates
     place = pa.struct([("label", pa.string()), ("start", pa.int64())])
-    span = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())])
+    span = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()), ("share", pa.float64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(phrases, templates, least_run, largest_gap, least_share)
+        scanner = Scanner(phrases, templates, least_run, largest_gap, least_words)
         for batch in batches:
             found = [scanner.scan(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in batch.column(1).cast(pa.binary())]
             n, places, spans = zip(*found, strict=True) if found else ((), (), ())
@@ -171,5 +209,5 @@ def scan_licences(
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, docs[text_col].cast("string")).mapInArrow(
-        scan, f"`{id_col}` {kind}, n_words long, phrases array<struct<label:string,start:long>>, spans array<struct<label:string,start:long,end:long,share:double>>"
+        scan, f"`{id_col}` {kind}, n_words long, phrases array<struct<label:string,start:long>>, spans array<struct<label:string,start:long,end:long,words:long,share:double>>"
     )

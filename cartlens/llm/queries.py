@@ -50,12 +50,13 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document names or quotes."""
     found = license_scan.scan_licences(_table(spark, data_dir, "documents"))
     named = F.array_distinct("phrases.label")
+    closeness = lambda span: F.least(F.lit(1.0), span["words"] / (span["end"] - span["start"]))  # share of the span that is the licence's wording
     return found.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
         F.array_join(F.array_sort(named), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(named, F.col("spans.label"))), ",").alias("labels"),
-        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.share"), F.lit(0.0))).alias("score"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("spans", closeness)), F.lit(0.0))).alias("score"),
         "spans",
     )
 

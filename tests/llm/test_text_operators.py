@@ -115,7 +115,7 @@ def test_contamination_matches_brute_force(spark, docs, texts):
 
 
 def test_licences(spark):
-    permission = license_scan.TEMPLATES["mit"]
+    permission = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"
     rows = [(1, "Under the MIT License. under the mit license"), (2, "x " + permission.replace("free of charge", "gratis") + " y"), (3, None), (4, "apache license"), (5, "CC BY-NC")]
     got = {r.doc_id: r for r in license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(p.label, p.start) for p in got[1].phrases] == [("mit", 0), ("mit", 4)]
