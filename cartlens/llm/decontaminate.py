@@ -58,7 +58,9 @@ def contamination(
     item_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """The id column, n_words, n_hit and items (sorted ids, as strings, of items with windows in the text) of every row."""
-    id_ = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    # Rows with a null or repeated id stay apart by their texts; equal texts have equal results.
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    id_ = F.concat_ws(":", F.col(id_col).cast("string"), F.xxhash64(F.lit(1), text).cast("string"), F.xxhash64(F.lit(2), text).cast("string"))
     words = text_words(text_col)
     items = materialize(items.select(F.col(item_col).cast("string").alias("item"), text_words(item_text_col).alias("words")).where("size(words) > 0"))
     prints = items.select(F.explode(fingerprints(F.col("words"), span, gram)).alias("print")).distinct()

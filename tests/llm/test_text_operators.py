@@ -114,6 +114,14 @@ def test_contamination_matches_brute_force(spark, docs, texts):
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(w), len(hit), sorted(names))
 
 
+def test_null_and_repeated_ids_are_judged_by_their_own_texts(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, f"a {passage} b"), (None, "clean"), (None, None), (5, passage), (5, "three clean words"), (5, passage)]
+    items = spark.createDataFrame([("i", passage)], "item_id string, text string")
+    got = decontaminate.contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, len(r["items"])) for r in got) == [(0, 0, 0, 0), (0, 1, 0, 0), (0, 14, 12, 1), (5, 3, 0, 0), (5, 12, 12, 1), (5, 12, 12, 1)]
+
+
 def test_licences(spark):
     permission = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"
     rows = [(1, "Under the MIT License. under the mit license"), (2, "x " + permission.replace("free of charge", "gratis") + " y"), (3, None), (4, "apache license"), (5, "CC BY-NC")]
