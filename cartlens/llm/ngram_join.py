@@ -16,8 +16,9 @@ member only, and verified links merge classes. The last pass compares the pairs
 that still lie in different classes, in full, so no link between classes is lost.
 
 Null and wordless texts have an empty set and are a class of their own. A text
-with fewer words than a shingle is one shingle. Rows with a null id form classes
-like others, but get no class name from it.
+with fewer words than a shingle is one shingle. Every row is a document of its own,
+also where ids are null or repeated; a class is named after its smallest id, or null
+where none of its rows has one.
 """
 
 from __future__ import annotations
@@ -144,17 +145,18 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = B.SMALL_BLOCK_BYTES) -> DataFrame:
     """The id column, n_shingles and component_id (smallest id in the document's class) of every row."""
-    sets = materialize(document_sets(docs, size, percent, id_col, text_col, block_bytes))
-    names = sets.where("name is not null").groupBy("name").agg(F.min("id").alias("first"))
-    entries = sets.where("size(prefix) > 0").groupBy("name").agg(F.min("id").alias("id"))
-    entries = sets.select("id", "name", "n", "k", "prefix").join(entries, ["name", "id"], "left_semi").dropDuplicates(["id"])
+    rows = document_sets(docs, size, percent, id_col, text_col, block_bytes)
+    rows = materialize(rows.withColumnRenamed("id", "doc").withColumn("id", F.monotonically_increasing_id()))
+    # One row stands for all that hold the same set.
+    sets = rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.min("doc").alias("first"))
+    entries = rows.where("size(prefix) > 0").join(sets.select("id"), "id", "left_semi")
     # Of a group of near copies, the text with fewest shingles of its own is most like all others.
     needed = F.ceil(F.col("n") * percent / 100)
     lists = entries.withColumn("rest", needed - F.col("k")).withColumn("own", F.col("n") - F.col("rest") - F.size("prefix"))
     lists = lists.select("id", "n", "rest", "own", F.posexplode("prefix").alias("at", "shingle")).withColumn("at", F.col("at") + F.col("own"))
     shared = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("shingle")
     lists = materialize(lists.join(shared, "shingle"))
-    members = materialize(sets.select("id", "members").join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    members = materialize(rows.select("id", "members").join(lists.select("id").distinct(), "id", "left_semi"))
 
     near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)  # sizes alone can rule a pair out
     pivots = lists.groupBy("shingle").agg(F.min(F.struct("own", F.xxhash64("id").alias("h"), "id", "n")).alias("pivot"))
@@ -179,8 +181,9 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85, id_col: s
     front = lambda name: fronts.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "rest", "front")))
     shared = F.size(F.array_intersect("front_a", "front_b"))
     pairs = pairs.join(front("a"), "a").join(front("b"), "b").where(shared + F.greatest("rest_a", "rest_b") >= overlap(F.col("n_a") + F.col("n_b"))).select("a", "b")
-    classes = components(links.union(_verified(pairs, members, percent)))
-    named = sets.select("id", "n", "name").join(names, "name", "left").join(classes.withColumnRenamed("node", "first"), "first", "left")
-    found = F.coalesce("component", "first", "id")
-    return named.select(B.real_id().alias(id_col), F.col("n").alias("n_shingles"), F.when(found != B.NO_ID, found).alias("component_id"))
-
+    classes = components(links.union(_verified(pairs, members, percent))).withColumnRenamed("node", "id")
+    lowest = classes.join(sets, "id").groupBy("component").agg(F.min("first").alias("lowest"))
+    classes = classes.join(lowest, "component").select("id", "lowest")
+    named = rows.select("doc", "n", "name").join(sets, "name", "left").join(classes, "id", "left")
+    found = F.coalesce("lowest", "first", "doc")
+    return named.select(B.real_id("doc").alias(id_col), F.col("n").alias("n_shingles"), F.when(found != B.NO_ID, found).alias("component_id"))

@@ -81,6 +81,16 @@ def test_near_duplicates_match_brute_force(docs, texts, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), top(i)) for i, s in sets.items()}
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_own_links(spark):
+    words = [[f"{name}{n}" for n in range(60)] for name in ("tea", "jam", "cup")]
+    near = [" ".join([*w[:-1], "other"]) for w in words]
+    tea, jam, cup = (" ".join(w) for w in words)
+    made = [(5, tea), (5, jam), (7, near[0]), (8, near[1]), (None, cup), (None, near[2]), (None, near[0]), (9, cup), (3, None), (None, None), (2, near[1])]
+    got = ngram_join.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), size=4, percent=85).collect()
+    classes = sorted((r.doc_id or 0, r.component_id or 0) for r in got)
+    assert classes == [(0, 0), (0, 5), (0, 9), (0, 9), (2, 2), (3, 3), (5, 2), (5, 5), (7, 5), (8, 2), (9, 9)]
+
+
 def test_word_baseline_and_proper_probabilities(spark, docs, texts):
     got = {r.doc_id: r for r in context_tree.score_texts(docs, F.col("doc_id") % 2 == 0, block_bytes=2000).collect()}
     count = Counter(w for i, t in texts if i % 2 == 0 for w in [*spaced(t), None])
