@@ -1,213 +1,163 @@
 """Incremental basket statistics over a stream of order lines.
 
-Order lines arrive in micro-batches, possibly long after their order started
-(late lines join the order's basket whenever they arrive). Each order's
-distinct items are kept in Structured Streaming's keyed state
-(applyInPandasWithState, grouped by order id), so a batch touches only the
-state of the orders it carries, and the state store's checkpoint restores it
-after a restart.
-
-A basket is an order with at least two distinct items. When an order's item
-set grows from OLD to NEW, every item set X gains S(NEW) - S(OLD), where S(Y)
-is all subsets of Y of up to `max_len` items if |Y| >= 2, and nothing
-otherwise; the basket count N gains 1 when the order first reaches two items.
-The per-order helper emits these signed changes; the sink writes each batch's
-changes, summed per item set, into a folder named after the batch id and
-overwrites it if the batch is replayed, so no line is counted twice or lost.
-Current totals are sums over batches.
-
-An order's state expires `retention_days` (default 100) after its latest
-line, by an event-time timeout on ingested_at, which bounds the state to the
-orders that can still receive a late line.
-
-Every `compact_every` batches the changes so far are rewritten as one
-snapshot, so totals read the latest snapshot and fewer than `compact_every`
-batch folders, not the whole history.
+Order lines arrive in micro-batches, possibly long after their order started (late
+lines join the order's basket whenever they arrive). The items of every order lie in a
+table, to which each batch adds the items that are new to their orders. A batch reads
+back only the buckets of orders that it touches.
+
+A basket is an order with at least two distinct items. An order's items only grow, so
+a batch adds one to every item set that its new items complete: to all sets of up to
+`max_len` items where the order becomes a basket, and otherwise to those that hold a
+new item. The empty set counts the baskets. All of this is DataFrame work; orders that
+change alike are counted as one.
+
+Each batch writes into folders named after its id and reads only those of earlier
+batches, so a batch that is run again after a stop replaces its own rows, and no line is
+counted twice or lost. Every `compact_every` batches what was written so far becomes one
+snapshot, so that a batch reads the latest snapshot and fewer than `compact_every`
+folders, not the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cartlens.session import materialize
 from cartlens.sources.star import star_lines
 
 DELTA_SCHEMA = "items array<string>, delta bigint"
-STATE_SCHEMA = "items array<string>"
+ORDER_SCHEMA = "bucket int, order_id string, items array<string>"
+#: Orders are dealt to this many buckets, by which their table is sorted.
+ORDER_BUCKETS = 256
+
+
+class BatchTable:
+    """Rows written batch by batch, with a snapshot of all of them every `compact_every` batches."""
+
+    def __init__(self, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], compact_every: int):
+        self.path, self.schema, self.merge, self.compact_every = path, schema, merge, compact_every
+
+    def earlier(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows of the batches before `batch_id`, merged only as far as the latest snapshot."""
+        upto = batch_id // self.compact_every * self.compact_every
+        folders = [f"{self.path}/snapshots/upto={upto}"] if upto else []
+        folders += [f"{self.path}/batches/batch_id={b}" for b in range(upto, batch_id)]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, in place of those of an earlier try, and the snapshot that is due after it."""
+        spark, upto = rows.sparkSession, batch_id + 1
+        own = f"{self.path}/batches/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(own)
+        if upto % self.compact_every == 0:
+            every = self.earlier(spark, batch_id).unionByName(spark.read.schema(self.schema).parquet(own))
+            self.merge(every).write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
 
 
-def order_item_changes(max_len: int, retention_ms: int | None = None):
-    """The per-order state function: keep the order's items, emit signed item set changes.
+def summed(changes: DataFrame) -> DataFrame:
+    """One row per item set with the sum of its changes."""
+    return changes.groupBy("items").agg(F.sum("delta").cast("long").alias("delta")).where("delta <> 0")
 
-    With `retention_ms`, an order's state is dropped once the event-time
-    watermark passes its latest line by that much. The function is
-    self-contained (its imports and helpers live inside it), so it is shipped
-    to the Python workers by value and needs no installed package.
+
+def by_bucket(orders: DataFrame) -> DataFrame:
+    """One row per order with all its items, sorted by bucket so that a filter on buckets skips the others."""
+    merged = orders.groupBy("bucket", "order_id").agg(F.flatten(F.collect_list("items")).alias("items"))
+    return merged.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def completed_sets(orders: DataFrame, max_len: int) -> DataFrame:
+    """(items, delta): the item sets of up to `max_len` items that orders gain.
+
+    `orders` holds the items that each order had (`held`) and those new to it (`added`).
     """
+    alike = orders.groupBy(F.array_sort("held").alias("held"), F.array_sort("added").alias("added")).agg(F.count(F.lit(1)).alias("delta"))
+    rest = F.array_sort(F.concat("held", "added"))
+    sets = alike.where(F.size("held") + F.size("added") >= 2).select("held", "delta", F.slice(rest, 1, 0).alias("items"), rest.alias("rest"))
+    for _ in range(max_len):  # a set ends here (place 0) or goes on with one of the items behind its last
+        ways = sets.select("*", F.posexplode(F.concat(F.array(F.lit(None).cast("string")), "rest")).alias("at", "next"))
+        sets = ways.select(
+            "held",
+            "delta",
+            F.when(F.col("at") == 0, F.col("items")).otherwise(F.concat("items", F.array("next"))).alias("items"),
+            F.when(F.col("at") == 0, F.slice("rest", 1, 0)).otherwise(F.slice("rest", F.col("at") + 1, F.size("rest"))).alias("rest"),
+        )
+    gained = (F.size("held") < 2) | (F.size(F.array_except("items", "held")) > 0)
+    return sets.where(gained).select("items", "delta")
+
+
+class CountSink:
+    """foreachBatch function that keeps item set counts, from a stream of count changes."""
 
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        from itertools import combinations
-
-        import pandas as pd
-
-        def subsets(items):
-            if len(items) < 2:
-                return
-            for k in range(1, min(max_len, len(items)) + 1):
-                yield from combinations(items, k)
-
-        old = sorted(state.get[0]) if state.exists else []
-        seen = set(old)
-        latest = None
-        for pdf in batches:
-            seen.update(pdf["item_name"].tolist())
-            if retention_ms is not None and len(pdf):
-                ts = pd.Timestamp(pdf["ingested_at"].max())
-                latest = ts if latest is None or ts > latest else latest
-        new = sorted(seen)
-        state.update((new,))
-        if retention_ms is not None and latest is not None:
-            state.setTimeoutTimestamp(int(latest.value // 1_000_000) + retention_ms)
-        if new == old:
-            return
-        change = {}
-        for s in subsets(new):
-            change[s] = change.get(s, 0) + 1
-        for s in subsets(old):
-            change[s] = change.get(s, 0) - 1
-        if len(new) >= 2 and len(old) < 2:
-            change[()] = 1
-        rows = [(list(s), d) for s, d in change.items() if d != 0]
-        if rows:
-            yield pd.DataFrame({"items": [r[0] for r in rows], "delta": [r[1] for r in rows]})
-
-    return update
-
-
-class BasketDeltaSink:
-    """foreachBatch function writing per-batch item set count changes, with periodic snapshots."""
-
-    def __init__(
-        self,
-        state_dir: str,
-        products: DataFrame,
-        translation: DataFrame,
-        max_len: int,
-        on_batch=None,
-        compact_every: int = 16,
-        retention_days: float | None = None,
-    ):
-        self.retention_days = retention_days
+    def __init__(self, state_dir: str, products: DataFrame, translation: DataFrame, on_batch=None, compact_every: int = 16):
         self.state_dir = state_dir.rstrip("/")
         self.products = products
         self.translation = translation
-        self.max_len = max_len
         self.on_batch = on_batch
-        self.compact_every = compact_every
-
-    @property
-    def deltas_dir(self) -> str:
-        return f"{self.state_dir}/deltas"
+        self.deltas = BatchTable(f"{self.state_dir}/deltas", DELTA_SCHEMA, summed, compact_every)
 
-    def changes(self, order_lines: DataFrame) -> DataFrame:
-        """The streaming item set changes of order lines (a stream of order_items rows).
+    def stream(self, order_lines: DataFrame) -> DataFrame:
+        """What a batch is made of, from a stream of order_items rows."""
+        raise NotImplementedError
 
-        Lines arrive in ingested_at order, so a watermark on ingested_at (one day
-        behind the latest line) lets an order's state expire `retention_days`
-        after its latest line; a line may then arrive at most that late.
-        """
-        lines = star_lines(order_lines, self.products, self.translation, keep=("ingested_at",)).select(
-            "order_id", "item_name", "ingested_at"
-        )
-        retention_ms = None
-        timeout = GroupStateTimeout.NoTimeout
-        if self.retention_days is not None:
-            lines = lines.withWatermark("ingested_at", "1 day")
-            retention_ms = int(self.retention_days * 86_400_000)
-            timeout = GroupStateTimeout.EventTimeTimeout
-        return lines.groupBy("order_id").applyInPandasWithState(
-            order_item_changes(self.max_len, retention_ms),
-            outputStructType=DELTA_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=timeout,
-        )
-
-    def earlier(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Changes written by batches before `batch_id`: the latest snapshot plus later batch folders."""
-        upto = (batch_id // self.compact_every) * self.compact_every
-        parts = []
-        if upto > 0:
-            parts.append(spark.read.parquet(self._snapshot(upto)))
-        try:
-            written = spark.read.parquet(self.deltas_dir)
-            parts.append(
-                written.where((F.col("batch_id") >= upto) & (F.col("batch_id") < batch_id)).drop("batch_id")
-            )
-        except AnalysisException:
-            pass
-        if not parts:
-            return spark.createDataFrame([], DELTA_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _snapshot(self, upto: int) -> str:
-        return f"{self.state_dir}/snapshots/upto={upto}"
-
-    def _compact(self, spark: SparkSession, batch_id: int) -> None:
-        """After batch `batch_id`, snapshot the changes up to it when a period ends."""
-        upto = batch_id + 1
-        if upto % self.compact_every:
-            return
-        own = spark.read.parquet(f"{self.deltas_dir}/batch_id={batch_id}")
-        summed = (
-            self.earlier(spark, batch_id)
-            .unionByName(own)
-            .groupBy("items")
-            .agg(F.sum("delta").cast("long").alias("delta"))
-            .where(F.col("delta") != 0)
-        )
-        summed.write.mode("overwrite").parquet(self._snapshot(upto))
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The count changes (items, delta) of a batch of the stream."""
+        return batch
 
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        summed = batch_df.groupBy("items").agg(F.sum("delta").cast("long").alias("delta")).where(F.col("delta") != 0)
-        summed.write.mode("overwrite").parquet(f"{self.deltas_dir}/batch_id={batch_id}")
-        self._compact(spark, batch_id)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.deltas.write(summed(self.changes(batch, batch_id)), batch_id)
         if self.on_batch is not None:
-            self.on_batch(spark, batch_id, self.totals(spark, batch_id + 1))
+            self.on_batch(batch.sparkSession, batch_id, self.totals(batch.sparkSession, batch_id + 1))
 
     def totals(self, spark: SparkSession, upto_batch: int) -> tuple[int, DataFrame]:
         """(N, counts) after the batches before `upto_batch`: counts holds (items, freq) with freq > 0."""
-        summed = self.earlier(spark, upto_batch).groupBy("items").agg(F.sum("delta").alias("freq"))
-        n_row = summed.where(F.size("items") == 0).select("freq").first()
-        n = int(n_row[0]) if n_row and n_row[0] is not None else 0
-        return n, summed.where((F.size("items") > 0) & (F.col("freq") > 0))
+        counts = summed(self.deltas.earlier(spark, upto_batch)).withColumnRenamed("delta", "freq")
+        n = counts.where(F.size("items") == 0).select("freq").first()
+        return n[0] if n else 0, counts.where((F.size("items") > 0) & (F.col("freq") > 0))
+
+
+class BasketSink(CountSink):
+    """Counts of all item sets of up to `max_len` items, and of baskets."""
+
+    def __init__(self, *args, max_len: int, compact_every: int = 16, **kwargs):
+        super().__init__(*args, compact_every=compact_every, **kwargs)
+        self.max_len = max_len
+        self.orders = BatchTable(f"{self.state_dir}/orders", ORDER_SCHEMA, by_bucket, compact_every)
+
+    def stream(self, order_lines: DataFrame) -> DataFrame:
+        return star_lines(order_lines, self.products, self.translation).select("order_id", "item_name")
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
+        arrived = materialize(batch.groupBy("order_id").agg(F.collect_set("item_name").alias("items")).withColumn("bucket", bucket))
+        touched = [r[0] for r in arrived.select("bucket").distinct().collect()]  # at most ORDER_BUCKETS
+        known = self.orders.earlier(batch.sparkSession, batch_id).where(F.col("bucket").isin(touched))
+        known = known.join(arrived.select("order_id"), "order_id", "left_semi")
+        known = known.groupBy("order_id").agg(F.flatten(F.collect_list("items")).alias("held"))
+        held = F.coalesce("held", F.slice("items", 1, 0))
+        orders = arrived.join(known, "order_id", "left").select("bucket", "order_id", held.alias("held"), F.array_except("items", held).alias("added"))
+        orders = materialize(orders.where(F.size("added") > 0))
+        self.orders.write(by_bucket(orders.select("bucket", "order_id", F.col("added").alias("items"))), batch_id)
+        return completed_sets(orders, self.max_len)
 
 
 def run_to_end(
     spark: SparkSession,
     source_dir: str,
     schema,
-    sink: BasketDeltaSink,
+    sink: CountSink,
     checkpoint_dir: str,
     files_per_batch: int = 1,
 ) -> int:
     """Process every file now in `source_dir` in arrival order, then stop; returns the batches run.
 
-    A later call with the same checkpoint resumes after the last committed batch,
-    with the per-order state restored from the checkpoint.
+    A later call with the same checkpoint resumes after the last committed batch.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        sink.changes(stream)
+        sink.stream(stream)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

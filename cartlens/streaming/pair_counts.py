@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.sources.star import star_lines
-from cartlens.streaming.basket_state import BasketDeltaSink, run_to_end
+from cartlens.streaming.basket_state import CountSink, run_to_end
 
 PAIR_COUNT_COLUMNS = ["item_x", "item_y", "baskets"]
 
@@ -31,10 +31,10 @@ def pair_table(counts: DataFrame) -> DataFrame:
     )
 
 
-class PairDeltaSink(BasketDeltaSink):
+class PairSink(CountSink):
     """Per-batch pair count changes from a de-duplicated stream self-join."""
 
-    def changes(self, order_lines: DataFrame) -> DataFrame:
+    def stream(self, order_lines: DataFrame) -> DataFrame:
         lines = star_lines(order_lines, self.products, self.translation).select("order_id", "item_name")
         distinct = lines.dropDuplicates(["order_id", "item_name"])
         a = distinct.select("order_id", F.col("item_name").alias("x"))
@@ -45,12 +45,12 @@ class PairDeltaSink(BasketDeltaSink):
 
 def pair_count_sink(
     state_dir: str, products: DataFrame, translation: DataFrame, compact_every: int = 16
-) -> BasketDeltaSink:
+) -> PairSink:
     def rewrite(spark: SparkSession, batch_id: int, totals) -> None:
         _, counts = totals
         pair_table(counts).write.mode("overwrite").parquet(f"{state_dir}/pair_counts/batch_id={batch_id}")
 
-    return PairDeltaSink(state_dir, products, translation, max_len=2, on_batch=rewrite, compact_every=compact_every)
+    return PairSink(state_dir, products, translation, on_batch=rewrite, compact_every=compact_every)
 
 
 def stream_pair_counts(

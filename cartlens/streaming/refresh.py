@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import display, rules
 from cartlens.operators.itemsets import ITEMSETS_SCHEMA, min_support_count
 from cartlens.params import DEFAULT_PARAMS, AnalysisParams
-from cartlens.streaming.basket_state import BasketDeltaSink, run_to_end
+from cartlens.streaming.basket_state import BasketSink, run_to_end
 
 
 def rules_from_counts(counts: DataFrame, n: int, params: AnalysisParams) -> DataFrame:
@@ -37,7 +37,7 @@ def refresh_sink(
     translation: DataFrame,
     params: AnalysisParams = DEFAULT_PARAMS,
     compact_every: int = 16,
-) -> BasketDeltaSink:
+) -> BasketSink:
     if not params.max_len:
         raise ValueError("incremental refresh needs a cap on item set size (max_len > 0)")
 
@@ -46,9 +46,7 @@ def refresh_sink(
         table = rules_from_counts(counts, n, params)
         table.write.mode("overwrite").parquet(f"{state_dir}/rule_table/batch_id={batch_id}")
 
-    return BasketDeltaSink(
-        state_dir, products, translation, max_len=params.max_len, on_batch=rewrite, compact_every=compact_every
-    )
+    return BasketSink(state_dir, products, translation, max_len=params.max_len, on_batch=rewrite, compact_every=compact_every)
 
 
 def incremental_star_refresh(
