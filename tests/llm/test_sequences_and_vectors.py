@@ -6,12 +6,15 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cartlens.llm import chat_tree, neighbours, packing
+from cartlens.session import ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +126,24 @@ def test_graph_rounds_go_on_until_few_edges_change(spark):
     d = ((x[:, None] - x[None]) ** 2).sum(2) + np.diag(np.full(len(x), np.inf))
     near = np.argsort(d, axis=1)[:, :12]
     assert sum(r.b in near[r.a] for r in graph) >= 0.9 * near.size
+
+
+def test_neighbours_are_found_across_parts_and_little_is_stored(spark):
+    stored = lambda: sum(f.stat().st_size for f in Path(urlsplit(ensure_checkpoint_dir(spark)).path).rglob("*") if f.is_file())
+    x = np.random.default_rng(7).standard_normal((5000, 16)).round(3)
+    x[1000:1400] = x[0]  # one vector in many copies
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    before = stored()
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 100 == 0)
+    near = defaultdict(list)
+    for r in sorted(found.collect(), key=lambda r: (r.query_id, r["rank"])):
+        near[r.query_id].append((r.vec_id, r.score))
+    assert stored() - before <= x.nbytes
+    hits = 0
+    for q, got in near.items():
+        d = np.sqrt(((x - x[q]) ** 2).sum(1))
+        assert all(abs(score - d[i]) < 1e-9 for i, score in got)
+        d[q] = np.inf
+        hits += len({i for i, _ in got} & set(np.lexsort((np.arange(len(x)), d))[:10].tolist()))
+    assert len(near) == 50 and hits >= 0.95 * 500
+    assert [i for i, _ in near[1100]] == [0, *range(1000, 1009)]
