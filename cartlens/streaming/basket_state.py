@@ -88,48 +88,24 @@ def completed_sets(orders: DataFrame, max_len: int) -> DataFrame:
     return sets.where(gained).select("items", "delta")
 
 
-class CountSink:
-    """foreachBatch function that keeps item set counts, from a stream of count changes."""
+class BasketSink:
+    """foreachBatch function that keeps counts of all item sets of up to `max_len` items, and of baskets."""
 
-    def __init__(self, state_dir: str, products: DataFrame, translation: DataFrame, on_batch=None, compact_every: int = 16):
+    def __init__(self, state_dir: str, products: DataFrame, translation: DataFrame, max_len: int, on_batch=None, compact_every: int = 16):
         self.state_dir = state_dir.rstrip("/")
         self.products = products
         self.translation = translation
+        self.max_len = max_len
         self.on_batch = on_batch
         self.deltas = BatchTable(f"{self.state_dir}/deltas", DELTA_SCHEMA, summed, compact_every)
-
-    def stream(self, order_lines: DataFrame) -> DataFrame:
-        """What a batch is made of, from a stream of order_items rows."""
-        raise NotImplementedError
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The count changes (items, delta) of a batch of the stream."""
-        return batch
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.deltas.write(summed(self.changes(batch, batch_id)), batch_id)
-        if self.on_batch is not None:
-            self.on_batch(batch.sparkSession, batch_id, self.totals(batch.sparkSession, batch_id + 1))
-
-    def totals(self, spark: SparkSession, upto_batch: int) -> tuple[int, DataFrame]:
-        """(N, counts) after the batches before `upto_batch`: counts holds (items, freq) with freq > 0."""
-        counts = summed(self.deltas.earlier(spark, upto_batch)).withColumnRenamed("delta", "freq")
-        n = counts.where(F.size("items") == 0).select("freq").first()
-        return n[0] if n else 0, counts.where((F.size("items") > 0) & (F.col("freq") > 0))
-
-
-class BasketSink(CountSink):
-    """Counts of all item sets of up to `max_len` items, and of baskets."""
-
-    def __init__(self, *args, max_len: int, compact_every: int = 16, **kwargs):
-        super().__init__(*args, compact_every=compact_every, **kwargs)
-        self.max_len = max_len
         self.orders = BatchTable(f"{self.state_dir}/orders", ORDER_SCHEMA, by_bucket, compact_every)
 
     def stream(self, order_lines: DataFrame) -> DataFrame:
+        """What a batch is made of, from a stream of order_items rows."""
         return star_lines(order_lines, self.products, self.translation).select("order_id", "item_name")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The count changes (items, delta) that a batch brings; its new items are added to the table of orders."""
         bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
         arrived = materialize(batch.groupBy("order_id").agg(F.collect_set("item_name").alias("items")).withColumn("bucket", bucket))
         touched = [r[0] for r in arrived.select("bucket").distinct().collect()]  # at most ORDER_BUCKETS
@@ -142,12 +118,23 @@ class BasketSink(CountSink):
         self.orders.write(by_bucket(orders.select("bucket", "order_id", F.col("added").alias("items"))), batch_id)
         return completed_sets(orders, self.max_len)
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.deltas.write(summed(self.changes(batch, batch_id)), batch_id)
+        if self.on_batch is not None:
+            self.on_batch(batch.sparkSession, batch_id, self.totals(batch.sparkSession, batch_id + 1))
+
+    def totals(self, spark: SparkSession, upto_batch: int) -> tuple[int, DataFrame]:
+        """(N, counts) after the batches before `upto_batch`: counts holds (items, freq) with freq > 0."""
+        counts = summed(self.deltas.earlier(spark, upto_batch)).withColumnRenamed("delta", "freq")
+        n = counts.where(F.size("items") == 0).select("freq").first()
+        return n[0] if n else 0, counts.where((F.size("items") > 0) & (F.col("freq") > 0))
+
 
 def run_to_end(
     spark: SparkSession,
     source_dir: str,
     schema,
-    sink: CountSink,
+    sink: BasketSink,
     checkpoint_dir: str,
     files_per_batch: int = 1,
 ) -> int:

@@ -1,14 +1,9 @@
 """Running counts of baskets per item pair while order lines stream in.
 
-Pairs need no per-order program: the stream's (order, item) pairs are
-de-duplicated, and a stream-stream self-join on the order id emits every pair of an
-order exactly once, when its second item arrives (a new line meets the earlier lines
-of its order in the join state, and two new lines meet each other once). Both steps
-keep every order's distinct items in Spark's state store for good, so a line counts
-however late it comes; the state grows with the distinct (order, item) pairs. Each
-batch's pair counts are written into a folder named after the batch id (see
-basket_state), the current table is rewritten after every batch, and a restart
-resumes from the checkpoint.
+Pairs are the item sets of two items that basket_state counts: the items of every
+order lie in a table, so a line counts however late it comes, and a batch adds the pairs
+that its new items complete. The current table is rewritten after every batch, and a
+restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -16,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.sources.star import star_lines
-from cartlens.streaming.basket_state import CountSink, run_to_end
+from cartlens.streaming.basket_state import BasketSink, run_to_end
 
 PAIR_COUNT_COLUMNS = ["item_x", "item_y", "baskets"]
 
@@ -31,26 +25,14 @@ def pair_table(counts: DataFrame) -> DataFrame:
     )
 
 
-class PairSink(CountSink):
-    """Per-batch pair count changes from a de-duplicated stream self-join."""
-
-    def stream(self, order_lines: DataFrame) -> DataFrame:
-        lines = star_lines(order_lines, self.products, self.translation).select("order_id", "item_name")
-        distinct = lines.dropDuplicates(["order_id", "item_name"])
-        a = distinct.select("order_id", F.col("item_name").alias("x"))
-        b = distinct.select(F.col("order_id").alias("_other"), F.col("item_name").alias("y"))
-        pairs = a.join(b, F.expr("order_id = _other AND x < y"))
-        return pairs.select(F.array("x", "y").alias("items"), F.lit(1).cast("long").alias("delta"))
-
-
 def pair_count_sink(
     state_dir: str, products: DataFrame, translation: DataFrame, compact_every: int = 16
-) -> PairSink:
+) -> BasketSink:
     def rewrite(spark: SparkSession, batch_id: int, totals) -> None:
         _, counts = totals
         pair_table(counts).write.mode("overwrite").parquet(f"{state_dir}/pair_counts/batch_id={batch_id}")
 
-    return PairSink(state_dir, products, translation, on_batch=rewrite, compact_every=compact_every)
+    return BasketSink(state_dir, products, translation, max_len=2, on_batch=rewrite, compact_every=compact_every)
 
 
 def stream_pair_counts(
@@ -61,10 +43,11 @@ def stream_pair_counts(
     translation: DataFrame,
     state_dir: str,
     compact_every: int = 16,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Process the order-line files now in `source_dir` and return the current pair counts."""
     sink = pair_count_sink(state_dir, products, translation, compact_every)
-    run_to_end(spark, source_dir, schema, sink, f"{state_dir}/checkpoint")
+    run_to_end(spark, source_dir, schema, sink, f"{state_dir}/checkpoint", files_per_batch)
     return current_pair_counts(spark, state_dir)
 
 

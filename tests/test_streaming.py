@@ -26,6 +26,7 @@ def test_a_line_long_after_its_order_still_makes_a_pair(spark, tmp_path):
         lines.coalesce(1).write.mode("append").parquet(str(tmp_path / "source"))
         counts = stream_pair_counts(spark, str(tmp_path / "source"), lines.schema, products, names, str(tmp_path / "state"))
     assert sorted(map(tuple, counts.collect())) == [("cup", "tea", 1), ("jam", "tea", 2)]
+    assert not (tmp_path / "state" / "checkpoint" / "state").exists()  # orders lie in a table, not in the state of the stream
 
 
 def _sets(items):
