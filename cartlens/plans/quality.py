@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import clean_key, ustrip
+from cartlens.operators.joins import join_dimension
 from cartlens.session import run_output_dir
 from cartlens.sources import star as star_src
 from cartlens.sources.tables import read_table
@@ -40,6 +41,11 @@ ORDER_ITEM_COLUMNS = [
 _DELIVERY_PRIORITY = ["ingested_at", "product_id", "seller_id", "price", "freight_value", "shipping_limit_date"]
 
 
+def row_hash(columns: list[str], *seed: int) -> Column:
+    """A 64-bit hash of the columns, which also tells where they are null; another one for another seed."""
+    return F.xxhash64(*map(F.lit, seed), *columns, *(F.col(c).isNull() for c in columns))
+
+
 def label_star_lines(order_items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Every order line with the first reason it cannot become a clean line, or 'clean'."""
     usable = (
@@ -47,7 +53,7 @@ def label_star_lines(order_items: DataFrame, products: DataFrame, translation: D
         .groupBy("product_id")
         .agg(F.max(clean_key("item_name").isNotNull()).alias("_has_item"))
     )
-    joined = order_items.join(usable, "product_id", "left")
+    joined = join_dimension(order_items, usable, "product_id", "left")
     reason = (
         F.when(clean_key("order_id").isNull(), F.lit("blank_order_id"))
         .when(F.col("product_id").isNull(), F.lit("null_product_id"))
@@ -68,14 +74,19 @@ def validate_star_lines(
     first-reason labels.
     """
     spark = order_items.sparkSession
-    labelled = label_star_lines(order_items, products, translation)
     if quarantine_path is not None:
+        labelled = label_star_lines(order_items, products, translation)
         labelled.where(F.col("reason") != "clean").write.mode("error").parquet(quarantine_path)
-    # Equal rows meet in one group, which serves all counts in a single pass.
-    distinct = labelled.groupBy(*labelled.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Equal rows meet in one group, which serves all counts in a single pass. Rows are told apart by
+    # 128 bits of hashes: grouped by all columns they would stay dealt by product after the join,
+    # with every line of a hot product in one task.
+    columns = order_items.columns
+    hashed = order_items.select("order_id", "product_id", "price", row_hash(columns).alias("_a"), row_hash(columns, 1).alias("_b"))
+    defaulted = (F.col("price").isNull() | F.isnan("price")).alias("_no_price")
+    distinct = label_star_lines(hashed, products, translation).groupBy("_a", "_b", "reason", defaulted).agg(F.count(F.lit(1)).alias("_n"))
     by_reason = distinct.groupBy("reason").agg(
         F.sum("_n").alias("rows"),
-        F.sum(F.when(F.col("price").isNull() | F.isnan("price"), F.col("_n"))).alias("_defaulted"),
+        F.sum(F.when(F.col("_no_price"), F.col("_n"))).alias("_defaulted"),
         F.sum(F.col("_n") - 1).alias("_repeats"),
     )
     kinds = ((F.col("reason"), "rows"), (F.lit("price_defaulted"), "_defaulted"), (F.lit("repeated_row"), "_repeats"))

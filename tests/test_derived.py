@@ -257,3 +257,9 @@ def test_multi_item_share_from_a_sample_of_orders(spark):
     got = approx.approx_basket_count(lines, sampled_orders=10_000).first()
     assert abs(got["basket_orders_estimate"] - 30_000) <= 900
     assert tuple(approx.approx_basket_count(lines.limit(0)).first()) == (0, 0)
+
+
+def test_repeated_rows_are_not_counted_by_product(spark, odd, capsys):
+    tables = [read_table(spark, odd, t) for t in ("order_items", "products", "category_translation")]
+    quality.validate_star_lines(*tables).explain()
+    assert "hashpartitioning(_a" in capsys.readouterr().out  # equal rows meet, not all rows of a product
