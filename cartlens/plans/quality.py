@@ -3,8 +3,8 @@
 Both are keyed aggregations. The quarantine labels each line by a join on the
 product id against a one-row-per-product fact; the merge keeps, per order line
 key, the greatest delivery by a struct maximum, which never gathers a key's rows
-into a window. The merged table lies in buckets of orders, and a delivery reads and
-rewrites only those that its orders fall into.
+into a window. The merged table lies in buckets of orders, and a delivery rewrites only
+those in which it changes a line.
 """
 
 from __future__ import annotations
@@ -127,10 +127,27 @@ def upsert(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
     return latest_deliveries(merged)
 
 
+def _versions(rows: DataFrame) -> DataFrame:
+    """Key and time of every line that has an order id, with a hash of its other columns."""
+    others = [c for c in ORDER_ITEM_COLUMNS if c not in ("order_id", "order_item_id", "ingested_at")]
+    return rows.select(ustrip("order_id").alias("order_id"), "order_item_id", "ingested_at", row_hash(others).alias("_rest")).where("order_id <> ''")
+
+
+def unsettled(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Keys of the delivered lines that may change the current table: neither older than the line held nor equal to it.
+
+    Only keys, times and hashes are shuffled, so that a repeated delivery costs little.
+    """
+    held = _versions(current).withColumnsRenamed({"order_id": "_order", "order_item_id": "_item", "ingested_at": "_at", "_rest": "_held"})
+    same_line = F.expr("order_id = _order and order_item_id = _item")
+    settled = F.expr("_at > ingested_at or (_at = ingested_at and _held = _rest)")
+    return _versions(delivered).join(held.hint("merge"), same_line & settled, "left_anti")
+
+
 class BucketTable:
     """Current order lines in a fixed number of buckets of orders, with copy-on-write merges.
 
-    A merge writes new files for the buckets that its delivery touches, into a version
+    A merge writes new files for the buckets that its delivery changes, into a version
     folder of its own; every other bucket stays where an earlier version wrote it. A
     version counts once Spark has marked it as complete, so a merge that was broken off
     changes nothing and can be run again. Choose the number of buckets so that one holds
@@ -168,11 +185,12 @@ class BucketTable:
     def merge(self, delivered: DataFrame) -> list[int]:
         """Merge delivered lines and return the buckets rewritten."""
         bucket = F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
-        orders = delivered.select(ustrip("order_id").alias("order_id")).where("order_id <> ''")
-        touched = sorted(r[0] for r in orders.select(bucket).distinct().collect())  # at most one row per bucket
+        every = self.read()
+        news = _versions(delivered) if every is None else unsettled(every, delivered)
+        touched = sorted(r[0] for r in news.select(bucket).distinct().collect())  # at most one row per bucket
         if touched:
             held = self.read(touched)
-            rows = delivered.select(*ORDER_ITEM_COLUMNS)
+            rows = delivered.select(*ORDER_ITEM_COLUMNS).where(F.pmod(F.xxhash64(ustrip("order_id")), F.lit(self.buckets)).isin(touched))
             merged = latest_deliveries(rows if held is None else held.unionByName(rows), bucket)
             versions = [int(p.rsplit("=", 1)[1]) for p in self._list(f"{self.path}/version=*")]
             merged.write.partitionBy("bucket").parquet(f"{self.path}/version={max(versions, default=-1) + 1}")

@@ -259,6 +259,19 @@ def test_multi_item_share_from_a_sample_of_orders(spark):
     assert tuple(approx.approx_basket_count(lines.limit(0)).first()) == (0, 0)
 
 
+def test_repeated_delivery_rewrites_no_bucket(spark, sf001, tmp_path):
+    delivered = read_table(spark, sf001, "order_items")
+    table = quality.BucketTable(spark, str(tmp_path / "lines"), 8)
+    assert table.merge(delivered) == list(range(8))
+    assert table.merge(delivered) == []
+    # Made up for the test: price and freight change places with a null.
+    line = table.read().where("price is not null").limit(1)
+    first = line.withColumns({"order_id": F.lit("z"), "price": F.lit(None).cast("double"), "freight_value": F.lit(5.0)})
+    assert len(table.merge(first)) == 1
+    assert len(table.merge(first.withColumns({"price": F.lit(5.0), "freight_value": F.lit(None).cast("double")}))) == 1
+    assert table.read().where("order_id = 'z'").first().price == 5.0
+
+
 def test_repeated_rows_are_not_counted_by_product(spark, odd, capsys):
     tables = [read_table(spark, odd, t) for t in ("order_items", "products", "category_translation")]
     quality.validate_star_lines(*tables).explain()
