@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import join_dimension
-from cartlens.operators.ordering import exact_ratio
+from cartlens.operators.ordering import exact_ratio, with_position
 from cartlens.session import materialize
 
 
@@ -27,22 +27,24 @@ def companions(basket_df: DataFrame, k: int = 10) -> DataFrame:
     (baskets with the item * baskets with the companion). Ranks compare scores as exact
     fractions, ties go to the smaller companion. There is no least support.
 
-    A hot item has nearly every other as a companion. Its pairs are counted map-side
-    and ranked in pieces: every task keeps only the `k` best that it sees of an item
-    before they meet.
+    Pairs outnumber order lines, so they hold numbers in the order of the items instead of
+    names, and each item brings its count of baskets along. A hot item has nearly every
+    other as a companion. Its pairs are counted map-side and ranked in pieces: every task
+    keeps only the `k` best that it sees of an item before they meet.
     """
-    held = materialize(basket_df.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n")))
-    pairs = join_dimension(pair_counts(basket_df), held.select(F.col("item").alias("x"), F.col("n").alias("n_x")), "x")
-    pairs = join_dimension(pairs, held.select(F.col("item").alias("y"), F.col("n").alias("n_y")), "y")
-    sides = F.array(
-        F.struct(F.col("x").alias("item"), F.col("y").alias("companion"), F.col("n_x").alias("n"), F.col("n_y").alias("n_other")),
-        F.struct(F.col("y").alias("item"), F.col("x").alias("companion"), F.col("n_y").alias("n"), F.col("n_x").alias("n_other")),
-    )
-    both_ways = pairs.select("both", F.inline(sides))
+    listed = basket_df.select("order_id", F.explode("items").alias("item"))
+    held = listed.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    held = materialize(with_position(held, [F.col("item")], "at"))
+    numbered = join_dimension(listed, held, "item").groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("at", "n"))).alias("items"))
+    sides = F.array(F.struct(F.col("x").alias("item"), F.col("y").alias("companion")), F.struct(F.col("y").alias("item"), F.col("x").alias("companion")))
+    both_ways = pair_counts(numbered).select("both", F.inline(sides)).select("both", "item.at", "item.n", F.col("companion.at").alias("other"), F.col("companion.n").alias("n_other"))
     # Within one item its own count is the same throughout, so it plays no part in the order.
-    best = Window.partitionBy("item").orderBy(exact_ratio(F.col("both") * F.col("both"), F.col("n_other")).desc(), "companion")
+    best = Window.partitionBy("at").orderBy(exact_ratio(F.col("both") * F.col("both"), F.col("n_other")).desc(), "other")
+    ranked = both_ways.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    named = join_dimension(ranked, held.select("at", "item"), "at")
+    named = join_dimension(named, held.select(F.col("at").alias("other"), F.col("item").alias("companion")), "other")
     both = F.col("both").cast("double")
-    return both_ways.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+    return named.select(
         "item", "position", "companion", F.col("both").alias("orders"),
         (both / F.col("n")).alias("confidence"), (both * both / (F.col("n").cast("double") * F.col("n_other"))).alias("score"),
     )

@@ -152,3 +152,11 @@ def test_margins_of_loss_leaders(spark, sf001):
             assert r.margin_score == pytest.approx(score)
         else:
             assert r.margin_score is None
+
+
+def test_pairs_are_ranked_by_number_and_named_afterwards(spark, capsys):
+    made = [("1", ["b", "c", "é"]), ("2", ["b", "c"]), ("3", ["b", "é"])]
+    found = companions.companions(spark.createDataFrame(made, "order_id string, items array<string>"), k=1)
+    assert sorted((r["item"], r.companion, r.orders) for r in found.collect()) == [("b", "c", 2), ("c", "b", 2), ("é", "b", 2)]
+    found.explain()
+    assert "hashpartitioning(at" in capsys.readouterr().out
