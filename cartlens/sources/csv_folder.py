@@ -110,7 +110,7 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     text = materialize(text)
     splits = text.groupBy("path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    splits = materialize(splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
     placed = join_dimension(text, splits, ["path", "_block"])
     return placed.select(
         "path", "file_name", (F.col("_offset") + F.col("_row") - F.col("_first")).alias("line_no"), "raw"
@@ -123,14 +123,14 @@ def file_facts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("path").agg(
         F.bool_and(F.is_valid_utf8("raw")).alias("utf8"),
         F.min(F.when(ustrip(text) != "", F.col("line_no"))).alias("head"),
-        F.bool_or(text.rlike(_OPEN_QUOTE)).alias("broken"),
+        F.bool_or(text.contains('"') & text.rlike(_OPEN_QUOTE)).alias("broken"),
     )
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """Adds text, in the file's own encoding, and the facts of the file."""
     text = F.when(F.col("utf8"), F.decode("raw", "UTF-8")).otherwise(F.decode("raw", "ISO-8859-1"))
-    return join_dimension(lines, file_facts(lines), "path").withColumn("text", text).drop("raw")
+    return join_dimension(lines, materialize(file_facts(lines)), "path").withColumn("text", text).drop("raw")
 
 
 def joined_records(lines: DataFrame, piece_lines: int = _PIECE_LINES) -> DataFrame:
@@ -195,7 +195,8 @@ class CsvFolder:
         if not tables:
             raise NoCsvFilesError(f"no CSV files in {folder}")
         paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(p)).toString() for p in tables]
-        self.lines = materialize(decoded_lines(numbered_lines(spark, paths)))
+        # The raw lines are stored once; numbers and texts follow from them and a few rows per file.
+        self.lines = decoded_lines(numbered_lines(spark, paths))
         named = {urlsplit(p).path: table for p, table in tables.items()}  # schemes are written as file:/ or file:///
         heads = self.lines.where(F.col("line_no") == F.col("head")).collect()  # one row per file
         self.files = sorted(

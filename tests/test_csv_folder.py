@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from cartlens.plans import jobs
+from cartlens.session import ensure_checkpoint_dir
 from cartlens.sources.csv_folder import NoCsvFilesError, NoCsvFolderError, load_csv_folder
 from cartlens.sources.tables import read_table
 
@@ -151,3 +154,12 @@ def test_basket_file_with_a_blank_first_line(spark, tmp_path):
     (tmp_path / "b.csv").write_text("\ntea,jam\n")
     got = sorted((r["order_id"], r["item_name"]) for r in load_csv_folder(spark, str(tmp_path)).collect())
     assert got == [("b.csv:transaction_2", "jam"), ("b.csv:transaction_2", "tea")]
+
+
+def test_lines_are_stored_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("order_id,item_name\n" + "".join(f"{i // 3},thing {i}\n" for i in range(50_000)))
+    kept = Path(urlsplit(ensure_checkpoint_dir(spark)).path)
+    size = lambda d: sum(f.stat().st_size for f in d.rglob("*") if f.is_file())
+    before = set(kept.glob("rdd-*"))
+    assert load_csv_folder(spark, str(tmp_path)).count() == 50_000
+    assert sum(size(d) > (tmp_path / "a.csv").stat().st_size / 10 for d in set(kept.glob("rdd-*")) - before) == 1
